@@ -65,7 +65,7 @@ def time_feature_columns(ts: Column) -> dict[str, Column]:
 
 def wall_clock_parts(text: Column) -> dict[str, Column]:
     """Hour and weekday read from the digits of ISO text as written, ignoring any offset."""
-    local_date = F.to_date(F.substring(text, 1, 10))
+    local_date = F.substring(text, 1, 10).try_cast("date")
     return {
         "hour": F.substring(text, 12, 2).cast("int"),
         "day_of_week": F.weekday(local_date).cast("int"),
