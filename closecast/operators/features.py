@@ -174,6 +174,32 @@ def raw_feature_columns(profile: str = TRAINING, wall_clock: bool = False) -> di
     return cols
 
 
+def raw_feature_frame(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus unscaled text and UTC time features (text columns dropped)."""
+    cols = raw_feature_columns()
+    return rows.select(*keep, *[c.alias(n) for n, c in cols.items()])
+
+
+def model_columns(spec: FeatureSpec, raw: dict[str, Column]) -> list[Column]:
+    """Model inputs in ``spec.feature_order`` from unscaled feature expressions.
+
+    ``raw`` maps each text, time and history feature name to an expression;
+    one-hot codes come from the repo and author_association columns.
+    """
+    cols = dict(raw)
+    cols.update(one_hot_columns(spec.vocabulary, F.col("repo"), F.col("author_association")))
+    scaled = spec.scaler.columns({f: cols[f] for f in spec.scaler.mean})
+    return [
+        (scaled[name] if name in scaled else cols[name]).cast("double").alias(name) for name in spec.feature_order
+    ]
+
+
+def assemble_from_raw(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
+    """Model-ready rows from a frame that already holds the unscaled feature columns."""
+    names = TEXT_FEATURES + TIME_FEATURES + ["author_prior_count"]
+    return df.select(*keep, *model_columns(spec, {n: F.col(n) for n in names}))
+
+
 def assemble(df: DataFrame, spec: FeatureSpec, keep: list[str], profile: str = TRAINING,
              wall_clock: bool = False) -> DataFrame:
     """Model-ready columns in ``spec.feature_order``: features, one-hot codes, scaled magnitudes.
