@@ -104,3 +104,157 @@ def land_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_domain(spark: SparkSession, root: str, domain: str) -> DataFrame:
     return cleaned(spark, root).where(F.col("domain") == F.lit(domain))
+
+
+# Reference SQL (DuckDB dialect) over the same tables registered as views, used by the tests.
+# ``SNAPSHOT_CTE`` states the selection and the row-wise cleaning rules once; each query adds its result.
+SNAPSHOT_CTE = r"""
+WITH m AS (
+  SELECT timezone('UTC', since_date) AS since, timezone('UTC', scraped_at) AS scraped_at, horizon_hours,
+         timezone('UTC', scraped_at) - horizon_hours * INTERVAL 1 HOUR AS cutoff
+  FROM scrape_manifest
+),
+sel AS (
+  SELECT i.*, r.domain
+  FROM issue_items i JOIN repo_registry r ON i.repo = r.repo CROSS JOIN m
+  WHERE i.state = 'closed' AND timezone('UTC', try_cast(i.updated_at AS TIMESTAMPTZ)) >= m.since
+),
+flat AS (
+  SELECT repo, src_pos, id, CAST(id AS VARCHAR) AS issue_id, number,
+         coalesce(title, '') AS title, coalesce(body, '') AS body, state_reason,
+         timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS created_at,
+         timezone('UTC', try_cast(closed_at AS TIMESTAMPTZ)) AS closed_at,
+         comments,
+         coalesce(list_transform(labels, lambda x: x.name), []::VARCHAR[]) AS labels,
+         CAST(coalesce(len(labels), 0) AS BIGINT) AS n_labels,
+         "user".login AS user_login, "user"."type" AS user_type, author_association,
+         CAST(coalesce(len(assignees), 0) AS BIGINT) AS n_assignees,
+         (milestone IS NOT NULL AND milestone <> 'null') AS has_milestone,
+         pull_request IS NOT NULL AS is_pull_request, domain
+  FROM sel
+),
+tagged AS (
+  SELECT f.*,
+         CASE WHEN is_pull_request THEN 1
+              WHEN NOT coalesce(created_at >= m.since, false) THEN 2
+              WHEN NOT coalesce(created_at <= m.cutoff, false) THEN 3
+              WHEN user_login IS NOT NULL AND (coalesce(user_type = 'Bot', false)
+                   OR suffix(lower(user_login), '[bot]') OR contains(lower(user_login), 'dependabot')
+                   OR contains(lower(user_login), 'github-actions') OR contains(lower(user_login), 'renovate')
+                   OR contains(lower(user_login), 'pre-commit-ci')) THEN 4
+              WHEN state_reason IS NULL THEN 5
+              ELSE 0 END AS stage,
+         (epoch_us(closed_at) - epoch_us(created_at)) / 3600000000.0 AS time_to_close_hours,
+         CAST(CASE WHEN state_reason = 'completed'
+                   AND coalesce((epoch_us(closed_at) - epoch_us(created_at)) / 3600000000.0 <= m.horizon_hours, false)
+              THEN 1 ELSE 0 END AS INTEGER) AS target
+  FROM flat f CROSS JOIN m
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY repo, id, stage = 0 ORDER BY src_pos) AS copy_rank FROM tagged
+),
+cleaned AS (
+  SELECT repo, issue_id, number, title, body, created_at, closed_at, state_reason, comments, labels, n_labels,
+         user_login, user_type, author_association, n_assignees, has_milestone, time_to_close_hours, target, domain
+  FROM ranked WHERE stage = 0 AND copy_rank = 1
+)
+"""
+
+CLEAN_ISSUES_SQL = SNAPSHOT_CTE + "SELECT * FROM cleaned"
+
+CLEANING_FUNNEL_SQL = SNAPSHOT_CTE + r"""
+, agg AS (
+  SELECT repo, count(*) AS raw,
+         count(*) FILTER (stage <> 1) AS after_drop_prs,
+         count(*) FILTER (stage = 0 OR stage > 2) AS after_window,
+         count(*) FILTER (stage = 0 OR stage > 3) AS after_observability,
+         count(*) FILTER (stage = 0 OR stage > 4) AS after_drop_bots,
+         count(*) FILTER (stage = 0) AS after_drop_null_state_reason,
+         count(*) FILTER (stage = 0 AND copy_rank = 1) AS final,
+         sum(target) FILTER (stage = 0 AND copy_rank = 1) AS positives
+  FROM ranked GROUP BY repo
+)
+SELECT r.repo,
+       CAST(coalesce(raw, 0) AS BIGINT) AS raw,
+       CAST(coalesce(after_drop_prs, 0) AS BIGINT) AS after_drop_prs,
+       CAST(coalesce(after_window, 0) AS BIGINT) AS after_window,
+       CAST(coalesce(after_observability, 0) AS BIGINT) AS after_observability,
+       CAST(coalesce(after_drop_bots, 0) AS BIGINT) AS after_drop_bots,
+       CAST(coalesce(after_drop_null_state_reason, 0) AS BIGINT) AS after_drop_null_state_reason,
+       CAST(coalesce(after_drop_null_state_reason, 0) - coalesce(final, 0) AS BIGINT) AS dedupe_dropped,
+       CAST(coalesce(final, 0) AS BIGINT) AS after_dedupe,
+       CAST(coalesce(final, 0) AS BIGINT) AS final,
+       CASE WHEN coalesce(final, 0) > 0 THEN round(positives / final, 4) ELSE 0.0 END AS positive_rate
+FROM repo_registry r LEFT JOIN agg a ON r.repo = a.repo
+"""
+
+CLEANING_SUMMARY_SQL = SNAPSHOT_CTE + r"""
+SELECT domain, count(*) AS rows, CAST(sum(target) AS BIGINT) AS positives, sum(target) / count(*) AS positive_rate,
+       CAST(any_value(m.horizon_hours) AS INTEGER) AS horizon_hours, any_value(m.cutoff) AS cutoff,
+       list_sort(list_distinct(list(repo))) AS repos
+FROM cleaned CROSS JOIN m GROUP BY domain
+"""
+
+CLASS_BALANCE_SQL = SNAPSHOT_CTE + r"""
+SELECT coalesce(domain, '__all__') AS domain, coalesce(repo, '__all__') AS repo, count(*) AS rows,
+       CAST(sum(target) AS BIGINT) AS positives, sum(target) / count(*) AS positive_rate
+FROM cleaned GROUP BY ROLLUP (domain, repo)
+"""
+
+ROUTE_DOMAIN_SQL = SNAPSHOT_CTE + r"""
+SELECT domain, repo, count(*) AS rows, CAST(sum(target) AS BIGINT) AS positives FROM cleaned GROUP BY domain, repo
+"""
+
+LAND_SNAPSHOT_SQL = SNAPSHOT_CTE + r"""
+SELECT r.repo, CAST(count(s.id) AS BIGINT) AS items, CAST(count(DISTINCT s.id) AS BIGINT) AS distinct_ids,
+       any_value(m.scraped_at) AS scraped_at, any_value(m.since) AS since_date
+FROM repo_registry r LEFT JOIN sel s ON r.repo = s.repo CROSS JOIN m GROUP BY r.repo
+"""
+
+FLATTEN_ITEMS_SQL = r"""
+SELECT repo, src_pos, CAST(id AS VARCHAR) AS issue_id, number, coalesce(title, '') AS title,
+       coalesce(body, '') AS body, state_reason,
+       timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS created_at,
+       timezone('UTC', try_cast(closed_at AS TIMESTAMPTZ)) AS closed_at, comments,
+       coalesce(list_transform(labels, lambda x: x.name), []::VARCHAR[]) AS labels,
+       CAST(coalesce(len(labels), 0) AS BIGINT) AS n_labels,
+       "user".login AS user_login, "user"."type" AS user_type, author_association,
+       CAST(coalesce(len(assignees), 0) AS BIGINT) AS n_assignees,
+       (milestone IS NOT NULL AND milestone <> 'null') AS has_milestone,
+       pull_request IS NOT NULL AS is_pull_request
+FROM issue_items
+"""
+
+DROP_PULL_REQUESTS_SQL = "SELECT repo, src_pos, id FROM issue_items WHERE pull_request IS NULL"
+
+BOT_AUTHORS_SQL = r"""
+WITH b AS (
+  SELECT "user".login AS login, "user"."type" AS user_type,
+         coalesce("user"."type" = 'Bot', false) AS by_type,
+         (suffix(lower("user".login), '[bot]') OR contains(lower("user".login), 'dependabot')
+          OR contains(lower("user".login), 'github-actions') OR contains(lower("user".login), 'renovate')
+          OR contains(lower("user".login), 'pre-commit-ci')) AS by_name
+  FROM issue_items WHERE pull_request IS NULL AND "user".login IS NOT NULL
+)
+SELECT login, user_type, count(*) AS rows, any_value(by_type) AS by_type, any_value(by_name) AS by_name
+FROM b WHERE by_type OR by_name GROUP BY login, user_type
+"""
+
+DEDUPE_FIRST_COPY_SQL = r"""
+SELECT repo, id, min(src_pos) AS src_pos, arg_min({'v': state_reason}, src_pos).v AS state_reason,
+       arg_min({'v': updated_at}, src_pos).v AS updated_at, count(*) AS copies
+FROM issue_items GROUP BY repo, id
+"""
+
+HORIZON_LABELS_SQL = r"""
+WITH t AS (
+  SELECT repo, src_pos, id, state_reason,
+         timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS c,
+         timezone('UTC', try_cast(closed_at AS TIMESTAMPTZ)) AS d
+  FROM issue_items
+)
+SELECT repo, src_pos, id, (epoch_us(d) - epoch_us(c)) / 3600000000.0 AS time_to_close_hours,
+       CAST(CASE WHEN state_reason = 'completed' AND coalesce((epoch_us(d) - epoch_us(c)) / 3600000000.0 <= 168, false)
+            THEN 1 ELSE 0 END AS INTEGER) AS target
+FROM t WHERE state_reason IS NOT NULL AND c IS NOT NULL
+"""
