@@ -103,3 +103,16 @@ def seeded_unit(seed: int, salt: str, *keys: Column) -> Column:
 def seeded_hash(seed: int, salt: str, *keys: Column) -> Column:
     """A 64-bit ordering key that depends only on (seed, salt, keys)."""
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), *keys)
+
+
+def round_half_away(col: Column, places: int) -> Column:
+    """Round half away from zero on the binary value: ``x * 10^places`` to the nearest integer, ties outward.
+
+    Spark's ``round`` rounds the shortest decimal text of a double, so 0.03575
+    (stored as 0.0357499999...) would go up; this rounds the stored value.
+    """
+    scale = float(10 ** places)
+    x = F.abs(col.cast("double")) * F.lit(scale)
+    whole = F.floor(x)
+    rounded = F.when(x - whole >= F.lit(0.5), whole + 1).otherwise(whole)
+    return (F.signum(col.cast("double")) * rounded / F.lit(scale)).cast("double")

@@ -242,7 +242,7 @@ def cleaning_funnel(raw: DataFrame, registry: Registry, anchors: Anchors, spark=
         (F.col("after_drop_null_state_reason") - F.col("final")).alias("dedupe_dropped"),
         F.col("final").alias("after_dedupe"),
         "final",
-        F.when(F.col("final") > 0, F.round(F.col("_positives") / F.col("final"), 4))
+        F.when(F.col("final") > 0, rules.round_half_away(F.col("_positives") / F.col("final"), 4))
         .otherwise(F.lit(0.0)).cast("double").alias("positive_rate"),
     )
 

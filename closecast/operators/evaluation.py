@@ -262,6 +262,8 @@ def ood_report(scores: DataFrame, split: str = "ood") -> DataFrame:
 
 
 def round_half_away(col: Column, places: int) -> Column:
-    """Round half away from zero (Spark ``round`` semantics)."""
-    return F.round(col, places)
+    """Round half away from zero on the stored binary value."""
+    from closecast.functions.rules import round_half_away as _r
+
+    return _r(col, places)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.functions.rules import golden_band, is_positive, safe_ratio, serving_band
+from closecast.functions.rules import golden_band, is_positive, round_half_away, safe_ratio, serving_band
 from closecast.operators import evaluation as ev
 from closecast.sources.tables import Registry
 
@@ -100,7 +100,7 @@ def run_report(scores: DataFrame, model: str = "weighted_network", seed: int = 4
     joined = keys.join(test, RUN, "left").join(p5, RUN, "left").join(ood, RUN, "left").join(ood_p5, RUN, "left")
     return joined.select(
         *RUN, "accuracy", "precision", "recall", "f1", "p_at_5", "ood_f1", "ood_p_at_5",
-        F.coalesce(F.round(F.col("f1"), 4) >= F.lit(F1_TARGET), F.lit(False)).alias("f1_pass"),
+        F.coalesce(round_half_away(F.col("f1"), 4) >= F.lit(F1_TARGET), F.lit(False)).alias("f1_pass"),
         F.coalesce(F.col("p_at_5") >= F.lit(P5_TARGET), F.lit(False)).alias("p5_pass"),
         F.coalesce(F.col("ood_p_at_5") >= F.lit(OOD_P5_TARGET), F.lit(False)).alias("ood_p5_pass"),
     )
@@ -141,7 +141,7 @@ def classify_and_caveat(scores: DataFrame, registry: Registry) -> DataFrame:
     cls = is_positive(p)
     return scores.select(
         "score_id",
-        F.round(p, 4).alias("p_close_7d"),
+        round_half_away(p, 4).alias("p_close_7d"),
         cls.alias("predicted_class"),
         F.when(cls, POSITIVE_CLASS).otherwise(NEGATIVE_CLASS).alias("golden_class"),
         scope_caveat(F.col("repo"), registry).alias("scope_caveat"),
@@ -183,7 +183,7 @@ def golden_f1_floor(golden: DataFrame, margin: float = 0.05) -> DataFrame:
     return agg.select(
         "n_issues", "n_positive", "n_negative",
         safe_ratio(tp, tp + fp).alias("precision"), safe_ratio(tp, tp + fn).alias("recall"), f1.alias("f1"),
-        F.round(f1 - F.lit(margin), 2).alias("f1_floor"),
+        round_half_away(f1 - F.lit(margin), 2).alias("f1_floor"),
         "bands_consistent",
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions.rules import is_positive, serving_band
+from closecast.functions.rules import is_positive, round_half_away, serving_band
 from closecast.functions.text import SERVING, text_feature_columns, wall_clock_parts
 from closecast.models import network
 from closecast.models.bundle import Bundle
@@ -57,7 +57,7 @@ def predict(valid: DataFrame, bundle: Bundle, registry: Registry, keep: list[str
     top = F.array(*[F.lit(f) for f in bundle.spec.feature_order[:3]])
     return scored.select(
         *keep,
-        F.round(F.col("_p"), 4).alias("p_close_7d"),
+        round_half_away(F.col("_p"), 4).alias("p_close_7d"),
         is_positive(F.col("_p")).alias("predicted_class"),
         serving_band(F.col("_p")).alias("confidence_band"),
         top.alias("top_features"),
