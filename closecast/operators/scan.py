@@ -33,6 +33,9 @@ from pyspark.sql import types as T
 from closecast.session import checkpoint_root, shuffle_partitions
 
 _OPS = ("sum", "min", "max")
+# Partition number of the range-partitioned data, stored in the rows: a task's own partition
+# number differs once the scanned data sits under a union or another operator.
+PID = "_scan_pid"
 
 
 def _combine(op: str, a, b):
@@ -96,9 +99,7 @@ def _key(pdf: pd.DataFrame, by: list[str], i: int) -> tuple:
 
 def _summaries(by: list[str], value: str, op: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
+        pid = None
         first_key = last_key = None
         first_agg = last_agg = None
         single = True
@@ -107,6 +108,7 @@ def _summaries(by: list[str], value: str, op: str):
             if pdf.empty:
                 continue
             pdf = pdf.reset_index(drop=True)
+            pid = int(pdf[PID].iloc[0])
             seg = _segment_ids(pdf, by)
             running = _local_running(pdf, seg, value, op)
             b_first, b_last = _key(pdf, by, 0), _key(pdf, by, len(pdf) - 1)
@@ -163,17 +165,16 @@ def _carries(summary_rows, op: str) -> dict[int, float | None]:
 
 def _apply(by: list[str], value: str, op: str, out: str, inclusive: bool, carries: dict, out_type: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
         state_key = None
         state_agg = None
         first_seen = False
-        carry = carries.get(pid)
+        carry = None
         for pdf in batches:
             if pdf.empty:
                 continue
             pdf = pdf.reset_index(drop=True)
+            if not first_seen:
+                carry = carries.get(int(pdf[PID].iloc[0]))
             seg = _segment_ids(pdf, by)
             running = _local_running(pdf, seg, value, op).astype("float64")
             b_first = _key(pdf, by, 0)
@@ -246,7 +247,10 @@ def segmented_scan(
     else:
         data = data.withColumn(val_col, F.col(val_col).cast("double"))
     keys = list(by) + list(order)
-    ranged = data.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = (
+        data.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        .withColumn(PID, F.spark_partition_id()).checkpoint(eager=True)
+    )
 
     summary_schema = (
         "pid int, rows long, first_key string, last_key string, first_agg double, last_agg double, single boolean"
@@ -259,4 +263,4 @@ def segmented_scan(
     result = ranged.mapInPandas(
         _apply(list(by), val_col, op, out, inclusive, carries, out_type), T.StructType(fields)
     )
-    return result.drop(val_col)
+    return result.drop(val_col, PID)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closecast.functions import rules
 from closecast.operators import features as feat
 from closecast.operators import history, sampling, weights
-from closecast.plans.cleaning import cleaned
+from closecast.plans.cleaning import SNAPSHOT_CTE, cleaned
 from closecast.session import work_path
 from closecast.sources import landing
 
@@ -132,3 +132,154 @@ def prior_baseline(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     rate = train.agg(F.avg("target")).collect()[0][0] or 0.0
     rows = cleaned(spark, root).select("repo", "issue_id", "target")
     return sampling.prior_predictions(rows, float(rate), seed).select("repo", "issue_id", "target", "prediction")
+
+
+# Reference SQL (DuckDB dialect) over the same tables registered as views, used by the tests.
+
+WORD_RE = r"[^\p{Z}\t-\r\x1c-\x1f\x85]+"
+TRACE_TRAINING_RE = r"Traceback|\.py:\p{Nd}+"
+
+TEXT_FEATURES_SQL = SNAPSHOT_CTE + f"""
+SELECT repo, issue_id, CAST(length(title) AS BIGINT) AS title_length, CAST(length(body) AS BIGINT) AS body_length,
+       CAST(len(regexp_extract_all(body, '{WORD_RE}')) AS BIGINT) AS body_word_count,
+       CAST(contains(body, '```') AS INTEGER) AS body_has_code_block,
+       CAST(regexp_matches(body, '{TRACE_TRAINING_RE}') AS INTEGER) AS body_has_stacktrace,
+       CAST(regexp_matches(body, 'https?://') AS INTEGER) AS body_has_url
+FROM cleaned
+"""
+
+TIME_FEATURES_SQL = SNAPSHOT_CTE + r"""
+SELECT repo, issue_id, CAST(hour(created_at) AS INTEGER) AS hour_of_day,
+       CAST(isodow(created_at) - 1 AS INTEGER) AS day_of_week,
+       CAST(isodow(created_at) >= 6 AS INTEGER) AS is_weekend, CAST(month(created_at) AS INTEGER) AS month
+FROM cleaned
+"""
+
+HISTORY_CTE = SNAPSHOT_CTE + r"""
+, tr AS (SELECT * FROM cleaned WHERE domain = 'train'),
+prior AS (
+  SELECT repo, issue_id, user_login, created_at,
+         CASE WHEN user_login IS NULL THEN 0
+              ELSE row_number() OVER (PARTITION BY user_login ORDER BY created_at, repo, issue_id) - 1 END
+           AS author_prior_count
+  FROM tr
+),
+lookback AS (
+  SELECT o.repo, o.issue_id, o.user_login,
+         (SELECT count(*) FROM tr h WHERE h.user_login = o.user_login AND h.created_at <= o.created_at)
+           AS author_prior_count
+  FROM cleaned o WHERE o.domain = 'ood'
+)
+"""
+
+AUTHOR_PRIOR_COUNT_SQL = HISTORY_CTE + "SELECT repo, issue_id, user_login, author_prior_count FROM prior"
+
+AUTHOR_HISTORY_SQL = HISTORY_CTE + r"""
+SELECT user_login, created_at, repo, issue_id, author_prior_count + 1 AS author_count_through
+FROM prior WHERE user_login IS NOT NULL
+"""
+
+ASOF_AUTHOR_COUNT_SQL = HISTORY_CTE + "SELECT repo, issue_id, user_login, author_prior_count FROM lookback"
+
+FEATURE_PROFILE_SQL = HISTORY_CTE + r"""
+, v AS (SELECT 'train' AS domain, author_prior_count AS c FROM prior
+        UNION ALL SELECT 'ood', author_prior_count FROM lookback)
+SELECT domain, count(*) AS rows, min(c) AS min_count, avg(c) AS mean_count, max(c) AS max_count,
+       count(*) FILTER (c = 0) / count(*) AS zero_share
+FROM v GROUP BY domain
+"""
+
+FIT_VOCABULARY_SQL = SNAPSHOT_CTE + r"""
+, v AS (
+  SELECT DISTINCT 'repo' AS "column", repo AS value FROM cleaned WHERE domain = 'train'
+  UNION SELECT DISTINCT 'author_association', coalesce(author_association, 'UNKNOWN') FROM cleaned
+  WHERE domain = 'train'
+)
+SELECT "column", value,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY CAST(value AS BLOB)) - 1 AS INTEGER) AS position
+FROM v
+"""
+
+ONE_HOT_ENCODE_SQL = SNAPSHOT_CTE + r"""
+, v AS (
+  SELECT DISTINCT 'repo' AS col, repo AS value FROM cleaned WHERE domain = 'train'
+  UNION SELECT DISTINCT 'aa', coalesce(author_association, 'UNKNOWN') FROM cleaned WHERE domain = 'train'
+)
+SELECT c.repo, c.issue_id, concat(CASE WHEN v.col = 'repo' THEN 'repo_' ELSE 'aa_' END, v.value) AS feature,
+       CAST(CASE WHEN v.col = 'repo' THEN c.repo = v.value
+                 ELSE coalesce(c.author_association, 'UNKNOWN') = v.value END AS INTEGER) AS value
+FROM cleaned c CROSS JOIN v
+"""
+
+MAGNITUDE_CTE = HISTORY_CTE + f"""
+, feats AS (
+  SELECT c.repo, c.issue_id, c.domain, CAST(length(c.title) AS DOUBLE) AS title_length,
+         CAST(length(c.body) AS DOUBLE) AS body_length,
+         CAST(len(regexp_extract_all(c.body, '{WORD_RE}')) AS DOUBLE) AS body_word_count,
+         CAST(hour(c.created_at) AS DOUBLE) AS hour_of_day, CAST(isodow(c.created_at) - 1 AS DOUBLE) AS day_of_week,
+         CAST(month(c.created_at) AS DOUBLE) AS month,
+         CAST(coalesce(p.author_prior_count, a.author_prior_count) AS DOUBLE) AS author_prior_count
+  FROM cleaned c
+  LEFT JOIN prior p ON c.repo = p.repo AND c.issue_id = p.issue_id
+  LEFT JOIN lookback a ON c.repo = a.repo AND c.issue_id = a.issue_id
+),
+stats AS (
+  UNPIVOT (
+    SELECT count(*) AS rows,
+           avg(title_length) AS title_length_m, stddev_pop(title_length) AS title_length_s,
+           avg(body_length) AS body_length_m, stddev_pop(body_length) AS body_length_s,
+           avg(body_word_count) AS body_word_count_m, stddev_pop(body_word_count) AS body_word_count_s,
+           avg(hour_of_day) AS hour_of_day_m, stddev_pop(hour_of_day) AS hour_of_day_s,
+           avg(day_of_week) AS day_of_week_m, stddev_pop(day_of_week) AS day_of_week_s,
+           avg(month) AS month_m, stddev_pop(month) AS month_s,
+           avg(author_prior_count) AS author_prior_count_m, stddev_pop(author_prior_count) AS author_prior_count_s
+    FROM feats WHERE domain = 'train'
+  ) ON COLUMNS(* EXCLUDE (rows)) INTO NAME key VALUE val
+),
+scaler AS (
+  SELECT regexp_replace(key, '_[ms]$', '') AS feature, any_value(rows) AS rows,
+         max(CASE WHEN suffix(key, '_m') THEN val END) AS mean,
+         max(CASE WHEN suffix(key, '_s') THEN CASE WHEN val = 0 THEN 1.0 ELSE val END END) AS scale
+  FROM stats GROUP BY 1
+)
+"""
+
+FIT_SCALER_SQL = MAGNITUDE_CTE + "SELECT feature, mean, scale, rows FROM scaler"
+
+STANDARDIZE_FEATURES_SQL = MAGNITUDE_CTE + r"""
+, s AS (SELECT map_from_entries(list({'k': feature, 'v': {'m': mean, 's': scale}})) AS st FROM scaler)
+SELECT repo, issue_id,
+       (title_length - st['title_length'].m) / st['title_length'].s AS title_length,
+       (body_length - st['body_length'].m) / st['body_length'].s AS body_length,
+       (body_word_count - st['body_word_count'].m) / st['body_word_count'].s AS body_word_count,
+       (hour_of_day - st['hour_of_day'].m) / st['hour_of_day'].s AS hour_of_day,
+       (day_of_week - st['day_of_week'].m) / st['day_of_week'].s AS day_of_week,
+       (month - st['month'].m) / st['month'].s AS month,
+       (author_prior_count - st['author_prior_count'].m) / st['author_prior_count'].s AS author_prior_count
+FROM feats CROSS JOIN s
+"""
+
+CLASS_WEIGHTS_SQL = SNAPSHOT_CTE + r"""
+, c AS (SELECT count(*) AS n, count(*) FILTER (target = 1) AS pos, count(*) FILTER (target = 0) AS neg
+        FROM cleaned WHERE domain = 'train')
+SELECT 'ratio' AS mode, 0 AS target, neg AS rows, CASE WHEN neg > 0 THEN 1.0 END AS weight FROM c
+UNION ALL SELECT 'ratio', 1, pos, CASE WHEN pos > 0 THEN neg / pos END FROM c
+UNION ALL SELECT 'balanced', 0, neg, CASE WHEN neg > 0 THEN n / (2 * neg) END FROM c
+UNION ALL SELECT 'balanced', 1, pos, CASE WHEN pos > 0 THEN n / (2 * pos) END FROM c
+"""
+
+GROUP_WEIGHTS_SQL = SNAPSHOT_CTE + r"""
+, r AS (SELECT repo, count(*) AS rows FROM cleaned WHERE domain = 'train' GROUP BY repo)
+SELECT repo, rows, (SELECT sum(rows) FROM r) / ((SELECT count(*) FROM r) * rows) AS weight FROM r
+"""
+
+MAJORITY_BASELINE_SQL = SNAPSHOT_CTE + r"""
+, maj AS (SELECT CASE WHEN count(*) FILTER (target = 1) > count(*) FILTER (target = 0) THEN 1 ELSE 0 END AS k
+        FROM cleaned WHERE domain = 'train'),
+d AS (SELECT domain, count(*) AS rows, sum(target) AS positives FROM cleaned GROUP BY domain)
+SELECT domain, rows, CAST(k AS INTEGER) AS majority_class, CAST(positives AS BIGINT) AS positives,
+       CASE WHEN k = 1 THEN positives / rows ELSE (rows - positives) / rows END AS accuracy,
+       CASE WHEN k = 1 THEN coalesce(2 * positives / nullif(2 * positives + (rows - positives), 0), 0.0)
+            ELSE 0.0 END AS f1
+FROM d CROSS JOIN maj
+"""
