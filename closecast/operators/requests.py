@@ -19,7 +19,7 @@ from closecast.functions.text import wall_clock_parts
 REQUIRED = ["title", "repo", "author_association", "user_login", "created_at"]
 FIELDS = ["title", "body", "repo", "author_association", "user_login", "created_at"]
 # ISO 8601 date-time: 'T' or a space, optional fraction, optional 'Z' or numeric offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 VALIDATED_COLUMNS = [
     "request_id", "is_valid", "title", "body", "repo", "author_association", "user_login", "created_at", "errors",

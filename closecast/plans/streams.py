@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.models.bundle import load_bundle
+from closecast.plans.cleaning import SNAPSHOT_CTE
 from closecast.plans.models import bundle_path
 from closecast.session import configure, work_path
 from closecast.sources.tables import anchors_at, registry_at
@@ -33,3 +34,9 @@ def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     jobs.start_score_stream(jobs.read_stream(spark, root, "prediction_requests"), bundle,
                             registry_at(spark, root), out)
     return jobs.read_predictions(spark, out)
+
+
+# Reference SQL (DuckDB dialect): the incrementally maintained table equals batch cleaning.
+STREAM_CLEAN_ISSUES_SQL = SNAPSHOT_CTE + r"""
+SELECT repo, issue_id, created_at, state_reason, time_to_close_hours, target, domain FROM cleaned
+"""
