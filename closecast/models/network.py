@@ -195,6 +195,20 @@ def _epoch_fn(state: NetworkState, features: list[str], pos_weight: float, seed:
 EPOCH_SCHEMA = "shard int, rows long, steps long, params binary, m binary, v binary, val_sum double, val_n long"
 
 
+def _weighted(r) -> tuple:
+    n = r["rows"]
+    return (
+        n, r["steps"], r["val_sum"], r["val_n"],
+        np.frombuffer(r["params"], dtype=np.float64) * n,
+        np.frombuffer(r["m"], dtype=np.float64) * n,
+        np.frombuffer(r["v"], dtype=np.float64) * n,
+    )
+
+
+def _add_states(a: tuple, b: tuple) -> tuple:
+    return (a[0] + b[0], max(a[1], b[1]), a[2] + b[2], a[3] + b[3], a[4] + b[4], a[5] + b[5], a[6] + b[6])
+
+
 @dataclass
 class FitResult:
     state: NetworkState
@@ -231,13 +245,17 @@ def fit(data: DataFrame, features: list[str], pos_weight: float, seed: int, max_
     since = 0
     losses: list[float] = []
     for epoch in range(1, max_epochs + 2):
-        rows = data.mapInPandas(
+        shard_states = data.mapInPandas(
             _epoch_fn(state, features, pos_weight, seed, epoch, lr, batch_size, dropout), EPOCH_SCHEMA
-        ).collect()
+        )
+        # Sum row-weighted states in a tree on the executors; the driver receives one partial sum.
+        zero = (0, 0, 0.0, 0, np.zeros_like(state.params), np.zeros_like(state.params), np.zeros_like(state.params))
+        rows, steps, val_sum, val_n, p_sum, m_sum, v_sum = shard_states.rdd.map(_weighted).treeAggregate(
+            zero, _add_states, _add_states, depth=2
+        )
         # the validation loss returned now belongs to the parameters that entered this epoch
-        val_n = sum(r["val_n"] for r in rows)
         if epoch > 1:
-            loss = sum(r["val_sum"] for r in rows) / val_n if val_n else math.inf
+            loss = val_sum / val_n if val_n else math.inf
             losses.append(loss)
             if loss < best_loss:
                 best_loss, best_epoch, best_state, since = loss, epoch - 1, state, 0
@@ -245,16 +263,9 @@ def fit(data: DataFrame, features: list[str], pos_weight: float, seed: int, max_
                 since += 1
             if since >= patience or epoch == max_epochs + 1:
                 break
-        total = sum(r["rows"] for r in rows)
-        if total == 0:
+        if rows == 0:
             break
-        weights = [r["rows"] / total for r in rows]
-
-        def avg(name):
-            return sum(wt * np.frombuffer(r[name], dtype=np.float64) for wt, r in zip(weights, rows))
-
-        state = NetworkState(state.shapes, avg("params"), avg("m"), avg("v"),
-                             state.step + max(r["steps"] for r in rows))
+        state = NetworkState(state.shapes, p_sum / rows, m_sum / rows, v_sum / rows, state.step + steps)
     return FitResult(best_state, best_epoch, losses)
 
 
