@@ -8,11 +8,12 @@ rows; the optimiser is Adam.
 Training rows are hashed into shards of bounded size, independent of input
 partitioning. Each epoch is one Spark job: every shard starts from the
 broadcast parameters (and Adam moments), runs seeded shuffled mini-batch Adam
-in NumPy, and returns its state; the driver averages the states weighted by
-row count (federated averaging, McMahan et al. 2017). The same job computes
-the validation loss of the incoming parameters, so early stopping costs no
-extra pass. Only parameters (a few thousand numbers per shard) reach the
-driver. The best epoch (strictly lowest validation loss) is kept.
+in NumPy, and returns its state; the states are summed weighted by row count
+in a tree aggregation on the executors and the driver divides once
+(federated averaging, McMahan et al. 2017). The same job computes the
+validation loss of the incoming parameters, so early stopping costs no extra
+pass. Only one parameter vector per epoch reaches the driver. The best epoch
+(strictly lowest validation loss) is kept.
 """
 
 from __future__ import annotations

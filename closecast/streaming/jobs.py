@@ -61,9 +61,21 @@ def clean_updates(items: DataFrame, registry: Registry, anchors: Anchors) -> Dat
     return labelled.groupBy("repo", "id").agg(F.min(payload).alias("row"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keyed state grows with the number of issues, so keep it in RocksDB unless a provider is configured."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_clean_stream(items: DataFrame, registry: Registry, anchors: Anchors, out_dir: str,
                        available_now: bool = True):
     """Runs incremental cleaning into ``out_dir/updates`` with its checkpoint in ``out_dir/checkpoint``."""
+    use_disk_backed_state(items.sparkSession)
     updates = clean_updates(items, registry, anchors)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
