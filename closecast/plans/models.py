@@ -191,3 +191,52 @@ def serving_skew(spark: SparkSession, root: str) -> DataFrame:
         F.col("predicted_class").alias("serving_class"),
         (F.col("offline_probability") >= 0.5).alias("offline_class"),
     ).where(F.col("serving_class") != F.col("offline_class"))
+
+
+def predict_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of every accepted request batch, in position order, with the batch size.
+
+    One invalid request rejects its whole batch. Valid and invalid requests of
+    batches are grouped in one shuffle by batch id.
+    """
+    configure(spark)
+    bundle = load_bundle(spark, bundle_path(spark, root))
+    validated = req.validate_requests(load(spark, root, "prediction_requests")).where(F.col("batch_id").isNotNull())
+    keep = ["request_id", "batch_id", "pos", "repo"]
+    scored = scoring.predict(validated.where(F.col("is_valid")), bundle, registry_at(spark, root), keep)
+    fields = ["p_close_7d", "predicted_class", "confidence_band", "scope_caveat", "model_version"]
+    invalid = validated.where(~F.col("is_valid")).select(
+        "request_id", "batch_id", "pos", *[F.lit(None).cast(t).alias(c) for c, t in zip(
+            fields, ["double", "boolean", "string", "string", "string"])], F.lit(False).alias("_valid")
+    )
+    rows = scored.select("request_id", "batch_id", "pos", *fields, F.lit(True).alias("_valid")).unionByName(invalid)
+    grouped = rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(~F.col("_valid")).alias("_invalid"),
+        F.array_sort(F.collect_list(F.struct("pos", "request_id", *fields))).alias("predictions"),
+    )
+    return grouped.where(F.col("_invalid") == 0).select("batch_id", "total", "predictions")
+
+
+def model_info(spark: SparkSession, root: str) -> DataFrame:
+    """What the production bundle is: version, architecture, features, training repos, metrics and limits."""
+    configure(spark)
+    bundle = load_bundle(spark, bundle_path(spark, root))
+    data = training_data(spark, root)
+    prob = learners.network.probability_column(bundle.state, bundle.spec.feature_order)
+    scores = learners._scored(data.matrix, prob, bundle.model, 42)
+    report = gates.run_report(scores, bundle.model, 42)
+    registry = registry_at(spark, root)
+    weak = [r for r in bundle.train_repos if registry.weak.get(r)]
+    limits = [f"weak slice: treat predictions for {r} with reduced confidence" for r in weak]
+    limits.append("top_features lists the first three model inputs, not an attribution")
+    limits.append("probabilities are not calibrated; use them for ranking")
+    return report.select(
+        F.lit(bundle.version).alias("model_version"),
+        F.lit(f"network {len(bundle.spec.feature_order)}-64-32-1 ({bundle.model})").alias("architecture"),
+        F.array(*[F.lit(f) for f in bundle.spec.feature_order]).alias("features"),
+        F.array(*[F.lit(r) for r in bundle.train_repos]).alias("train_repos"),
+        F.lit(bundle.best_epoch).alias("best_epoch"),
+        "f1", "p_at_5", "ood_p_at_5", "f1_pass", "p5_pass", "ood_p5_pass",
+        F.array(*[F.lit(x) for x in limits]).alias("known_limitations"),
+    )
