@@ -247,10 +247,13 @@ def segmented_scan(
     else:
         data = data.withColumn(val_col, F.col(val_col).cast("double"))
     keys = list(by) + list(order)
-    ranged = (
-        data.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-        .withColumn(PID, F.spark_partition_id()).checkpoint(eager=True)
+    sorted_parts = (
+        data.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(PID, F.spark_partition_id())
     )
+    # keep the sorted partitions while the checkpoint is written, so writing does not sort them again
+    sorted_parts.persist()
+    ranged = sorted_parts.checkpoint(eager=True)
+    sorted_parts.unpersist()
 
     summary_schema = (
         "pid int, rows long, first_key string, last_key string, first_agg double, last_agg double, single boolean"

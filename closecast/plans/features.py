@@ -32,15 +32,22 @@ def raw_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(spark: SparkSession, root: str) -> DataFrame:
+def feature_base(spark: SparkSession, root: str) -> DataFrame:
+    """Unscaled features of every cleaned row, checkpointed once: several branches read it."""
+    return raw_features(cleaned(spark, root)).checkpoint(eager=True)
+
+
+def training_rows(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """Training-domain rows with features and the author's prior training count."""
-    return history.with_prior_count(raw_features(_domain(spark, root, TRAIN)))
+    base = feature_base(spark, root) if base is None else base
+    return history.with_prior_count(base.where(F.col("domain") == TRAIN))
 
 
-def heldout_rows(spark: SparkSession, root: str) -> DataFrame:
+def heldout_rows(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """OOD rows with features and the as-of training history count."""
-    hist = _domain(spark, root, TRAIN).select("user_login", "created_at")
-    return history.with_asof_count(hist, raw_features(_domain(spark, root, OOD)))
+    base = feature_base(spark, root) if base is None else base
+    hist = base.where(F.col("domain") == TRAIN).select("user_login", "created_at")
+    return history.with_asof_count(hist, base.where(F.col("domain") == OOD))
 
 
 def text_features(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +76,9 @@ def asof_author_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, root: str) -> DataFrame:
-    train = author_prior_count(spark, root).withColumn("domain", F.lit(TRAIN))
-    ood = asof_author_count(spark, root).withColumn("domain", F.lit(OOD))
+    base = feature_base(spark, root)
+    train = training_rows(spark, root, base).select("domain", history.COUNT)
+    ood = heldout_rows(spark, root, base).select("domain", history.COUNT)
     return history.feature_profile(train.unionByName(ood))
 
 
@@ -88,9 +96,10 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    train = training_rows(spark, root)
+    base = feature_base(spark, root)
+    train = training_rows(spark, root, base)
     scaler = feat.fit_scaler(train)
-    both = train.unionByName(heldout_rows(spark, root))
+    both = train.unionByName(heldout_rows(spark, root, base))
     return feat.standardize(both, scaler, keep=["repo", "issue_id"])
 
 
