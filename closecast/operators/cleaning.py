@@ -207,27 +207,36 @@ def cleaning_funnel(raw: DataFrame, registry: Registry, anchors: Anchors, spark=
     """Rows kept by each cleaning stage, per registry repo, with the final positive rate.
 
     Each row is tagged with the first stage it fails; one grouped count then
-    gives every stage. Repos that landed nothing get zeros.
+    gives every stage. The final stage (first copy per issue) is a second
+    aggregation by (repo, id) over kept rows that takes the label of the
+    smallest export position. Both are aggregations with map-side partial
+    results, so a group of copies holding a large share of the rows still
+    reaches the shuffle as one row per map task. Repos that landed nothing get
+    zeros.
     """
     flat = flatten_items(select_snapshot(raw, registry, anchors))
     tagged = flat.select("repo", "id", "src_pos", "state_reason", "created_at", "closed_at",
                          stage_of(anchors).alias("stage"))
-    rank = F.row_number().over(Window.partitionBy("repo", "id", "stage").orderBy("src_pos"))
-    final = (F.col("stage") == KEPT) & (F.col("_rank") == 1)
-    hours = rules.hours_between(F.col("created_at"), F.col("closed_at"))
-    target = rules.horizon_target(F.col("state_reason"), hours, anchors.horizon_hours)
-    counted = tagged.withColumn("_rank", rank).withColumn("_final", final).withColumn("_target", target)
     s = F.col("stage")
-    agg = counted.groupBy("repo").agg(
+    stages = tagged.groupBy("repo").agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if((s == KEPT) | (s > STAGE_PULL_REQUEST)).alias("after_drop_prs"),
         F.count_if((s == KEPT) | (s > STAGE_WINDOW)).alias("after_window"),
         F.count_if((s == KEPT) | (s > STAGE_OBSERVABILITY)).alias("after_observability"),
         F.count_if((s == KEPT) | (s > STAGE_BOT)).alias("after_drop_bots"),
         F.count_if(s == KEPT).alias("after_drop_null_state_reason"),
-        F.count_if(F.col("_final")).alias("final"),
-        F.sum(F.when(F.col("_final"), F.col("_target"))).alias("_positives"),
     )
+    hours = rules.hours_between(F.col("created_at"), F.col("closed_at"))
+    target = rules.horizon_target(F.col("state_reason"), hours, anchors.horizon_hours).cast("long")
+    firsts = (
+        tagged.where(s == KEPT)
+        .select("repo", "id", F.struct("src_pos", target.alias("target")).alias("_copy"))
+        .groupBy("repo", "id")
+        .agg(F.min("_copy").alias("_first"))
+        .groupBy("repo")
+        .agg(F.count(F.lit(1)).alias("final"), F.sum("_first.target").alias("_positives"))
+    )
+    agg = stages.join(firsts, "repo", "left")
     session = spark or raw.sparkSession
     repos = session.createDataFrame([(r,) for r in registry.repos()], "repo string")
     counts = ["raw", "after_drop_prs", "after_window", "after_observability", "after_drop_bots",

@@ -23,6 +23,11 @@ from closecast.functions.rules import seeded_hash, seeded_unit
 
 BUCKET_BITS = 14  # 16,384 ordered buckets per class
 HOLDOUT = "_holdout"
+# Most rows ranked in one task where a class's quota ends; larger edge buckets are split further.
+MAX_EDGE_ROWS = 100_000
+# Edge sentinels beyond every hash prefix: all rows of the class before it, or none.
+ALL_BEFORE = 1 << 62
+NONE_BEFORE = -(1 << 62)
 # Row bound under which a side computed here is broadcast instead of shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -50,14 +55,36 @@ def _lookup(mapping: dict, key: Column, default) -> Column:
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def _prefix(h: Column, bits: int) -> Column:
+    """The top ``bits`` bits of a signed 64-bit hash; ordering prefixes orders the hashes."""
+    return F.shiftright(h, 64 - bits) if bits < 64 else h
+
+
+def _edge(buckets: list[tuple[int, int]], need: int, bits: int) -> tuple[int, int, int, int]:
+    """(bits, prefix, rows still needed inside it, rows in it) of the bucket where a quota ends."""
+    taken = 0
+    for prefix, k in sorted(buckets):
+        if taken + k >= need:
+            return bits, prefix, need - taken, k
+        taken += k
+    return 1, ALL_BEFORE, 0, 0
+
+
 def exact_holdout(
     df: DataFrame, label: str, fraction: float, seed: int, purpose: str, key: list[str],
-    bucket_bits: int = BUCKET_BITS,
+    bucket_bits: int = BUCKET_BITS, max_edge_rows: int = MAX_EDGE_ROWS,
 ) -> DataFrame:
-    """Adds boolean ``_holdout``: exactly ceil(fraction x n) rows, stratified by ``label``."""
-    h = seeded_hash(seed, purpose, *[F.col(k) for k in key])
-    base = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
-    counts = base.groupBy(label, "_b").count().collect()
+    """Adds boolean ``_holdout``: exactly ceil(fraction x n) rows, stratified by ``label``.
+
+    While the bucket where a class's quota ends holds more than
+    ``max_edge_rows`` rows, that bucket alone is counted again by the next
+    ``bucket_bits`` hash bits, so the rows ranked in one task stay bounded
+    whatever the table size.
+    """
+    h = F.col("_h")
+    lab = F.col(label)
+    base = df.withColumn("_h", seeded_hash(seed, purpose, *[F.col(k) for k in key]))
+    counts = base.groupBy(label, _prefix(h, bucket_bits).alias("_b")).count().collect()
     per_class: dict[int, int] = {}
     by_bucket: dict[int, list[tuple[int, int]]] = {}
     for r in counts:
@@ -65,24 +92,36 @@ def exact_holdout(
         by_bucket.setdefault(r[label], []).append((r["_b"], r["count"]))
     n = sum(per_class.values())
     quota = largest_remainder(math.ceil(Fraction(str(fraction)) * n), per_class)
-    edge_bucket: dict[int, int] = {}
-    edge_need: dict[int, int] = {}
-    for c, buckets in by_bucket.items():
-        need = quota[c]
-        taken = 0
-        edge_bucket[c], edge_need[c] = -(1 << 62), 0
-        for b, k in sorted(buckets):
-            if taken + k >= need:
-                edge_bucket[c], edge_need[c] = b, need - taken
-                break
-            taken += k
-    lab = F.col(label)
-    edge = _lookup(edge_bucket, lab, -(1 << 62)).cast("long")
-    need = _lookup(edge_need, lab, 0).cast("long")
-    inner = base.where(F.col("_b") != edge).withColumn(HOLDOUT, F.col("_b") < edge)
+    edges = {c: _edge(b, quota[c], bucket_bits) for c, b in by_bucket.items()}
+    while True:
+        deep = {c: e for c, e in edges.items() if e[3] > max_edge_rows and 0 < e[2] < e[3] and e[0] < 64}
+        if not deep:
+            break
+        inside = None
+        finer = None
+        for c, (bits, prefix, _, _) in deep.items():
+            term = (lab == F.lit(c)) & (_prefix(h, bits) == F.lit(prefix).cast("long"))
+            inside = term if inside is None else inside | term
+            step = _prefix(h, min(bits + bucket_bits, 64))
+            finer = F.when(lab == F.lit(c), step) if finer is None else finer.when(lab == F.lit(c), step)
+        refined = base.where(inside).groupBy(label, finer.alias("_b")).count().collect()
+        sub: dict[int, list[tuple[int, int]]] = {}
+        for r in refined:
+            sub.setdefault(r[label], []).append((r["_b"], r["count"]))
+        for c, (bits, _, need, _) in deep.items():
+            edges[c] = _edge(sub.get(c, []), need, min(bits + bucket_bits, 64))
+    prefix = None
+    for c, (bits, _, _, _) in edges.items():
+        prefix = F.when(lab == F.lit(c), _prefix(h, bits)) if prefix is None else prefix.when(
+            lab == F.lit(c), _prefix(h, bits))
+    prefix = _prefix(h, bucket_bits) if prefix is None else prefix.otherwise(_prefix(h, bucket_bits))
+    edge = _lookup({c: e[1] for c, e in edges.items()}, lab, NONE_BEFORE).cast("long")
+    need = _lookup({c: e[2] for c, e in edges.items()}, lab, 0).cast("long")
+    staged = base.withColumn("_p", prefix)
+    inner = staged.where(F.col("_p") != edge).withColumn(HOLDOUT, F.col("_p") < edge)
     rank = F.row_number().over(Window.partitionBy(label).orderBy("_h", *key))
-    boundary = base.where(F.col("_b") == edge).withColumn(HOLDOUT, rank <= need)
-    return inner.unionByName(boundary).drop("_h", "_b")
+    boundary = staged.where(F.col("_p") == edge).withColumn(HOLDOUT, rank <= need)
+    return inner.unionByName(boundary).drop("_h", "_p")
 
 
 def stratified_split(
@@ -108,8 +147,9 @@ def coverage_sample(rows: DataFrame, n: int = 25, seed: int = 42) -> DataFrame:
     """A small representative sample: one row per (repo, target), then quotas by positive rate.
 
     Positives get max(1, floor(r x rate)) of the r slots left, negatives the
-    rest, each capped by supply. Top-k windows are limited per group, so the
-    shuffle carries at most k rows per group and map task.
+    rest, each capped by supply. The coverage window keeps one row per group
+    and the quotas are ordered limits, so each map task sends at most k rows
+    per group to the shuffle.
     """
     key = ["repo", "issue_id"]
     h = seeded_hash(seed, "golden", F.col("repo"), F.col("issue_id"))
@@ -125,9 +165,16 @@ def coverage_sample(rows: DataFrame, n: int = 25, seed: int = 42) -> DataFrame:
     if covered <= MAX_BROADCAST_ROWS:
         covered_keys = F.broadcast(covered_keys)
     rest = base.join(covered_keys, key, "left_anti")
-    pick = F.row_number().over(Window.partitionBy("target").orderBy("_h", *key))
-    quota = F.when(F.col("target") == 1, F.lit(pos_quota)).otherwise(F.lit(neg_quota))
-    chosen = rest.withColumn("_r", pick).where(F.col("_r") <= quota).drop("_r")
+    # Each class's quota is a global top-k by hash: every task keeps its own k smallest and only
+    # those meet in the final merge, so a class holding most rows is never ranked in one task.
+    chosen = None
+    for cls, quota in ((1, pos_quota), (0, neg_quota)):
+        if quota <= 0:
+            continue
+        part = rest.where(F.col("target") == F.lit(cls)).orderBy("_h", *key).limit(quota)
+        chosen = part if chosen is None else chosen.unionByName(part)
+    if chosen is None:
+        chosen = rest.limit(0)
     return cover.withColumn("reason", F.lit("coverage")).unionByName(
         chosen.withColumn("reason", F.lit("quota"))
     ).select("repo", "issue_id", F.col("target").cast("int").alias("target"), "reason")

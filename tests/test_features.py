@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,36 @@ def test_prior_baseline_rate_within_bound(spark, sf001):
     ).collect():
         bound = 4 * math.sqrt(rate * (1 - rate) / r["n"]) + 1 / r["n"]
         assert abs(r["share"] - rate) <= bound
+
+
+def _brute_holdout(pdf, fraction, label="target"):
+    """Per class, the first largest-remainder share of rows in (hash, key) order."""
+    n = len(pdf)
+    counts = pdf[label].value_counts().to_dict()
+    quota = sampling.largest_remainder(math.ceil(Fraction(str(fraction)) * n), counts)
+    keep = set()
+    for c, grp in pdf.groupby(label):
+        ordered = grp.sort_values(["_h", "repo", "issue_id"])
+        keep |= set(map(tuple, ordered[["repo", "issue_id"]].head(quota[c]).to_numpy().tolist()))
+    return keep
+
+
+@pytest.mark.parametrize("bucket_bits,max_edge_rows", [(14, 100_000), (3, 4), (2, 1)])
+def test_refined_edge_buckets_give_the_brute_force_holdout(spark, bucket_bits, max_edge_rows):
+    # small made-up table: a heavy class, a light class, keys sharing repos and ids
+    rows = [("r%d" % (i % 3), str(i // 3), int(i % 7 == 0)) for i in range(600)]
+    df = spark.createDataFrame(rows, "repo string, issue_id string, target int")
+    got = sampling.exact_holdout(df, "target", 0.2, 42, "test", ["repo", "issue_id"],
+                                 bucket_bits=bucket_bits, max_edge_rows=max_edge_rows)
+    chosen = {(r["repo"], r["issue_id"]) for r in got.where(F.col("_holdout")).collect()}
+    assert got.count() == 600
+    hashed = df.withColumn("_h", sampling.seeded_hash(42, "test", F.col("repo"), F.col("issue_id"))).toPandas()
+    assert chosen == _brute_holdout(hashed, 0.2)
+
+
+def test_holdout_of_a_single_class_and_of_everything(spark):
+    df = spark.createDataFrame([("a", str(i), 1) for i in range(50)], "repo string, issue_id string, target int")
+    whole = sampling.exact_holdout(df, "target", 1.0, 7, "test", ["repo", "issue_id"], bucket_bits=2, max_edge_rows=1)
+    assert whole.where(F.col("_holdout")).count() == 50
+    none = sampling.exact_holdout(df, "target", 0.0, 7, "test", ["repo", "issue_id"], bucket_bits=2, max_edge_rows=1)
+    assert none.where(F.col("_holdout")).count() == 0

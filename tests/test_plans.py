@@ -37,3 +37,19 @@ def test_metrics_read_only_needed_columns(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(evaluation.top_ranked(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_first_copies_are_limited_before_the_shuffle(spark, sf001):
+    plan = _plan(cleaning.cleaned(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_funnel_has_no_window_over_copies(spark, sf001):
+    plan = _plan(cleaning.cleaning_funnel(spark, sf001))
+    assert "Window" not in plan and "HashAggregate" in plan
+
+
+def test_coverage_quotas_are_ordered_limits(spark, sf001):
+    plan = _plan(evaluation.coverage_sample(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
+    assert "Window [" not in plan or "WindowGroupLimit" in plan
