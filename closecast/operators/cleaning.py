@@ -50,11 +50,12 @@ def select_snapshot(raw: DataFrame, registry: Registry, anchors: Anchors) -> Dat
     )
 
 
-def flatten_items(raw: DataFrame) -> DataFrame:
+def flatten_items(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat typed issue fields with the defaults cleaning expects.
 
     Keeps every row (copies included) and carries ``id``, ``state`` and
-    ``updated_at`` for later stages.
+    ``updated_at`` for later stages; each raw column named in ``carry`` is
+    kept as it landed under ``raw_<name>``.
     """
     labels = F.col("labels")
     assignees = F.col("assignees")
@@ -81,6 +82,7 @@ def flatten_items(raw: DataFrame) -> DataFrame:
         F.coalesce(F.array_size(assignees), F.lit(0)).cast("long").alias("n_assignees"),
         (milestone.isNotNull() & (milestone != F.lit("null"))).alias("has_milestone"),
         F.col("pull_request").isNotNull().alias("is_pull_request"),
+        *[F.col(c).alias(f"raw_{c}") for c in carry],
     )
 
 
@@ -168,6 +170,11 @@ def keep_row(anchors: Anchors) -> Column:
     return stage_of(anchors) == F.lit(KEPT)
 
 
+def kept_copies(raw: DataFrame, registry: Registry, anchors: Anchors, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Flattened snapshot rows that pass every row-wise cleaning rule, copies included."""
+    return flatten_items(select_snapshot(raw, registry, anchors), carry).where(keep_row(anchors))
+
+
 def first_copy_rank() -> Column:
     return F.row_number().over(Window.partitionBy("repo", "id").orderBy("src_pos"))
 
@@ -196,8 +203,7 @@ def clean_issues(
 ) -> DataFrame:
     """One labelled row per issue of the snapshot, with its domain."""
     hours = anchors.horizon_hours if horizon_hours is None else horizon_hours
-    flat = flatten_items(select_snapshot(raw, registry, anchors))
-    kept = flat.where(keep_row(anchors))
+    kept = kept_copies(raw, registry, anchors)
     first = kept.withColumn("_rank", first_copy_rank()).where(F.col("_rank") == 1).drop("_rank")
     labelled = with_horizon_label(first, hours)
     return conform_cleaned(labelled.withColumn("domain", domain_of(registry, F.col("repo"))))

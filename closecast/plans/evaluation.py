@@ -99,11 +99,14 @@ def classify_and_caveat(spark: SparkSession, root: str) -> DataFrame:
     return gates.classify_and_caveat(_scores(spark, root), registry_at(spark, root))
 
 
-def coverage_sample(spark: SparkSession, root: str) -> DataFrame:
-    rows = _scores(spark, root).where(
+def _production_test(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root).where(
         (F.col("model") == "weighted_network") & (F.col("seed") == 42) & (F.col("split") == "test")
     )
-    return sampling.coverage_sample(rows, n=25, seed=42)
+
+
+def coverage_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.coverage_sample(_production_test(spark, root), n=25, seed=42)
 
 
 def golden_regression_check(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closecast.models import dataset, learners
 from closecast.models.bundle import Bundle, load_bundle, save_bundle
+from closecast.operators import cleaning as cleaning_ops
 from closecast.operators import evaluation as ev
 from closecast.operators import gates, history
 from closecast.operators import requests as req
@@ -21,7 +22,7 @@ from closecast.operators import sampling, scoring
 from closecast.plans.cleaning import cleaned
 from closecast.session import configure, work_path
 from closecast.sources import landing
-from closecast.sources.tables import load, registry_at
+from closecast.sources.tables import anchors_at, load, registry_at
 
 SEEDS = (42, 123, 256, 789, 1001)
 _BUILT: dict[tuple[str, int], tuple[str, dataset.TrainingData]] = {}
@@ -105,6 +106,27 @@ def bundle_path(spark: SparkSession, root: str) -> str:
     return path
 
 
+def freeze_golden(spark: SparkSession, root: str, n: int = 25, seed: int = 42) -> DataFrame:
+    """Freezes a golden regression set with the production bundle of the snapshot.
+
+    Scores the test split with the saved bundle, picks the coverage sample
+    (one issue per repo and label, then quotas by the positive rate) and gives
+    each picked issue its raw request fields (from the copy cleaning kept), true
+    label, expected class, probability (6 places) and confidence band. The
+    result has the shape of ``golden_issues``, so the F1 floor and the
+    regression check apply to it unchanged.
+    """
+    data = training_data(spark, root)
+    bundle = load_bundle(spark, bundle_path(spark, root))
+    prob = learners.network.probability_column(bundle.state, bundle.spec.feature_order)
+    test = learners._scored(data.matrix, prob, bundle.model, seed).where(F.col("split") == "test")
+    picked = sampling.coverage_sample(test, n=n, seed=seed)
+    kept = cleaning_ops.kept_copies(
+        load(spark, root, "issue_items"), registry_at(spark, root), anchors_at(spark, root), carry=("created_at",)
+    )
+    return gates.freeze_golden(picked, test, kept)
+
+
 def seed_sweep(spark: SparkSession, root: str, seeds=SEEDS, max_rounds: int = 300) -> DataFrame:
     """Boosted trees refitted per seed with a fresh validation split and the fixed seed-42 test split."""
     base = training_data(spark, root, 42).matrix
