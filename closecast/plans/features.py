@@ -104,7 +104,9 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    rows = _domain(spark, root, TRAIN).select("repo", "issue_id", "target")
+    # the split reads its input three times (two bucket counts and the assignment): checkpoint the
+    # narrow key and label columns once instead of re-running cleaning over the raw export each time
+    rows = _domain(spark, root, TRAIN).select("repo", "issue_id", "target").checkpoint(eager=True)
     return sampling.stratified_split(rows, seed=42).select("repo", "issue_id", "target", "split")
 
 
