@@ -141,58 +141,119 @@ class NetworkState:
         return _unflatten(self.params, self.shapes)
 
 
+def _shard_arrays(pdf: pd.DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
+    x_all = pdf[features].to_numpy(dtype=np.float64)
+    y_all = pdf["_label"].to_numpy(dtype=np.float64)
+    w_all = pdf["_weight"].to_numpy(dtype=np.float64)
+    is_val = pdf["_is_val"].to_numpy(dtype=bool)
+    return x_all, y_all, w_all, is_val
+
+
+def _val_loss(flat: np.ndarray, shapes, x_all, y_all, is_val, pos_weight: float) -> tuple[float, int]:
+    """Summed validation loss of the given parameters (class weight only, dropout off) and its row count."""
+    if not is_val.any():
+        return 0.0, 0
+    zv, _ = forward(_unflatten(flat, shapes), x_all[is_val])
+    return float(loss_terms(zv, y_all[is_val], np.ones(int(is_val.sum())), pos_weight).sum()), int(is_val.sum())
+
+
+def _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, epoch, shard, lr, batch_size, dropout):
+    """One epoch of seeded shuffled mini-batch Adam over a shard's training rows."""
+    flat, m, v = flat.copy(), m.copy(), v.copy()
+    n = len(y)
+    if n:
+        rng = np.random.default_rng([seed, epoch, shard])
+        order = rng.permutation(n)
+        for start in range(0, n, batch_size):
+            idx = order[start:start + batch_size]
+            p_arr = _unflatten(flat, shapes)
+            z, cache = forward(p_arr, x[idx], rng=rng, dropout=dropout)
+            g = _flatten(gradients(p_arr, cache, z, y[idx], w[idx], pos_weight))
+            step += 1
+            m = BETA1 * m + (1 - BETA1) * g
+            v = BETA2 * v + (1 - BETA2) * g * g
+            m_hat = m / (1 - BETA1 ** step)
+            v_hat = v / (1 - BETA2 ** step)
+            flat = flat - lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
+    return flat, m, v, step
+
+
+def _ordered_shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    frames = [b for b in batches if not b.empty]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values("_order", kind="stable")
+    # a partition may hold more than one shard; each shard trains on its own rows in a fixed order
+    for shard, rows in pdf.groupby("_shard", sort=True):
+        yield int(shard), rows.reset_index(drop=True)
+
+
 def _epoch_fn(state: NetworkState, features: list[str], pos_weight: float, seed: int, epoch: int,
               lr: float, batch_size: int, dropout: float):
     shapes = state.shapes
 
     def one_shard(pdf: pd.DataFrame, shard: int) -> pd.DataFrame:
-        x_all = pdf[features].to_numpy(dtype=np.float64)
-        y_all = pdf["_label"].to_numpy(dtype=np.float64)
-        w_all = pdf["_weight"].to_numpy(dtype=np.float64)
-        is_val = pdf["_is_val"].to_numpy(dtype=bool)
-        params = _unflatten(state.params.copy(), shapes)
-        # validation loss of the incoming parameters (class weight only, dropout off)
-        val_sum, val_n = 0.0, 0
-        if is_val.any():
-            zv, _ = forward(params, x_all[is_val])
-            val_sum = float(loss_terms(zv, y_all[is_val], np.ones(int(is_val.sum())), pos_weight).sum())
-            val_n = int(is_val.sum())
+        x_all, y_all, w_all, is_val = _shard_arrays(pdf, features)
+        # validation loss of the incoming parameters
+        val_sum, val_n = _val_loss(state.params, shapes, x_all, y_all, is_val, pos_weight)
         train = ~is_val
-        x, y, w = x_all[train], y_all[train], w_all[train]
-        m, v, flat, step = state.m.copy(), state.v.copy(), state.params.copy(), state.step
-        n = len(y)
-        if n:
-            rng = np.random.default_rng([seed, epoch, shard])
-            order = rng.permutation(n)
-            for start in range(0, n, batch_size):
-                idx = order[start:start + batch_size]
-                p_arr = _unflatten(flat, shapes)
-                z, cache = forward(p_arr, x[idx], rng=rng, dropout=dropout)
-                g = _flatten(gradients(p_arr, cache, z, y[idx], w[idx], pos_weight))
-                step += 1
-                m = BETA1 * m + (1 - BETA1) * g
-                v = BETA2 * v + (1 - BETA2) * g * g
-                m_hat = m / (1 - BETA1 ** step)
-                v_hat = v / (1 - BETA2 ** step)
-                flat = flat - lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
+        flat, m, v, step = _train_epoch(state.params, state.m, state.v, state.step, shapes, x_all[train],
+                                        y_all[train], w_all[train], pos_weight, seed, epoch, shard, lr,
+                                        batch_size, dropout)
         return pd.DataFrame({
-            "shard": [shard], "rows": [n], "steps": [step - state.step],
+            "shard": [shard], "rows": [int(train.sum())], "steps": [step - state.step],
             "params": [flat.tobytes()], "m": [m.tobytes()], "v": [v.tobytes()],
             "val_sum": [val_sum], "val_n": [val_n],
         })
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("_order", kind="stable")
-        # a partition may hold more than one shard; each shard trains on its own rows in a fixed order
-        for shard, rows in pdf.groupby("_shard", sort=True):
-            yield one_shard(rows.reset_index(drop=True), int(shard))
+        for shard, rows in _ordered_shards(batches):
+            yield one_shard(rows, shard)
 
     return run
 
 
+def _local_fit_fn(state: NetworkState, features: list[str], pos_weight: float, seed: int, max_epochs: int,
+                  patience: int, lr: float, batch_size: int, dropout: float):
+    """All epochs of a one-shard fit inside its task, with the early stopping of ``fit``."""
+    shapes = state.shapes
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shard, rows in _ordered_shards(batches):
+            x_all, y_all, w_all, is_val = _shard_arrays(rows, features)
+            train = ~is_val
+            x, y, w = x_all[train], y_all[train], w_all[train]
+            flat, m, v, step = state.params, state.m, state.v, state.step
+            best = (math.inf, 0, flat, m, v, step)
+            since = 0
+            losses: list[float] = []
+            for epoch in range(1, max_epochs + 2):
+                if epoch > 1:
+                    val_sum, val_n = _val_loss(flat, shapes, x_all, y_all, is_val, pos_weight)
+                    loss = val_sum / val_n if val_n else math.inf
+                    losses.append(loss)
+                    if loss < best[0]:
+                        best, since = (loss, epoch - 1, flat, m, v, step), 0
+                    else:
+                        since += 1
+                    if since >= patience or epoch == max_epochs + 1:
+                        break
+                if len(y) == 0:
+                    break
+                flat, m, v, step = _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, epoch,
+                                                shard, lr, batch_size, dropout)
+            _, best_epoch, b_flat, b_m, b_v, b_step = best
+            yield pd.DataFrame({
+                "best_epoch": [best_epoch], "step": [b_step], "params": [b_flat.tobytes()],
+                "m": [b_m.tobytes()], "v": [b_v.tobytes()], "losses": [losses],
+            })
+
+    return run
+
+
+LOCAL_FIT_SCHEMA = "best_epoch int, step long, params binary, m binary, v binary, losses array<double>"
+
+
 EPOCH_SCHEMA = "shard int, rows long, steps long, params binary, m binary, v binary, val_sum double, val_n long"
 
 
@@ -239,9 +300,24 @@ def prepare_shards(train: DataFrame, val: DataFrame, features: list[str], label:
 
 def fit(data: DataFrame, features: list[str], pos_weight: float, seed: int, max_epochs: int = MAX_EPOCHS,
         patience: int = PATIENCE, lr: float = LEARNING_RATE, batch_size: int = BATCH_SIZE,
-        dropout: float = DROPOUT) -> FitResult:
-    """Trains on prepared shards; returns the state of the epoch with the lowest validation loss."""
+        dropout: float = DROPOUT, shards: int | None = None) -> FitResult:
+    """Trains on prepared shards; returns the state of the epoch with the lowest validation loss.
+
+    With a single shard, averaging changes nothing, so all epochs run in that
+    shard's task as one Spark job instead of one job per epoch.
+    """
     state = NetworkState.fresh(len(features), seed)
+    if shards == 1:
+        out = data.mapInPandas(
+            _local_fit_fn(state, features, pos_weight, seed, max_epochs, patience, lr, batch_size, dropout),
+            LOCAL_FIT_SCHEMA,
+        ).collect()
+        if out:
+            r = out[0]
+            best = NetworkState(state.shapes, *[np.frombuffer(r[k], dtype=np.float64).copy() for k in ("params", "m", "v")],
+                                r["step"])
+            return FitResult(best, r["best_epoch"], list(r["losses"]))
+        return FitResult(state, 0, [])
     best_loss, best_epoch, best_state = math.inf, 0, state
     since = 0
     losses: list[float] = []

@@ -84,3 +84,17 @@ def test_bundle_round_trip(spark, tmp_path):
     assert back.spec.to_json() == spec.to_json()
     assert back.best_epoch == 7
     assert np.array_equal(back.state.params, state.params)
+
+
+@pytest.mark.parametrize("patience", [3, 50])
+def test_one_shard_fit_equals_the_epoch_loop(planted, patience):
+    feats = ["a", "b", "noise"]
+    train = planted.where(F.col("split") == "train")
+    val = planted.where(F.col("split") == "validation")
+    data, shards = network.prepare_shards(train, val, feats, "target", F.lit(1.0), seed=5)
+    assert shards == 1
+    local = network.fit(data, feats, 1.3, seed=5, max_epochs=12, patience=patience, shards=1)
+    looped = network.fit(data, feats, 1.3, seed=5, max_epochs=12, patience=patience)
+    assert local.best_epoch == looped.best_epoch >= 1
+    np.testing.assert_allclose(local.val_losses, looped.val_losses, rtol=1e-9)
+    np.testing.assert_allclose(local.state.params, looped.state.params, rtol=1e-9, atol=1e-12)
