@@ -15,6 +15,8 @@ taking the smallest position per key over the emitted rows (merge on read).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,6 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    import os
-
     local = template.removeprefix("file:")
     if os.path.isdir(local):
         return reader.parquet(template)
