@@ -216,28 +216,25 @@ def serving_skew(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of every accepted request batch, in position order, with the batch size.
+    """Predictions of every accepted request batch: one row per request with its batch size and position.
 
-    One invalid request rejects its whole batch. Valid and invalid requests of
-    batches are grouped in one shuffle by batch id.
+    One invalid request rejects its whole batch. The verdict per batch is an
+    aggregation with partial counts before the shuffle, joined back to the
+    valid requests by batch id, so a batch holding a large share of all
+    requests is never gathered into one row or one task; ``pos`` orders the
+    requests of a batch.
     """
     configure(spark)
     bundle = load_bundle(spark, bundle_path(spark, root))
     validated = req.validate_requests(load(spark, root, "prediction_requests")).where(F.col("batch_id").isNotNull())
-    keep = ["request_id", "batch_id", "pos", "repo"]
-    scored = scoring.predict(validated.where(F.col("is_valid")), bundle, registry_at(spark, root), keep)
+    verdict = validated.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(~F.col("is_valid")).alias("_invalid")
+    ).where(F.col("_invalid") == 0).select("batch_id", "total")
+    accepted = validated.where(F.col("is_valid")).join(verdict, "batch_id")
+    keep = ["batch_id", "total", "pos", "request_id", "repo"]
+    scored = scoring.predict(accepted, bundle, registry_at(spark, root), keep)
     fields = ["p_close_7d", "predicted_class", "confidence_band", "scope_caveat", "model_version"]
-    invalid = validated.where(~F.col("is_valid")).select(
-        "request_id", "batch_id", "pos", *[F.lit(None).cast(t).alias(c) for c, t in zip(
-            fields, ["double", "boolean", "string", "string", "string"])], F.lit(False).alias("_valid")
-    )
-    rows = scored.select("request_id", "batch_id", "pos", *fields, F.lit(True).alias("_valid")).unionByName(invalid)
-    grouped = rows.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(~F.col("_valid")).alias("_invalid"),
-        F.array_sort(F.collect_list(F.struct("pos", "request_id", *fields))).alias("predictions"),
-    )
-    return grouped.where(F.col("_invalid") == 0).select("batch_id", "total", "predictions")
+    return scored.select("batch_id", "total", "pos", "request_id", *fields)
 
 
 def model_info(spark: SparkSession, root: str) -> DataFrame:

@@ -69,12 +69,13 @@ def test_key_operators(spark):
 
 
 def test_predict_batches_all_or_nothing(spark, sf0001):
-    out = models.predict_batches(spark, sf0001).collect()
+    out = models.predict_batches(spark, sf0001).toPandas()
     from closecast.plans import requests
 
     env = {r["batch_id"]: r for r in requests.batch_envelope(spark, sf0001).collect()}
     accepted = {b for b, r in env.items() if r["accepted"]}
-    assert {r["batch_id"] for r in out} == accepted
-    for r in out:
-        assert r["total"] == env[r["batch_id"]]["total"] == len(r["predictions"])
-        assert [p["request_id"] for p in r["predictions"]] == list(env[r["batch_id"]]["request_ids"])
+    assert set(out.batch_id) == accepted
+    for b, grp in out.groupby("batch_id"):
+        assert len(grp) == env[b]["total"] and (grp.total == env[b]["total"]).all()
+        assert list(grp.sort_values(["pos", "request_id"]).request_id) == list(env[b]["request_ids"])
+    assert out.p_close_7d.notna().all()
\ No newline at end of file
