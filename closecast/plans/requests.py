@@ -17,17 +17,23 @@ def validated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_validated(df: DataFrame, out_dir: str) -> dict[str, str]:
-    """Valid rows go to the scoring input, invalid rows with their errors to quarantine."""
-    paths = {"valid": f"{out_dir}/valid", "quarantine": f"{out_dir}/quarantine"}
-    landing.write_table(df.where(F.col("is_valid")), paths["valid"])
-    landing.write_table(df.where(~F.col("is_valid")), paths["quarantine"])
+    """Writes valid and invalid rows in one pass, partitioned by ``is_valid``.
+
+    The ``is_valid=true`` partition is the scoring input, ``is_valid=false`` the
+    quarantine with its errors; readers of the table filter on ``is_valid`` and
+    read only their partition.
+    """
+    paths = {"table": f"{out_dir}/validated"}
+    paths["valid"] = f"{paths['table']}/is_valid=true"
+    paths["quarantine"] = f"{paths['table']}/is_valid=false"
+    landing.write_table(df, paths["table"], partition_by=["is_valid"])
     return paths
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Writes the scoring input and the quarantine table, then returns both as one result."""
     paths = write_validated(validated(spark, root), work_path(spark, "validate_requests"))
-    written = landing.read_table(spark, paths["valid"]).unionByName(landing.read_table(spark, paths["quarantine"]))
+    written = landing.read_table(spark, paths["table"]).withColumn("is_valid", F.col("is_valid").cast("boolean"))
     return written.select(*ops.VALIDATED_COLUMNS)
 
 
