@@ -8,6 +8,7 @@ written table instead of rebuilding it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,19 +129,26 @@ def freeze_golden(spark: SparkSession, root: str, n: int = 25, seed: int = 42) -
 
 
 def seed_sweep(spark: SparkSession, root: str, seeds=SEEDS, max_rounds: int = 300) -> DataFrame:
-    """Boosted trees refitted per seed with a fresh validation split and the fixed seed-42 test split."""
-    base = training_data(spark, root, 42).matrix
-    frames = []
-    for seed in seeds:
+    """Boosted trees refitted per seed with a fresh validation split and the fixed seed-42 test split.
+
+    The fits are independent, so they are submitted from a thread pool and
+    Spark runs their jobs side by side instead of one seed after another.
+    """
+    data42 = training_data(spark, root, 42)
+    base = data42.matrix
+    features = data42.spec.feature_order
+
+    def one(seed: int) -> DataFrame:
         fitting = base.where(F.col("split").isin("train", "validation")).drop("split")
         resplit = sampling.exact_holdout(fitting, "target", 0.2, seed, "validation", ["repo", "issue_id"])
         resplit = resplit.withColumn("split", F.when(F.col(sampling.HOLDOUT), "validation").otherwise("train"))
         data = resplit.drop(sampling.HOLDOUT).unionByName(base.where(F.col("split").isin("test", "ood")))
-        res = learners.fit_boosted(data, training_data(spark, root, 42).spec.feature_order, seed=seed,
-                                   max_rounds=max_rounds)
+        res = learners.fit_boosted(data, features, seed=seed, max_rounds=max_rounds)
         per = ev.slice_metrics(res.scores.where(F.col("split") == "test"), ["model", "seed", "split"])
-        frames.append(per.select("seed", F.col("repo").alias("slice"), "rows", "f1",
-                                 F.lit(res.best_round).alias("best_round")))
+        return per.select("seed", F.col("repo").alias("slice"), "rows", "f1", F.lit(res.best_round).alias("best_round"))
+
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        frames = list(pool.map(one, seeds))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -98,3 +98,15 @@ def test_one_shard_fit_equals_the_epoch_loop(planted, patience):
     assert local.best_epoch == looped.best_epoch >= 1
     np.testing.assert_allclose(local.val_losses, looped.val_losses, rtol=1e-9)
     np.testing.assert_allclose(local.state.params, looped.state.params, rtol=1e-9, atol=1e-12)
+
+
+def test_seed_sweep_in_threads_equals_each_seed_alone(spark, sf0001):
+    from closecast.plans import models
+
+    got = models.seed_sweep(spark, sf0001, seeds=(42, 123), max_rounds=20).toPandas()
+    assert set(got.seed) == {42, 123} and len(got) > 2
+    alone = models.seed_sweep(spark, sf0001, seeds=(123,), max_rounds=20).toPandas()
+    a = got[got.seed == 123].sort_values("slice").reset_index(drop=True)
+    b = alone.sort_values("slice").reset_index(drop=True)
+    assert a.equals(b)
+    assert (got.groupby("seed").best_round.nunique() == 1).all()
