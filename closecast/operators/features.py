@@ -43,14 +43,23 @@ def association(col: Column) -> Column:
     return F.coalesce(col, F.lit(UNKNOWN_ASSOCIATION))
 
 
-def vocabulary_table(train: DataFrame) -> DataFrame:
-    """(column, value, position): sorted distinct repos and associations of training rows."""
-    values = train.select(F.lit("repo").alias("column"), F.col("repo").alias("value")).unionByName(
+def category_values(train: DataFrame) -> DataFrame:
+    """(column, value): distinct repos and associations of training rows."""
+    return train.select(F.lit("repo").alias("column"), F.col("repo").alias("value")).unionByName(
         train.select(F.lit("author_association").alias("column"), association(F.col("author_association")).alias("value"))
-    ).distinct()
-    return values.groupBy("column").agg(F.array_sort(F.collect_list("value")).alias("values")).select(
-        "column", F.posexplode("values").alias("position", "value")
-    ).select("column", "value", F.col("position").cast("int").alias("position"))
+    ).where(F.col("value").isNotNull()).distinct()
+
+
+def vocabulary_table(train: DataFrame) -> DataFrame:
+    """(column, value, position): sorted distinct repos and associations of training rows.
+
+    Built from the fitted vocabulary, which is checked to be small before it
+    reaches the driver, so no column's values are ever gathered into one task.
+    """
+    vocab = fit_vocabulary(train)
+    rows = [("repo", v, i) for i, v in enumerate(vocab.repos)]
+    rows += [("author_association", v, i) for i, v in enumerate(vocab.associations)]
+    return train.sparkSession.createDataFrame(rows, "column string, value string, position int")
 
 
 @dataclass
@@ -64,13 +73,17 @@ class Vocabulary:
 
 
 def fit_vocabulary(train: DataFrame) -> Vocabulary:
-    rows = vocabulary_table(train).limit(2 * MAX_VOCABULARY + 1).collect()
+    """Sorted distinct values per column; at most ``MAX_VOCABULARY`` per column reach the driver."""
+    rows = category_values(train).limit(2 * MAX_VOCABULARY + 1).collect()
     if len(rows) > 2 * MAX_VOCABULARY:
         raise ValueError("category vocabulary too large to encode")
-    by_col: dict[str, list[tuple[int, str]]] = {"repo": [], "author_association": []}
+    by_col: dict[str, list[str]] = {"repo": [], "author_association": []}
     for r in rows:
-        by_col[r["column"]].append((r["position"], r["value"]))
-    return Vocabulary([v for _, v in sorted(by_col["repo"])], [v for _, v in sorted(by_col["author_association"])])
+        by_col[r["column"]].append(r["value"])
+    if max(len(v) for v in by_col.values()) > MAX_VOCABULARY:
+        raise ValueError("category vocabulary too large to encode")
+    # code-point order, the same as the binary order of the UTF-8 text Spark sorts
+    return Vocabulary(sorted(by_col["repo"]), sorted(by_col["author_association"]))
 
 
 def one_hot_columns(vocab: Vocabulary, repo: Column, assoc: Column) -> dict[str, Column]:
