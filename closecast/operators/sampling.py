@@ -8,7 +8,9 @@ A window partitioned by class would send all rows to two tasks, so the
 holdout is found without one: rows are hashed into ordered buckets, one
 aggregation counts rows per (class, bucket) (a bounded table: classes x
 buckets), the driver finds the bucket where each class's quota ends, and only
-the rows of that one bucket per class are ranked exactly.
+the rows of that one bucket per class are ranked exactly. When that bucket is
+still large, it alone is counted again by the next hash bits, so the ranked
+rows stay bounded whatever the table size.
 """
 
 from __future__ import annotations
