@@ -120,8 +120,11 @@ def freeze_golden(spark: SparkSession, root: str, n: int = 25, seed: int = 42) -
     data = training_data(spark, root)
     bundle = load_bundle(spark, bundle_path(spark, root))
     prob = learners.network.probability_column(bundle.state, bundle.spec.feature_order)
+    # scored once: the sample and the probability lookup both read the test scores, and the sample is
+    # joined three times
     test = learners._scored(data.matrix, prob, bundle.model, seed).where(F.col("split") == "test")
-    picked = sampling.coverage_sample(test, n=n, seed=seed)
+    test = test.checkpoint(eager=True)
+    picked = sampling.coverage_sample(test, n=n, seed=seed).checkpoint(eager=True)
     kept = cleaning_ops.kept_copies(
         load(spark, root, "issue_items"), registry_at(spark, root), anchors_at(spark, root), carry=("created_at",)
     )
