@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.rules import is_positive, safe_ratio
+from closecast.functions.rules import round_half_away as rules_round_half_away
 from closecast.operators.scan import segmented_scan
 
 RUN = ["model", "seed"]
@@ -263,7 +264,5 @@ def ood_report(scores: DataFrame, split: str = "ood") -> DataFrame:
 
 def round_half_away(col: Column, places: int) -> Column:
     """Round half away from zero on the stored binary value."""
-    from closecast.functions.rules import round_half_away as _r
-
-    return _r(col, places)
+    return rules_round_half_away(col, places)
 

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions.text import TRAINING, text_feature_columns, time_feature_columns
+from closecast.functions.text import TRAINING, text_feature_columns, time_feature_columns, wall_clock_parts
 
 TEXT_FEATURES = [
     "title_length", "body_length", "body_word_count",
@@ -173,8 +173,6 @@ def raw_feature_columns(profile: str = TRAINING, wall_clock: bool = False) -> di
     """Unscaled text and time features from title, body and created_at columns."""
     cols = dict(text_feature_columns(F.col("title"), F.col("body"), profile))
     if wall_clock:
-        from closecast.functions.text import wall_clock_parts
-
         parts = wall_clock_parts(F.col("created_at_text"))
         cols.update({
             "hour_of_day": parts["hour"],
