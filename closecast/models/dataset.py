@@ -40,15 +40,15 @@ def build(cleaned: DataFrame, seed: int = 42, fraction: float = 0.2) -> Training
     split = sampling.stratified_split(train_domain, seed=seed, fraction=fraction).checkpoint(eager=True)
     fitting = split.where(F.col("split") != TEST)
     hist_source = fitting.select("user_login", "created_at")
-    fitted_rows = history.with_prior_count(fitting)
-    test_rows = history.with_asof_count(hist_source, split.where(F.col("split") == TEST))
-    ood_rows = history.with_asof_count(
-        hist_source, raw.where(F.col("domain") == "ood").withColumn("split", F.lit(OOD))
+    probes = split.where(F.col("split") == TEST).unionByName(
+        raw.where(F.col("domain") == "ood").withColumn("split", F.lit(OOD))
     )
+    # one scan: prior counts of the fitting rows and as-of counts of the test and held-out rows
+    rows = history.with_history_counts(fitting, probes)
+    fitted_rows = rows.where(F.col("split").isin(TRAIN, VALIDATION))
     vocab = feat.fit_vocabulary(fitting)
     scaler = feat.fit_scaler(fitted_rows)
     spec = feat.FeatureSpec.build(vocab, scaler)
-    rows = fitted_rows.unionByName(test_rows).unionByName(ood_rows)
     matrix = feat.assemble_from_raw(rows, spec, MATRIX_KEEP)
     return TrainingData(matrix, spec, hist_source)
 

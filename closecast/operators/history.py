@@ -70,6 +70,28 @@ def with_asof_count(history: DataFrame, probes: DataFrame, out: str = COUNT) ->
     return matched.unionByName(nulls)
 
 
+def with_history_counts(train: DataFrame, probes: DataFrame, out: str = COUNT) -> DataFrame:
+    """Training rows with their prior count and probe rows with their as-of count, from one scan.
+
+    Rows are ordered per author by (created_at, side, repo, issue_id), where
+    training rows are side 0 and count 1 and probes are side 1 and count 0. The
+    exclusive running sum is then, for a training row, the author's strictly
+    earlier training rows and, for a probe, the training rows created at or
+    before it; probes never count. One range-partitioned scan replaces the two
+    of ``with_prior_count`` and ``with_asof_count``. ``probes`` must have the
+    columns of ``train``.
+    """
+    cols = train.columns
+    both = train.select(*cols, F.lit(0).alias("_side"), F.lit(1).cast("long").alias("_counts")).unionByName(
+        probes.select(*cols, F.lit(1).alias("_side"), F.lit(0).cast("long").alias("_counts"))
+    )
+    known = both.where(F.col("user_login").isNotNull())
+    counted = segmented_scan(known, ["user_login"], ["created_at", "_side", "repo", "issue_id"],
+                             value="_counts", op="sum", inclusive=False, out=out)
+    nulls = both.where(F.col("user_login").isNull()).withColumn(out, F.lit(0).cast("long"))
+    return counted.unionByName(nulls).drop("_side", "_counts")
+
+
 def asof_author_count(history: DataFrame, probes: DataFrame) -> DataFrame:
     rows = probes.select("repo", "issue_id", "user_login", "created_at")
     return with_asof_count(history, rows).select("repo", "issue_id", "user_login", COUNT)

@@ -97,9 +97,9 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     base = feature_base(spark, root)
-    train = training_rows(spark, root, base)
-    scaler = feat.fit_scaler(train)
-    both = train.unionByName(heldout_rows(spark, root, base))
+    # one scan gives the training rows their prior counts and the held-out rows their as-of counts
+    both = history.with_history_counts(base.where(F.col("domain") == TRAIN), base.where(F.col("domain") == OOD))
+    scaler = feat.fit_scaler(both.where(F.col("domain") == TRAIN))
     return feat.standardize(both, scaler, keep=["repo", "issue_id"])
 
 

@@ -109,3 +109,29 @@ def test_holdout_of_a_single_class_and_of_everything(spark):
     assert whole.where(F.col("_holdout")).count() == 50
     none = sampling.exact_holdout(df, "target", 0.0, 7, "test", ["repo", "issue_id"], bucket_bits=2, max_edge_rows=1)
     assert none.where(F.col("_holdout")).count() == 0
+
+
+def test_one_scan_history_counts_equal_brute_force(spark):
+    from datetime import datetime, timedelta
+
+    from closecast.operators import history
+
+    # made-up rows: one author writes most of them, creation times repeat, some logins are null
+    t0 = datetime(2024, 1, 1)
+    train, probes = [], []
+    for i in range(300):
+        login = None if i % 17 == 0 else ("hot" if i % 3 else f"a{i % 5}")
+        row = ("r%d" % (i % 2), str(i), login, t0 + timedelta(hours=i // 4))
+        (probes if i % 4 == 3 else train).append(row)
+    schema = "repo string, issue_id string, user_login string, created_at timestamp"
+    got = history.with_history_counts(spark.createDataFrame(train, schema), spark.createDataFrame(probes, schema))
+    got = {(r["repo"], r["issue_id"]): r["author_prior_count"] for r in got.collect()}
+    assert len(got) == len(train) + len(probes)
+    for repo, issue, login, ts in train:
+        want = 0 if login is None else sum(
+            1 for r2, i2, l2, t2 in train if l2 == login and (t2, r2, i2) < (ts, repo, issue)
+        )
+        assert got[(repo, issue)] == want
+    for repo, issue, login, ts in probes:
+        want = 0 if login is None else sum(1 for _, _, l2, t2 in train if l2 == login and t2 <= ts)
+        assert got[(repo, issue)] == want
