@@ -76,10 +76,10 @@ def asof_author_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, root: str) -> DataFrame:
-    base = feature_base(spark, root)
-    train = training_rows(spark, root, base).select("domain", history.COUNT)
-    ood = heldout_rows(spark, root, base).select("domain", history.COUNT)
-    return history.feature_profile(train.unionByName(ood))
+    # only the author, time and key columns are needed: checkpoint them once, then one scan counts both domains
+    rows = cleaned(spark, root).select("repo", "issue_id", "user_login", "created_at", "domain").checkpoint(eager=True)
+    both = history.with_history_counts(rows.where(F.col("domain") == TRAIN), rows.where(F.col("domain") == OOD))
+    return history.feature_profile(both.select("domain", history.COUNT))
 
 
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
