@@ -53,3 +53,10 @@ def test_coverage_quotas_are_ordered_limits(spark, sf001):
     plan = _plan(evaluation.coverage_sample(spark, sf001))
     assert "TakeOrderedAndProject" in plan
     assert "Window [" not in plan or "WindowGroupLimit" in plan
+
+
+def test_batch_predictions_gather_no_batch(spark, sf0001):
+    from closecast.plans import models
+
+    plan = _plan(models.predict_batches(spark, sf0001))
+    assert "collect_list" not in plan and "ObjectHashAggregate" not in plan
