@@ -35,4 +35,3 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, sql):
     df = getattr(evaluation, name)(spark, sf001)
     assert_same(df, duck(sf001), sql)
-

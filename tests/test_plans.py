@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from closecast.plans import cleaning, evaluation, features, requests
+from closecast.plans import cleaning, evaluation, features, models, requests
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -56,7 +56,5 @@ def test_coverage_quotas_are_ordered_limits(spark, sf001):
 
 
 def test_batch_predictions_gather_no_batch(spark, sf0001):
-    from closecast.plans import models
-
     plan = _plan(models.predict_batches(spark, sf0001))
     assert "collect_list" not in plan and "ObjectHashAggregate" not in plan

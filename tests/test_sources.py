@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closecast.operators import keys
-from closecast.plans import models
+from closecast.plans import models, requests
 from closecast.sources.raw import read_raw, read_request_envelopes
 
 
@@ -70,8 +70,6 @@ def test_key_operators(spark):
 
 def test_predict_batches_all_or_nothing(spark, sf0001):
     out = models.predict_batches(spark, sf0001).toPandas()
-    from closecast.plans import requests
-
     env = {r["batch_id"]: r for r in requests.batch_envelope(spark, sf0001).collect()}
     accepted = {b for b, r in env.items() if r["accepted"]}
     assert set(out.batch_id) == accepted
