@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closecast.llm.benchmarks import find_benchmark_text
+from closecast.llm.lines import drop_repeated_lines
 from closecast.llm.packing import pack_documents
 from closecast.llm.token_files import read_token_files, write_token_files
 from closecast.llm.tokens import tokenizer_file
@@ -33,3 +35,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drops lines that an earlier document holds and returns how many went and a digest of what stays."""
+    return drop_repeated_lines(documents(spark, root)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Reports for every document how many of its words repeat a benchmark passage, and from which items."""
+    return find_benchmark_text(documents(spark, root), load(spark, root, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
