@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closecast.llm.benchmarks import find_benchmark_text
 from closecast.llm.lines import drop_repeated_lines
 from closecast.llm.packing import pack_documents
+from closecast.llm.simhash import simhash_groups
 from closecast.llm.token_files import read_token_files, write_token_files
 from closecast.llm.tokens import tokenizer_file
 from closecast.session import configure, work_path
@@ -50,3 +51,10 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups documents by SimHash fingerprints of four-word shingles that differ in at most four bits."""
+    return simhash_groups(documents(spark, root), shingle_words=4, max_bits=4).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
