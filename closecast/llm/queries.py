@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.benchmarks import find_benchmark_text
+from closecast.llm.language import detected_language, fit_language
 from closecast.llm.lines import drop_repeated_lines
 from closecast.llm.packing import pack_documents
 from closecast.llm.simhash import simhash_groups
 from closecast.llm.token_files import read_token_files, write_token_files
 from closecast.llm.tokens import tokenizer_file
+from closecast.llm.toxicity import fit_toxicity, toxicity_score
 from closecast.session import configure, work_path
 from closecast.sources.tables import load
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+TOXIC_SCORE = 0.3
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +61,25 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash_groups(documents(spark, root), shingle_words=4, max_bits=4).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, by doc_id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every document for toxicity by a grammar that learned from labelled documents outside the held-out quarter."""
+    docs = documents(spark, root)
+    model = fit_toxicity(docs, load(spark, root, "labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def language(spark: SparkSession, root: str) -> DataFrame:
+    """Predicts the language of every document from words learned outside the held-out quarter."""
+    docs = documents(spark, root)
+    found = detected_language(fit_language(docs.where(~is_held_out())))
+    return docs.select("doc_id", is_held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
