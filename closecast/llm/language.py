@@ -8,9 +8,11 @@ each step down. The tables come from a bounded sample of labelled documents.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,12 @@ WORD = re.compile(r"[^\W\d_]+")
 GRAM_CHARS = (4, 3, 2, 1)
 # What a word's vote counts when it is found only by n-grams of each length.
 DISCOUNT = {4: 0.5, 3: 0.35, 2: 0.2, 1: 0.1}
-TRAINING_ROWS = 10_000
-# Entries of each kind (words, or n-grams of one length) that a table keeps, the most frequent ones first.
-TABLE_ENTRIES = 50_000
+TRAINING_ROWS = 3_000
+# Words and n-grams that the tables keep, the most frequent ones first.
+TABLE_ENTRIES = 60_000
+# Words whose votes a worker remembers, and words of a text that are looked up at a time.
 REMEMBERED_WORDS = 300_000
+WORDS_AT_A_TIME = 50_000
 SMOOTHING = 0.5
 # Votes of a text's words are not independent; beyond this many they no longer make the score surer.
 SURE_WORDS = 20
@@ -64,35 +68,62 @@ class LanguageModel:
     languages: list[str]
     tables: dict[int, dict[str, np.ndarray]]
 
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
     def __post_init__(self):
-        self.remembered: dict[str, np.ndarray] = {}
+        self.rows = {n: {entry: i for i, entry in enumerate(table)} for n, table in self.tables.items()}
+        self.votes = {n: np.array(list(table.values())) for n, table in self.tables.items()}
 
     def vote(self, word: str) -> np.ndarray:
-        votes = self.tables[0].get(word)
-        if votes is not None:
-            return votes
+        row = self.rows[0].get(word)
+        if row is not None:
+            return self.votes[0][row]
         for n in GRAM_CHARS:
-            known = [v for g in _grams(word, n) if (v := self.tables[n].get(g)) is not None]
+            row_of = self.rows[n]
+            known = [row_of[g] for g in _grams(word, n) if g in row_of]
             if known:
-                return DISCOUNT[n] * np.mean(known, axis=0)
+                return np.add.reduce(self.votes[n][known]) * (DISCOUNT[n] / len(known))
         return np.zeros(len(self.languages))
 
+
+class Predictor(dict):
+    """Row of every word seen in a matrix of votes."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model, self.votes = model, np.zeros((REMEMBERED_WORDS, len(model.languages)))
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        self.votes[row] = self.model.vote(word)
+        return row
+
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = Counter(WORD.findall(text.lower())) if text else {}
-        if not words or not self.languages:
+        words = WORD.findall(text.lower()) if text else []
+        if not words or not self.model.languages:
             return UNKNOWN, 0.0
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered.clear()
-        total, known = np.zeros(len(self.languages)), self.remembered
-        for word, times in words.items():
-            votes = known.get(word)
-            if votes is None:
-                votes = known[word] = self.vote(word)
-            total += times * votes
-        n = sum(words.values())
-        chances = np.exp((total - total.max()) * min(1.0, SURE_WORDS / n))
+        total = np.zeros(len(self.model.languages))
+        for at in range(0, len(words), WORDS_AT_A_TIME):
+            if len(self) + WORDS_AT_A_TIME > REMEMBERED_WORDS:
+                self.clear()
+            rows = list(map(self.__getitem__, words[at : at + WORDS_AT_A_TIME]))
+            total += self.votes[rows].sum(axis=0)
+        chances = np.exp((total - total.max()) * min(1.0, SURE_WORDS / len(words)))
         best = int(np.argmax(total))
-        return self.languages[best], float(chances[best] / chances.sum())
+        return self.model.languages[best], float(chances[best] / chances.sum())
+
+
+@lru_cache(maxsize=1)
+def _predictor(name: str) -> list[Predictor]:
+    """Holds the predictor of the named model; later tasks in the same Python worker go on with it."""
+    return []
+
+
+def predictor(model: LanguageModel) -> Predictor:
+    held = _predictor(model.name)
+    if not held:
+        held.append(Predictor(model))
+    return held[0]
 
 
 def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -112,15 +143,14 @@ def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Lan
     for r in counts.groupBy("kind", "lang").agg(F.sum("times").alias("n")).collect():
         totals[r["kind"]][r["lang"]] = r["n"]
     languages, tables = sorted({lang for t in totals.values() for lang in t}), {n: {} for n in (0, *GRAM_CHARS)}
-    by_entry = counts.groupBy("kind", "entry").agg(
+    frequent = counts.groupBy("kind", "entry").agg(
         F.sum("times").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("times")
-    ).where("n > 1")
-    for kind, table in tables.items():
-        of_language = np.array([totals[kind][lang] for lang in languages], np.float64) + 1
-        frequent = by_entry.where(F.col("kind") == kind).orderBy(F.desc("n"), "entry").limit(TABLE_ENTRIES)
-        for r in frequent.collect():
-            votes = np.log((np.array([r["times"].get(lang, 0) for lang in languages]) + SMOOTHING) / of_language)
-            table[r["entry"]] = votes - votes.mean()
+    ).where("n > 1").orderBy(F.desc("n"), "kind", "entry").limit(TABLE_ENTRIES)
+    of_language = {n: np.array([totals[n][lang] for lang in languages], np.float64) + 1 for n in tables}
+    for r in frequent.collect():
+        times = np.array([r["times"].get(lang, 0) for lang in languages])
+        votes = np.log((times + SMOOTHING) / of_language[r["kind"]])
+        tables[r["kind"]][r["entry"]] = votes - votes.mean()
     return LanguageModel(languages, tables)
 
 
@@ -128,8 +158,12 @@ def detected_language(model: LanguageModel, text: str = "text") -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1); a null text or one without letters is ``und`` with score 0."""
 
     @F.arrow_udf("lang string, score double")
-    def detect(texts: pa.Array) -> pa.Array:
-        found = [model.predict(t.as_py()) for t in texts]
+    def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = predictor(model)
+        for texts in batches:
+            yield as_struct([own.predict(t.as_py()) for t in texts])
+
+    def as_struct(found: list[tuple[str, float]]) -> pa.Array:
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
             ["lang", "score"],
