@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.benchmarks import find_benchmark_text
 from closecast.llm.language import detected_language, fit_language
+from closecast.llm.licenses import scan_licenses
 from closecast.llm.lines import drop_repeated_lines
 from closecast.llm.packing import pack_documents
 from closecast.llm.simhash import simhash_groups
@@ -83,3 +84,10 @@ def language(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", is_held_out().alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Lists the licenses that each document names, with the places of the plainest phrases."""
+    return scan_licenses(documents(spark, root)).withColumns({
+        "base_labels": F.array_join("base_labels", ","), "labels": F.array_join("labels", ",")
+    })
