@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.benchmarks import find_benchmark_text
+from closecast.llm.embeddings import link_embeddings
 from closecast.llm.language import detected_language, fit_language
 from closecast.llm.licenses import scan_licenses
 from closecast.llm.lines import drop_repeated_lines
@@ -91,3 +92,8 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
     return scan_licenses(documents(spark, root)).withColumns({
         "base_labels": F.array_join("base_labels", ","), "labels": F.array_join("labels", ",")
     })
+
+
+def embedding_links(spark: SparkSession, root: str) -> DataFrame:
+    """Counts the near duplicates of every embedding and names their groups."""
+    return link_embeddings(load(configure(spark), root, "embeddings"))

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.components import connected_components
+from closecast.llm.shards import deal, whole_shards
 from closecast.session import saved
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 BITS = 64
-# Fingerprints of a shard that one tree holds; larger shards are cut into parts, and all pairs of parts are searched.
+# Fingerprints of a shard that one tree holds; two parts of a larger shard share a tree.
 PART_ROWS = 4096
 # Pairs of query and tree node that are looked at together.
 FRONTIER = 1 << 21
@@ -52,7 +53,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint"])
 
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return source.mapInArrow(of_batches, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, fingerprint long")
@@ -122,45 +124,16 @@ def link_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS, part_rows: int
     blocks = [((1 << b) - (1 << a)) for a, b in zip(cuts, cuts[1:])]
     masks = [x | y for x, y in combinations(blocks, 2)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
-                     for i, m in enumerate(signed)])
-    dealt = nodes.select("fingerprint", F.inline(keys))
-    large = saved(
-        dealt.groupBy("table", "key").count().where(F.col("count") > part_rows)
-        .select("table", "key", F.ceil(F.col("count") / part_rows).cast("int").alias("parts")),
-        "large-shards",
-    )
-    # A row of part p meets the rows of every part, its own included.
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
-    dealt = (
-        dealt.join(large, ["table", "key"], "left")
-        .select("table", "key", "fingerprint", own.alias("own"),
-                F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-        .select("fingerprint", F.xxhash64("table", "key", F.least("own", "other"), F.greatest("own", "other")).alias("shard"))
-    )
+    keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)]
+    rows = nodes.select("fingerprint", F.explode(F.array(*keys)).alias("shard"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, values in whole_groups(batches, "shard", "fingerprint"):
+        for shards in whole_shards(batches):
+            values, shard = (shards.column(c).to_numpy() for c in ("fingerprint", "shard"))
             a, b = _tree_links(values.view(np.uint64), shard, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-    sorted_shards = dealt.repartition("shard").sortWithinPartitions("shard", "fingerprint")
-    return sorted_shards.mapInArrow(links, "a long, b long")
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, value: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys and distinct values of sorted batches, cut so that no key is spread over two results."""
-    keys, values = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        keys = np.concatenate([keys, batch.column(key).to_numpy()])
-        values = np.concatenate([values, batch.column(value).to_numpy()])
-        end = np.searchsorted(keys, keys[-1]) if len(keys) else 0
-        if end:
-            yield keys[:end], values[:end]
-            keys, values = keys[end:], values[end:]
-    if len(keys):
-        yield keys, values
+    return deal(rows, "fingerprint", part_rows).select("shard", "fingerprint").mapInArrow(links, "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
