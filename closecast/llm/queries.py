@@ -11,6 +11,7 @@ from closecast.llm.language import detected_language, fit_language
 from closecast.llm.licenses import scan_licenses
 from closecast.llm.lines import drop_repeated_lines
 from closecast.llm.packing import pack_documents
+from closecast.llm.repeats import remove_repeats
 from closecast.llm.simhash import simhash_groups
 from closecast.llm.token_files import read_token_files, write_token_files
 from closecast.llm.tokens import tokenizer_file
@@ -97,3 +98,12 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:
     """Counts the near duplicates of every embedding and names their groups."""
     return link_embeddings(load(configure(spark), root, "embeddings"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Removes passages of 400 bytes and more that occur more than once and returns a digest of what stays."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return remove_repeats(documents(spark, root)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
