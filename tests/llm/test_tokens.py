@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -27,8 +28,13 @@ def path() -> str:
     return tokenizer_file("word_bpe_49k.json")
 
 
+@lru_cache
+def tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def ids_of(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoding_equals_the_tokenizer(path):
