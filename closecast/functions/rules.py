@@ -33,9 +33,9 @@ MICROS_PER_HOUR = 3_600_000_000.0
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text to a UTC instant: 'T' or a space, optional fraction, 'Z' or an offset.
 
-    Null and unparsable text give null.
+    Null and unparsable text give null, and so does a time or a year alone.
     """
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp"))
 
 
 def hours_between(start: Column, end: Column) -> Column:

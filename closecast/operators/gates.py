@@ -166,19 +166,18 @@ def golden_regression_check(golden: DataFrame, scores: DataFrame, model: str = "
     )
 
 
-def freeze_golden(picked: DataFrame, scores: DataFrame, kept: DataFrame, body_chars: int = 2000) -> DataFrame:
+def freeze_golden(picked: DataFrame, scores: DataFrame, kept: DataFrame, body_chars: int | None = None) -> DataFrame:
     """A frozen regression set: each picked issue with its raw request fields and the expected outputs.
 
-    ``picked`` holds the chosen (repo, issue_id, target) rows (a bounded
-    sample, so it is broadcast), ``scores`` the model's scored rows and ``kept``
+    ``picked`` holds the chosen (repo, issue_id, target) rows, ``scores`` the model's scored rows and ``kept``
     the flattened copies that pass the cleaning rules, carrying the landed
     creation text as ``raw_created_at``. Raw fields come from the copy cleaning
-    keeps (smallest export position); the body is cut to ``body_chars``
-    characters and the creation text gets a space for the ``T``. Class and band
+    keeps (smallest export position); the body is cut only if
+    ``body_chars`` is given, and the creation text gets a space for the ``T``. Class and band
     use the unrounded probability; the stored probability is rounded to 6
     places.
     """
-    keys = F.broadcast(picked.select("repo", "issue_id", F.col("target").cast("int").alias("true_label")))
+    keys = picked.select("repo", "issue_id", F.col("target").cast("int").alias("true_label"))
     # one probability per issue; a table with several scored copies keeps the smallest score id
     one = F.min_by("probability", "score_id") if "score_id" in scores.columns else F.min("probability")
     prob = scores.join(keys.select("repo", "issue_id"), ["repo", "issue_id"]).groupBy("repo", "issue_id").agg(
@@ -187,7 +186,7 @@ def freeze_golden(picked: DataFrame, scores: DataFrame, kept: DataFrame, body_ch
     first = kept.join(keys.select("repo", "issue_id"), ["repo", "issue_id"]).groupBy("repo", "issue_id").agg(
         F.min(F.struct(
             "src_pos", "title",
-            F.substring("body", 1, body_chars).alias("body"),
+            (F.substring("body", 1, body_chars) if body_chars else F.col("body")).alias("body"),
             "author_association", "user_login",
             F.regexp_replace(F.col("raw_created_at"), "T", " ").alias("created_at"),
         )).alias("_raw")

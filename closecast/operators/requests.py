@@ -19,7 +19,7 @@ from closecast.functions.text import wall_clock_parts
 REQUIRED = ["title", "repo", "author_association", "user_login", "created_at"]
 FIELDS = ["title", "body", "repo", "author_association", "user_login", "created_at"]
 # ISO 8601 date-time: 'T' or a space, optional fraction, optional 'Z' or numeric offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 VALIDATED_COLUMNS = [
     "request_id", "is_valid", "title", "body", "repo", "author_association", "user_login", "created_at", "errors",
@@ -35,9 +35,16 @@ def _field_text(v: Column, name: str) -> Column:
 
 
 def parse_payload(requests: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds ``_obj`` (payload is a JSON object), per-field ``_t_*`` types and ``_s_*`` text."""
+    """Adds ``_obj`` (payload is a JSON object), per-field ``_t_*`` types and ``_s_*`` text.
+
+    The parser ignores text after a complete value, so the payload must also parse as the only element of an array
+    and as the value of a field; no text can follow it in both.
+    """
     v = F.try_parse_json(F.col(payload))
-    cols = {"_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))}
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"payload":'), payload, F.lit("}")))
+    whole = element.isNotNull() & member.isNotNull() & F.variant_get(element, "$[1]", "variant").isNull()
+    cols = {"_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & whole, F.lit(False))}
     for f in FIELDS:
         cols[f"_t_{f}"] = _field_type(v, f)
         cols[f"_s_{f}"] = _field_text(v, f)

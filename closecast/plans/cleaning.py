@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.operators import cleaning as ops
-from closecast.session import configure, work_path
+from closecast.session import configure, source_path, work_path
 from closecast.sources import landing
 from closecast.sources.tables import anchors_at, load, registry_at
 
@@ -98,7 +98,7 @@ def land_snapshot(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return landing.land_snapshot(
         _items(spark, root), registry_at(spark, root), anchors_at(spark, root),
-        work_path(spark, "land_snapshot"), spark,
+        source_path(spark, "land_snapshot", root), spark,
     )
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.models.bundle import load_bundle
 from closecast.plans.cleaning import SNAPSHOT_CTE
 from closecast.plans.models import bundle_path
-from closecast.session import configure, work_path
+from closecast.session import configure, source_path, work_path
 from closecast.sources.tables import anchors_at, registry_at
 from closecast.streaming import jobs
 
 
 def stream_clean_issues(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    out = work_path(spark, "stream_clean_issues")
+    out = source_path(spark, "stream_clean_issues", root)
     items = jobs.read_stream(spark, root, "issue_items")
     jobs.start_clean_stream(items, registry_at(spark, root), anchors_at(spark, root), out)
     return jobs.read_clean_table(spark, out)
@@ -22,7 +22,7 @@ def stream_clean_issues(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_validate_requests(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    out = work_path(spark, "stream_validate_requests")
+    out = source_path(spark, "stream_validate_requests", root)
     jobs.start_validate_stream(jobs.read_stream(spark, root, "prediction_requests"), out)
     return jobs.read_validated(spark, out)
 

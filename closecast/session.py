@@ -9,6 +9,7 @@ file system, so it is read from the session and never invented there.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -43,6 +44,7 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", UTC)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated JSON keys counts
     return spark
 
 
@@ -78,6 +80,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/closecast-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def source_path(spark: SparkSession, name: str, source: str) -> str:
+    """The path that a job keeps for one source, so that a later run overwrites or continues what it finds there."""
+    return f"{checkpoint_root(spark)}/closecast-work/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Cut the lineage: write the rows once to the shared folder and read them back from there."""
     path = work_path(df.sparkSession, name)

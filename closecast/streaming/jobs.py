@@ -15,7 +15,6 @@ taking the smallest position per key over the emitted rows (merge on read).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +35,10 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    local = template.removeprefix("file:")
-    if os.path.isdir(local):
-        return reader.parquet(template)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    files = spark.read.parquet(template).inputFiles()
+    if files and files[0].endswith(f"/{name}.parquet"):  # the table is a single file
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(template)
 
 
 def _run(writer, available_now: bool = True):

@@ -31,7 +31,7 @@ def test_frozen_golden_set_matches_cleaned_rows_and_bundle_scores(spark, sf001):
     cleaned = duck(sf001).execute(cleaning.CLEAN_ISSUES_SQL).df().set_index(["repo", "issue_id"])
     for r, p in zip(got.itertuples(), want):
         c = cleaned.loc[(r.repo, r.issue_id)]
-        assert r.title == c.title and r.body == c.body[:2000]
+        assert r.title == c.title and r.body == c.body
         assert r.author_association == c.author_association or (pd.isna(r.author_association) and pd.isna(c.author_association))
         assert "T" not in r.created_at
         assert pd.Timestamp(r.created_at).tz_convert(None) == pd.Timestamp(c.created_at)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from closecast.functions.rules import parse_instant
 from closecast.operators import requests as req
 from closecast.plans import requests
+from closecast.session import configure
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -47,3 +49,21 @@ def test_validation_edge_cases(spark):
     assert got[7][1] == ["payload: not a JSON object"]
     assert got[8][1] == ["payload: not a JSON object"]
     assert got[9][1] == ["created_at: not an ISO 8601 date-time"]
+
+
+def test_odd_payloads_and_offsets(spark):
+    """Payloads are made up: text after the object is an error, repeated keys and short offsets are not."""
+    configure(spark)
+    fields = '"title": "t", "repo": "r", "author_association": "NONE", "user_login": "u"'
+    good = ["2025-01-02T03:04:05+0530", "2025-01-02T03:04:05+05", "2025-01-02 03:04:05Z"]
+    payloads = [f'{{{fields}, "created_at": "{t}"}}' for t in good] + [f'{{{fields}, "title": "x", "created_at": "{good[2]}"}}']
+    bad = [payloads[2] + tail for tail in (" garbage", "{}", "]", "}", ', {"a": 1}', ', "a": 1')]
+    bad += [payloads[0].replace(good[0], t) for t in ("12:30", "2025")]
+    df = spark.createDataFrame(list(enumerate(payloads + bad)), "request_id long, payload string")
+    valid = [r.is_valid for r in req.validate_requests(df).orderBy("request_id").collect()]
+    assert valid == [True] * len(payloads) + [False] * len(bad)
+
+
+def test_a_time_alone_is_no_instant(spark):
+    df = spark.createDataFrame([("12:30",), ("2025",), ("2025-01-02T00:00:00Z",)], "t string")
+    assert [r[0] is None for r in df.select(parse_instant(df.t)).collect()] == [True, True, False]
