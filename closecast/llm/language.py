@@ -169,4 +169,5 @@ def detected_language(model: LanguageModel, text: str = "text") -> Column:
             ["lang", "score"],
         )
 
-    return detect(F.col(text).cast("string"))
+    # Marked so that Spark doesn't run it once for each field of its result.
+    return detect.asNondeterministic()(F.col(text).cast("string"))
