@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +24,29 @@ from closecast.session import saved
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
-GRAM_CHARS = (4, 3, 2, 1)
-# What a word's vote counts when it is found only by n-grams of each length.
-DISCOUNT = {4: 0.5, 3: 0.35, 2: 0.2, 1: 0.1}
+# What a word's vote counts when it is found as a whole (0) or else only by n-grams of each length, in the order of the search.
+DISCOUNT = {0: 1.0, 4: 0.5, 3: 0.35, 2: 0.2, 1: 0.1}
 TRAINING_ROWS = 3_000
 # Words and n-grams that the tables keep, the most frequent ones first.
 TABLE_ENTRIES = 60_000
 # Words whose votes a worker remembers, and words of a text that are looked up at a time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_AT_A_TIME = 50_000
 SMOOTHING = 0.5
 # Votes of a text's words are not independent; beyond this many they no longer make the score surer.
 SURE_WORDS = 20
 
 
+def _words(text: str) -> list[str]:
+    """The text's words in lower case, in no particular order."""
+    parts = text.lower().split()
+    return [*filter(str.isalpha, parts), *WORD.findall(" ".join(filterfalse(str.isalpha, parts)))]
+
+
 def _grams(word: str, n: int) -> list[str]:
+    """The word's n-grams; for 0 the word itself."""
+    if n == 0:
+        return [word]
     padded = f" {word} " if n > 1 else word
     return [padded[i : i + n] for i in range(len(padded) - n + 1)]
 
@@ -47,12 +56,11 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         words = defaultdict(Counter)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            words[lang].update(w.lower() for w in WORD.findall(text or ""))
+            words[lang].update(_words(text or ""))
         found: Counter = Counter()
         for lang, counts in words.items():
             for word, times in counts.items():
-                found[lang, 0, word] += times
-                for n in GRAM_CHARS:
+                for n in DISCOUNT:
                     for gram in _grams(word, n):
                         found[lang, n, gram] += times
         lang, kind, entry = zip(*found) if found else ((), (), ())
@@ -71,43 +79,54 @@ class LanguageModel:
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __post_init__(self):
-        self.rows = {n: {entry: i for i, entry in enumerate(table)} for n, table in self.tables.items()}
+        self.rows = {n: {entry: i for i, entry in enumerate(table, 1)} for n, table in self.tables.items()}
         self.votes = {n: np.array(list(table.values())) for n, table in self.tables.items()}
 
-    def vote(self, word: str) -> np.ndarray:
-        row = self.rows[0].get(word)
-        if row is not None:
-            return self.votes[0][row]
-        for n in GRAM_CHARS:
+    def votes_for(self, words: list[str]) -> np.ndarray:
+        """One row for each word: the mean vote of its known entries of the first kind that has any, or zeros."""
+        votes = np.zeros((len(words), len(self.languages)))
+        left = np.arange(len(words))
+        for n, discount in DISCOUNT.items():
             row_of = self.rows[n]
-            known = [row_of[g] for g in _grams(word, n) if g in row_of]
-            if known:
-                return np.add.reduce(self.votes[n][known]) * (DISCOUNT[n] / len(known))
-        return np.zeros(len(self.languages))
+            known = [tuple(filter(None, map(row_of.get, _grams(words[i], n)))) for i in left]
+            sizes = np.fromiter(map(len, known), np.int64, len(known))
+            found = sizes > 0
+            if found.any():
+                starts = (np.cumsum(sizes) - sizes)[found]
+                sums = np.add.reduceat(self.votes[n][np.fromiter(chain.from_iterable(known), np.int64) - 1], starts)
+                votes[left[found]] = sums * (discount / sizes[found])[:, None]
+            left = left[~found]
+        return votes
 
 
 class Predictor(dict):
-    """Row of every word seen in a matrix of votes."""
+    """Row of every word seen in a matrix of votes; ``unfilled`` holds the latest words, whose votes aren't there yet."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model, self.votes = model, np.zeros((REMEMBERED_WORDS, len(model.languages)))
+        self.unfilled: list[str] = []
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
-        self.votes[row] = self.model.vote(word)
+        self.unfilled.append(word)
         return row
 
+    def total(self, words: list[str]) -> np.ndarray:
+        """Sum of the votes of at most ``WORDS_AT_A_TIME`` words."""
+        if len(self) + len(words) > REMEMBERED_WORDS:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.unfilled:
+            self.votes[len(self) - len(self.unfilled) : len(self)] = self.model.votes_for(self.unfilled)
+            self.unfilled.clear()
+        return self.votes.take(rows, axis=0).sum(axis=0)
+
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall(text.lower()) if text else []
+        words = _words(text) if text else []
         if not words or not self.model.languages:
             return UNKNOWN, 0.0
-        total = np.zeros(len(self.model.languages))
-        for at in range(0, len(words), WORDS_AT_A_TIME):
-            if len(self) + WORDS_AT_A_TIME > REMEMBERED_WORDS:
-                self.clear()
-            rows = list(map(self.__getitem__, words[at : at + WORDS_AT_A_TIME]))
-            total += self.votes[rows].sum(axis=0)
+        total = sum(self.total(words[at : at + WORDS_AT_A_TIME]) for at in range(0, len(words), WORDS_AT_A_TIME))
         chances = np.exp((total - total.max()) * min(1.0, SURE_WORDS / len(words)))
         best = int(np.argmax(total))
         return self.model.languages[best], float(chances[best] / chances.sum())
@@ -142,7 +161,7 @@ def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Lan
     totals: dict[int, Counter] = defaultdict(Counter)
     for r in counts.groupBy("kind", "lang").agg(F.sum("times").alias("n")).collect():
         totals[r["kind"]][r["lang"]] = r["n"]
-    languages, tables = sorted({lang for t in totals.values() for lang in t}), {n: {} for n in (0, *GRAM_CHARS)}
+    languages, tables = sorted({lang for t in totals.values() for lang in t}), {n: {} for n in DISCOUNT}
     frequent = counts.groupBy("kind", "entry").agg(
         F.sum("times").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("times")
     ).where("n > 1").orderBy(F.desc("n"), "kind", "entry").limit(TABLE_ENTRIES)
