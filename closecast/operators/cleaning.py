@@ -170,6 +170,13 @@ def keep_row(anchors: Anchors) -> Column:
     return stage_of(anchors) == F.lit(KEPT)
 
 
+def require_registered(raw: DataFrame, registry: Registry) -> DataFrame:
+    """The same rows; reading one whose repo is missing from the registry fails the job. Rows without a repo pass."""
+    repo = F.col("repo")
+    missing = F.raise_error(F.concat(F.lit("repo missing from repo_registry: "), repo))
+    return raw.where(F.when(repo.isNull() | repo.isin(registry.repos()), F.lit(True)).otherwise(missing))
+
+
 def kept_copies(raw: DataFrame, registry: Registry, anchors: Anchors, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flattened snapshot rows that pass every row-wise cleaning rule, copies included."""
     return flatten_items(select_snapshot(raw, registry, anchors), carry).where(keep_row(anchors))
@@ -201,9 +208,9 @@ def conform_cleaned(df: DataFrame) -> DataFrame:
 def clean_issues(
     raw: DataFrame, registry: Registry, anchors: Anchors, horizon_hours: int | None = None
 ) -> DataFrame:
-    """One labelled row per issue of the snapshot, with its domain."""
+    """One labelled row per issue of the snapshot, with its domain; a repo missing from the registry fails the job."""
     hours = anchors.horizon_hours if horizon_hours is None else horizon_hours
-    kept = kept_copies(raw, registry, anchors)
+    kept = kept_copies(require_registered(raw, registry), registry, anchors)
     first = kept.withColumn("_rank", first_copy_rank()).where(F.col("_rank") == 1).drop("_rank")
     labelled = with_horizon_label(first, hours)
     return conform_cleaned(labelled.withColumn("domain", domain_of(registry, F.col("repo"))))

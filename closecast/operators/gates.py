@@ -148,13 +148,18 @@ def classify_and_caveat(scores: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def golden_regression_check(golden: DataFrame, scores: DataFrame, model: str = "weighted_network",
-                            seed: int = 42, tolerance: float = 1e-4) -> DataFrame:
-    """Per golden issue: probability drift, class flip and failure; unmatched issues fail."""
-    fresh = scores.where((F.col("model") == model) & (F.col("seed") == seed)).groupBy("repo", "issue_id").agg(
+def fresh_probabilities(scores: DataFrame, model: str, seed: int) -> DataFrame:
+    """One probability per issue of a model run: the test split comes first, then the smallest score id."""
+    return scores.where((F.col("model") == model) & (F.col("seed") == seed)).groupBy("repo", "issue_id").agg(
         F.min_by("probability", F.struct(F.when(F.col("split") == "test", 0).otherwise(1), "score_id"))
         .alias("probability")
     )
+
+
+def golden_regression_check(golden: DataFrame, scores: DataFrame, model: str = "weighted_network",
+                            seed: int = 42, tolerance: float = 1e-4) -> DataFrame:
+    """Per golden issue: probability drift, class flip and failure; unmatched issues fail."""
+    fresh = fresh_probabilities(scores, model, seed)
     g = golden.select("issue_id", "repo", "expected_probability", "expected_class")
     j = g.join(fresh, ["repo", "issue_id"], "left")
     drift = F.abs(F.col("probability") - F.col("expected_probability"))
@@ -222,8 +227,29 @@ def golden_f1_floor(golden: DataFrame, margin: float = 0.05) -> DataFrame:
     )
 
 
+def golden_f1_check(golden: DataFrame, scores: DataFrame, model: str = "weighted_network", seed: int = 42,
+                    margin: float = 0.05) -> DataFrame:
+    """Whether a model run still reaches the F1 floor of the frozen issues: one row.
+
+    The run's F1 is taken over the frozen issues that it scored; ``holds`` is false if it missed any of them.
+    """
+    y = F.col("true_label") == 1
+
+    def f1_of(pred: Column) -> Column:
+        tp = F.count_if(pred & y)
+        return safe_ratio(2 * tp, 2 * tp + F.count_if(pred != y))
+
+    frozen = f1_of(F.col("expected_class") == F.lit(POSITIVE_CLASS))
+    return golden.join(fresh_probabilities(scores, model, seed), ["repo", "issue_id"], "left").agg(
+        F.count(F.lit(1)).alias("n_issues"),
+        F.count("probability").alias("n_scored"),
+        f1_of(is_positive(F.col("probability"))).alias("f1"),
+        round_half_away(frozen - F.lit(margin), 2).alias("f1_floor"),
+    ).withColumn("holds", (F.col("n_scored") == F.col("n_issues")) & (F.col("f1") >= F.col("f1_floor")))
+
+
 __all__ = [
     "slice_gate", "baseline_gate", "select_model", "stability_verdict", "run_report", "nested_run_report",
     "confidence_bands", "classify_and_caveat", "freeze_golden", "golden_regression_check", "golden_f1_floor",
-    "serving_band",
+    "golden_f1_check", "serving_band",
 ]

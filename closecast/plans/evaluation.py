@@ -118,6 +118,12 @@ def golden_f1_floor(spark: SparkSession, root: str) -> DataFrame:
     return gates.golden_f1_floor(load(spark, root, "golden_issues"))
 
 
+def golden_f1_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compares the production model's F1 on the frozen issues with the floor frozen with them."""
+    configure(spark)
+    return gates.golden_f1_check(load(spark, root, "golden_issues"), load(spark, root, "model_scores"))
+
+
 def best_iteration(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return curves.best_iteration(load(spark, root, "training_curves"))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from closecast.functions import rules
+from closecast.operators import cleaning as ops
 from closecast.plans import cleaning
+from closecast.sources.tables import anchors_at, load, read_registry
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -62,3 +64,10 @@ def test_horizon_label_edges(spark):
     hours = rules.hours_between(rules.parse_instant(F.col("a")), rules.parse_instant(F.col("b")))
     out = df.select(rules.horizon_target(F.col("reason"), hours, 168).alias("got"), "want").collect()
     assert [r["got"] for r in out] == [r["want"] for r in out]
+
+
+def test_unregistered_repo_fails_cleaning(spark, sf001):
+    items, tracked = load(spark, sf001, "issue_items"), load(spark, sf001, "repo_registry")
+    registry = read_registry(tracked.where("repo != 'orchid/ui-kit'"))
+    with pytest.raises(Exception, match="missing from repo_registry: orchid/ui-kit"):
+        ops.clean_issues(items, registry, anchors_at(spark, sf001)).select("issue_id").collect()

@@ -41,3 +41,24 @@ def test_frozen_golden_set_matches_cleaned_rows_and_bundle_scores(spark, sf001):
 
     floor = gates.golden_f1_floor(spark.createDataFrame(got)).collect()[0]
     assert floor["bands_consistent"] and floor["n_issues"] == len(got)
+
+
+def test_worse_model_misses_the_golden_floor(spark):
+    # made-up issues and scores
+    labels = [1, 1, 1, 0, 0]
+    names = [gates.POSITIVE_CLASS if y else gates.NEGATIVE_CLASS for y in labels]
+    golden = spark.createDataFrame(
+        [("a/b", str(i), y, name) for i, (y, name) in enumerate(zip(labels, names))],
+        "repo string, issue_id string, true_label int, expected_class string",
+    )
+
+    def check(probabilities):
+        rows = [("m", 1, "a/b", str(i), "test", i, p) for i, p in enumerate(probabilities)]
+        scores = spark.createDataFrame(
+            rows, "model string, seed int, repo string, issue_id string, split string, score_id long, probability double"
+        )
+        return gates.golden_f1_check(golden, scores, "m", 1).first()
+
+    assert tuple(check([0.9, 0.8, 0.7, 0.1, 0.2])) == (5, 5, 1.0, 0.95, True)
+    assert tuple(check([0.9, 0.1, 0.7, 0.6, 0.2])) == (5, 5, 2 / 3, 0.95, False)
+    assert tuple(check([0.9, 0.8, 0.7, 0.1])) == (5, 4, 1.0, 0.95, False)
