@@ -1,13 +1,14 @@
 """License notices in documents, found by ordered signature rules with DataFrame operations only.
 
-A rule is a regular expression over a text's words, a keyword that must occur for the rule to be
-tried, and a priority. Texts are first searched for keywords; each keyword found brings in its own
-rules. Of detections that lie within each other only the outer one counts, and of several on the same words
+A rule is a regular expression over a text's words, a keyword and a priority. The keyword is a whole
+word of everything that the rule matches. Each keyword found among a text's words brings in its own rules. Of detections that lie within each other only the outer one counts, and of several on the same words
 the one with the best priority.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,25 +22,32 @@ BASE = {
     "gnu general public license": ("gpl", "gnu"),
     "apache license": ("apache", "apache"),
     "cc by": ("cc-by", "cc"),
-    "mit license": ("mit", "mit"),
+    "mit license": ("mit", "license"),
 }
 # License families: label, keyword, names (as patterns over words) and versions.
 FAMILIES = [
     ("gpl", "gnu", r"gnu (?:general public license|gpl)", ["1", "2", "3"]),
-    ("gpl", "gpl", r"gpl(?:v?[123])?", ["1", "2", "3"]),
+    ("gpl", "gpl", r"gpl", ["1", "2", "3"]),
+    *[("gpl", name, name, []) for name in ("gpl1", "gpl2", "gpl3", "gplv1", "gplv2", "gplv3")],
     ("lgpl", "gnu", r"gnu (?:lesser|library) general public license", ["2", "2 1", "3"]),
-    ("lgpl", "lgpl", r"lgpl(?:v?[23])?", ["2", "2 1", "3"]),
+    ("lgpl", "lgpl", r"lgpl", ["2", "2 1", "3"]),
+    *[("lgpl", name, name, []) for name in ("lgpl2", "lgpl3", "lgplv2", "lgplv3")],
     ("agpl", "gnu", r"gnu affero general public license", ["1", "3"]),
-    ("agpl", "agpl", r"agpl(?:v?3)?", ["1", "3"]),
+    ("agpl", "agpl", r"agpl", ["1", "3"]),
+    *[("agpl", name, name, []) for name in ("agpl3", "agplv3")],
     ("gfdl", "gnu", r"gnu free documentation license", ["1 1", "1 2", "1 3"]),
     ("apache", "apache", r"apache (?:software )?license", ["1 0", "1 1", "2 0"]),
-    ("mit", "mit", r"(?:mit|expat|x11) license", ["1"]),
+    ("mit", "license", r"mit license", ["1"]),
+    ("mit", "expat", r"expat license", ["1"]),
+    ("mit", "x11", r"x11 license", ["1"]),
     ("bsd", "bsd", r"(?:(?:new|modified|simplified|revised) )?(?:[0234] clause )?bsd(?: style)? license", ["2", "3", "4"]),
     ("isc", "isc", r"isc license", ["1"]),
     ("mpl", "mozilla", r"mozilla public license", ["1 0", "1 1", "2 0"]),
     ("epl", "eclipse", r"eclipse public license", ["1 0", "2 0"]),
-    ("cddl", "cddl", r"(?:common development and distribution license|cddl)", ["1 0", "1 1"]),
-    ("eupl", "eupl", r"(?:european union public licen[cs]e|eupl)", ["1 1", "1 2"]),
+    ("cddl", "cddl", r"cddl", ["1 0", "1 1"]),
+    ("cddl", "distribution", r"common development and distribution license", ["1 0", "1 1"]),
+    ("eupl", "eupl", r"eupl", ["1 1", "1 2"]),
+    ("eupl", "european", r"european union public licen[cs]e", ["1 1", "1 2"]),
     ("artistic", "artistic", r"artistic license", ["1 0", "2 0"]),
     ("boost", "boost", r"boost software license", ["1 0"]),
     ("unlicense", "unlicense", r"(?:the )?unlicense", ["1"]),
@@ -79,8 +87,9 @@ def signature_rules() -> list[tuple]:
 
 def _rule_table(spark: SparkSession) -> DataFrame:
     names = ("label", "keyword", "pattern", "priority", "confidence", "is_base")
-    rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule)]) for rule in signature_rules()]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    rows = json.dumps([dict(zip(names, rule)) for rule in signature_rules()])
+    schema = "array<struct<label string, keyword string, pattern string, priority int, confidence double, is_base boolean>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(rows), schema)))
 
 
 def license_detections(docs: DataFrame) -> DataFrame:
@@ -89,13 +98,13 @@ def license_detections(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text_hash``, ``label``, ``priority``, ``confidence``, ``is_base`` and the first and last word
     of the match (``start``, ``end``, words counted from 0).
     """
-    keywords = "|".join(sorted({rule[1] for rule in signature_rules()}))
+    keywords = F.array(*[F.lit(k) for k in sorted({rule[1] for rule in signature_rules()})])
     text = F.col("text").cast("string")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(text), f"{SEPARATOR}+", " ")), F.lit(" "))
     candidates = (
-        docs.where(text.rlike(f"(?i)(?:{keywords})"))
-        .select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
-        .withColumn("keyword", F.explode(F.array_distinct(F.expr(f"regexp_extract_all(words, '(?<= )({keywords})', 1)"))))
+        docs.select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
+        # an inner explode would also filter by its array and so compute the words twice
+        .withColumn("keyword", F.explode_outer(F.array_intersect(F.split("words", " "), keywords)))
     )
     # Each match is marked at both ends, so that the marked words tell where it lies.
     marked = (

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from re import _parser
 
-from closecast.llm.licenses import BASE, scan_licenses, signature_rules
+from closecast.llm.licenses import BASE, license_detections, scan_licenses, signature_rules
 
 
 def expected(text):
@@ -40,3 +41,29 @@ def test_outer_detection_counts(spark):
     assert got == [([], 0.0), (["bsd"], 0.6), (["bsd"], 0.6), (["cc-by", "cc-by-nc-sa"], 0.9), (["gpl"], 0.95), (["lgpl"], 0.95)]
     assert scan_licenses(df.limit(0)).count() == 0
     assert len(signature_rules()) > 200
+
+
+def matched_texts(parsed):
+    """Every text that a parsed pattern matches, with one turn of each repeat."""
+    texts = [""]
+    for op, arg in parsed:
+        parts = {
+            "LITERAL": lambda: [chr(arg)],
+            "IN": lambda: [chr(v if str(kind) == "LITERAL" else v[0]) for kind, v in arg],
+            "MAX_REPEAT": lambda: [""] * (arg[0] == 0) + matched_texts(arg[2]),
+            "SUBPATTERN": lambda: matched_texts(arg[-1]),
+            "BRANCH": lambda: [text for branch in arg[1] for text in matched_texts(branch)],
+        }[str(op)]()
+        texts = [text + part for text in texts for part in parts]
+    return texts
+
+
+def test_every_rule_fires_on_its_own_example(spark):
+    examples = []
+    for _, keyword, pattern, priority, *_ in signature_rules():
+        texts = matched_texts(_parser.parse(pattern))
+        assert all(keyword in text.split() for text in texts), pattern
+        examples.append((priority, texts[-1]))
+    found = license_detections(spark.createDataFrame(examples, "doc_id long, text string"))
+    fired = {r.doc_id for r in found.where("doc_id = priority").select("doc_id").collect()}
+    assert [text for i, text in examples if i not in fired] == []
