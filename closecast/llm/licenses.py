@@ -12,6 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closecast.llm.license_notices import notice_signatures
 from closecast.llm.lines import ascii_lower
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -76,6 +77,7 @@ VERSIONED = (r"{name} (?:version |v )?{version}(?: or (?:any )?later)?", 0.9)
 def signature_rules() -> list[tuple]:
     """All rules in order of priority: label, keyword, pattern over words, priority, confidence and whether it is a base rule."""
     rules = [(label, keyword, phrase, 0.6, True) for phrase, (label, keyword) in BASE.items()]
+    rules += [(*signature, False) for signature in notice_signatures()]
     for pattern, confidence in PHRASINGS[:-1]:
         rules += [(label, key, pattern.format(name=name), confidence, False) for label, key, name, _ in FAMILIES]
     for label, keyword, name, versions in FAMILIES:

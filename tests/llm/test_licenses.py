@@ -67,3 +67,18 @@ def test_every_rule_fires_on_its_own_example(spark):
     found = license_detections(spark.createDataFrame(examples, "doc_id long, text string"))
     fired = {r.doc_id for r in found.where("doc_id = priority").select("doc_id").collect()}
     assert [text for i, text in examples if i not in fired] == []
+
+
+def test_notices_identifiers_and_short_names(spark):
+    examples = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice": "isc",
+        "you may not use this file except in compliance with the License.": "apache",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd", "Apache-2.0": "apache",
+        "BSD-3-Clause": "bsd", "licensed under MIT": "mit", "https://www.gnu.org/licenses/gpl-3.0": "gpl",
+    }
+    df = spark.createDataFrame(list(enumerate(examples)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(df).collect()}
+    assert [got[i] for i in range(len(examples))] == [[label] for label in examples.values()]
