@@ -123,9 +123,8 @@ def fit_network(data: DataFrame, features: list[str], seed: int = 42, group_weig
         wcol = weights.weight_column(weights.group_weight_values(train, "repo"), F.col("repo"))
     else:
         wcol = F.lit(1.0)
-    shards, n_shards = network.prepare_shards(train, _split(data, "validation"), features, "target", wcol, seed)
-    result = network.fit(shards, features, pos_weight, seed, max_epochs=max_epochs, patience=patience,
-                         shards=n_shards)
+    shards = network.prepare_shards(train, _split(data, "validation"), features, "target", wcol, seed)
+    result = network.fit(shards, features, pos_weight, seed, max_epochs=max_epochs, patience=patience)
     prob = network.probability_column(result.state, features)
     name = "weighted_network" if group_weighted else "network"
     return NetworkResult(_scored(data, prob, name, seed), result)

@@ -5,14 +5,16 @@ the loss is the class-weighted (and optionally row-weighted) logistic loss
 ``w * (pos_weight * y * softplus(-z) + (1 - y) * softplus(z))`` averaged over
 rows; the optimiser is Adam.
 
-Training rows are hashed into shards of bounded size, independent of input
-partitioning. Each epoch is one Spark job: every shard starts from the
-broadcast parameters (and Adam moments), runs seeded shuffled mini-batch Adam
+Training rows are hashed into a number of shards that depends neither on the
+row count nor on input partitioning, and each shard is one task. Each epoch is
+one Spark job: every shard starts from the broadcast parameters (and Adam
+moments), reads its rows block by block, runs seeded shuffled mini-batch Adam
 in NumPy, and returns its state; the states are summed weighted by row count
 in a tree aggregation on the executors and the driver divides once
 (federated averaging, McMahan et al. 2017). The same job computes the
 validation loss of the incoming parameters, so early stopping costs no extra
-pass. Only one parameter vector per epoch reaches the driver. The best epoch
+pass. The shards share the mini-batch size, so an epoch has as many steps as
+on a single machine. Only one parameter vector per epoch reaches the driver. The best epoch
 (strictly lowest validation loss) is kept.
 """
 
@@ -37,7 +39,7 @@ LEARNING_RATE = 1e-3
 BATCH_SIZE = 256
 MAX_EPOCHS = 100
 PATIENCE = 10
-SHARD_ROWS = 100_000
+SHARDS = 8
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-8
 
 
@@ -157,12 +159,12 @@ def _val_loss(flat: np.ndarray, shapes, x_all, y_all, is_val, pos_weight: float)
     return float(loss_terms(zv, y_all[is_val], np.ones(int(is_val.sum())), pos_weight).sum()), int(is_val.sum())
 
 
-def _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, epoch, shard, lr, batch_size, dropout):
-    """One epoch of seeded shuffled mini-batch Adam over a shard's training rows."""
+def _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, lr, batch_size, dropout):
+    """Seeded shuffled mini-batch Adam, once over a block of training rows."""
     flat, m, v = flat.copy(), m.copy(), v.copy()
     n = len(y)
     if n:
-        rng = np.random.default_rng([seed, epoch, shard])
+        rng = np.random.default_rng(seed)
         order = rng.permutation(n)
         for start in range(0, n, batch_size):
             idx = order[start:start + batch_size]
@@ -178,82 +180,35 @@ def _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, epoch, sha
     return flat, m, v, step
 
 
-def _ordered_shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values("_order", kind="stable")
-    # a partition may hold more than one shard; each shard trains on its own rows in a fixed order
-    for shard, rows in pdf.groupby("_shard", sort=True):
-        yield int(shard), rows.reset_index(drop=True)
-
-
 def _epoch_fn(state: NetworkState, features: list[str], pos_weight: float, seed: int, epoch: int,
               lr: float, batch_size: int, dropout: float):
     shapes = state.shapes
 
-    def one_shard(pdf: pd.DataFrame, shard: int) -> pd.DataFrame:
-        x_all, y_all, w_all, is_val = _shard_arrays(pdf, features)
-        # validation loss of the incoming parameters
-        val_sum, val_n = _val_loss(state.params, shapes, x_all, y_all, is_val, pos_weight)
-        train = ~is_val
-        flat, m, v, step = _train_epoch(state.params, state.m, state.v, state.step, shapes, x_all[train],
-                                        y_all[train], w_all[train], pos_weight, seed, epoch, shard, lr,
-                                        batch_size, dropout)
-        return pd.DataFrame({
-            "shard": [shard], "rows": [int(train.sum())], "steps": [step - state.step],
-            "params": [flat.tobytes()], "m": [m.tobytes()], "v": [v.tobytes()],
-            "val_sum": [val_sum], "val_n": [val_n],
-        })
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard, rows in _ordered_shards(batches):
-            yield one_shard(rows, shard)
-
-    return run
-
-
-def _local_fit_fn(state: NetworkState, features: list[str], pos_weight: float, seed: int, max_epochs: int,
-                  patience: int, lr: float, batch_size: int, dropout: float):
-    """All epochs of a one-shard fit inside its task, with the early stopping of ``fit``."""
-    shapes = state.shapes
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard, rows in _ordered_shards(batches):
-            x_all, y_all, w_all, is_val = _shard_arrays(rows, features)
+        flat, m, v, step = state.params, state.m, state.v, state.step
+        shard, rows, val_sum, val_n = None, 0, 0.0, 0
+        for block, pdf in enumerate(batches):
+            if pdf.empty:
+                continue
+            shard = int(pdf["_shard"].iloc[0])
+            x_all, y_all, w_all, is_val = _shard_arrays(pdf, features)
+            # validation loss of the incoming parameters
+            block_sum, block_n = _val_loss(state.params, shapes, x_all, y_all, is_val, pos_weight)
+            val_sum, val_n = val_sum + block_sum, val_n + block_n
             train = ~is_val
-            x, y, w = x_all[train], y_all[train], w_all[train]
-            flat, m, v, step = state.params, state.m, state.v, state.step
-            best = (math.inf, 0, flat, m, v, step)
-            since = 0
-            losses: list[float] = []
-            for epoch in range(1, max_epochs + 2):
-                if epoch > 1:
-                    val_sum, val_n = _val_loss(flat, shapes, x_all, y_all, is_val, pos_weight)
-                    loss = val_sum / val_n if val_n else math.inf
-                    losses.append(loss)
-                    if loss < best[0]:
-                        best, since = (loss, epoch - 1, flat, m, v, step), 0
-                    else:
-                        since += 1
-                    if since >= patience or epoch == max_epochs + 1:
-                        break
-                if len(y) == 0:
-                    break
-                flat, m, v, step = _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, epoch,
-                                                shard, lr, batch_size, dropout)
-            _, best_epoch, b_flat, b_m, b_v, b_step = best
+            rows += int(train.sum())
+            flat, m, v, step = _train_epoch(flat, m, v, step, shapes, x_all[train], y_all[train], w_all[train],
+                                            pos_weight, [seed, epoch, shard, block], lr, batch_size, dropout)
+        if shard is not None:
             yield pd.DataFrame({
-                "best_epoch": [best_epoch], "step": [b_step], "params": [b_flat.tobytes()],
-                "m": [b_m.tobytes()], "v": [b_v.tobytes()], "losses": [losses],
+                "shard": [shard], "rows": [rows], "steps": [step - state.step],
+                "params": [flat.tobytes()], "m": [m.tobytes()], "v": [v.tobytes()],
+                "val_sum": [val_sum], "val_n": [val_n],
             })
 
     return run
 
 
-LOCAL_FIT_SCHEMA = "best_epoch int, step long, params binary, m binary, v binary, losses array<double>"
-
-
 EPOCH_SCHEMA = "shard int, rows long, steps long, params binary, m binary, v binary, val_sum double, val_n long"
 
 
@@ -278,15 +233,9 @@ class FitResult:
     val_losses: list[float] = field(default_factory=list)
 
 
-def shard_count(n_rows: int, shard_rows: int = SHARD_ROWS) -> int:
-    return max(1, math.ceil(n_rows / shard_rows))
-
-
 def prepare_shards(train: DataFrame, val: DataFrame, features: list[str], label: str, weight: Column,
-                   seed: int, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, int]:
-    """Training and validation rows hashed into shards, one partition per shard, materialised."""
-    n = train.count()
-    shards = shard_count(n, shard_rows)
+                   seed: int, shards: int = SHARDS) -> DataFrame:
+    """Training and validation rows hashed into shards, one partition per shard in a seeded order, materialised."""
     key = [F.col("repo"), F.col("issue_id")]
     cols = [*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_label")]
     cols.append(seeded_hash(seed, "order", *key).alias("_order"))
@@ -294,36 +243,21 @@ def prepare_shards(train: DataFrame, val: DataFrame, features: list[str], label:
                       F.pmod(seeded_hash(seed, "shard", *key), F.lit(shards)).cast("int").alias("_shard"))
     va = val.select(*cols, F.lit(1.0).alias("_weight"), F.lit(True).alias("_is_val"),
                     F.pmod(seeded_hash(seed, "shard", *key), F.lit(shards)).cast("int").alias("_shard"))
-    data = tr.unionByName(va).repartition(shards, "_shard").checkpoint(eager=True)
-    return data, shards
+    return tr.unionByName(va).repartitionById(shards, "_shard").sortWithinPartitions("_order").checkpoint(eager=True)
 
 
 def fit(data: DataFrame, features: list[str], pos_weight: float, seed: int, max_epochs: int = MAX_EPOCHS,
         patience: int = PATIENCE, lr: float = LEARNING_RATE, batch_size: int = BATCH_SIZE,
-        dropout: float = DROPOUT, shards: int | None = None) -> FitResult:
-    """Trains on prepared shards; returns the state of the epoch with the lowest validation loss.
-
-    With a single shard, averaging changes nothing, so all epochs run in that
-    shard's task as one Spark job instead of one job per epoch.
-    """
+        dropout: float = DROPOUT) -> FitResult:
+    """Trains on prepared shards; returns the state of the epoch with the lowest validation loss."""
     state = NetworkState.fresh(len(features), seed)
-    if shards == 1:
-        out = data.mapInPandas(
-            _local_fit_fn(state, features, pos_weight, seed, max_epochs, patience, lr, batch_size, dropout),
-            LOCAL_FIT_SCHEMA,
-        ).collect()
-        if out:
-            r = out[0]
-            best = NetworkState(state.shapes, *[np.frombuffer(r[k], dtype=np.float64).copy() for k in ("params", "m", "v")],
-                                r["step"])
-            return FitResult(best, r["best_epoch"], list(r["losses"]))
-        return FitResult(state, 0, [])
+    shard_batch = max(1, batch_size // data.rdd.getNumPartitions())
     best_loss, best_epoch, best_state = math.inf, 0, state
     since = 0
     losses: list[float] = []
     for epoch in range(1, max_epochs + 2):
         shard_states = data.mapInPandas(
-            _epoch_fn(state, features, pos_weight, seed, epoch, lr, batch_size, dropout), EPOCH_SCHEMA
+            _epoch_fn(state, features, pos_weight, seed, epoch, lr, shard_batch, dropout), EPOCH_SCHEMA
         )
         # Sum row-weighted states in a tree on the executors; the driver receives one partial sum.
         zero = (0, 0, 0.0, 0, np.zeros_like(state.params), np.zeros_like(state.params), np.zeros_like(state.params))

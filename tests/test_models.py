@@ -87,18 +87,21 @@ def test_bundle_round_trip(spark, tmp_path):
     assert np.array_equal(back.state.params, state.params)
 
 
-@pytest.mark.parametrize("patience", [3, 50])
-def test_one_shard_fit_equals_the_epoch_loop(planted, patience):
+def test_sharded_fit_does_not_depend_on_size_and_learns_like_one_shard(planted):
     feats = ["a", "b", "noise"]
     train = planted.where(F.col("split") == "train")
     val = planted.where(F.col("split") == "validation")
-    data, shards = network.prepare_shards(train, val, feats, "target", F.lit(1.0), seed=5)
-    assert shards == 1
-    local = network.fit(data, feats, 1.3, seed=5, max_epochs=12, patience=patience, shards=1)
-    looped = network.fit(data, feats, 1.3, seed=5, max_epochs=12, patience=patience)
-    assert local.best_epoch == looped.best_epoch >= 1
-    np.testing.assert_allclose(local.val_losses, looped.val_losses, rtol=1e-9)
-    np.testing.assert_allclose(local.state.params, looped.state.params, rtol=1e-9, atol=1e-12)
+    few = network.prepare_shards(train.limit(200), val, feats, "target", F.lit(1.0), seed=5)
+    data = network.prepare_shards(train, val, feats, "target", F.lit(1.0), seed=5)
+    for frame in (few, data):
+        places = frame.select("_shard", F.spark_partition_id().alias("part")).distinct().collect()
+        assert sorted((r["_shard"], r["part"]) for r in places) == [(i, i) for i in range(network.SHARDS)]
+    one = network.prepare_shards(train, val, feats, "target", F.lit(1.0), seed=5, shards=1)
+    several, single = (network.fit(d, feats, 1.3, seed=5, max_epochs=40) for d in (data, one))
+    assert several.best_epoch >= 1
+    assert min(several.val_losses) < 1.1 * min(single.val_losses) < several.val_losses[0]
+    first, again = (network.fit(data, feats, 1.3, seed=5, max_epochs=2) for _ in range(2))
+    np.testing.assert_allclose(again.state.params, first.state.params, rtol=1e-9, atol=1e-12)
 
 
 def test_seed_sweep_in_threads_equals_each_seed_alone(spark, sf0001):
