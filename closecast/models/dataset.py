@@ -1,6 +1,6 @@
 """Leak-free training data: split, fitted preprocessing, history and model inputs.
 
-Order of work: features that need no fitting are computed row-wise first; the
+Order of work: features that need no fitting come with the rows; the
 training-domain rows are split exactly (test first, then validation);
 vocabularies and the scaler are fitted on the non-test rows; those rows count
 their author's earlier rows, while test and held-out rows look the author up
@@ -19,7 +19,6 @@ from closecast.operators import features as feat
 from closecast.operators import history, sampling
 
 KEY = ["repo", "issue_id"]
-CARRY = ["repo", "issue_id", "user_login", "created_at", "author_association", "target", "domain"]
 MATRIX_KEEP = ["repo", "issue_id", "user_login", "domain", "split", "target"]
 TRAIN, VALIDATION, TEST, OOD = "train", "validation", "test", "ood"
 
@@ -33,9 +32,10 @@ class TrainingData:
     history: DataFrame
 
 
-def build(cleaned: DataFrame, seed: int = 42, fraction: float = 0.2) -> TrainingData:
+def build(rows: DataFrame, seed: int = 42, fraction: float = 0.2) -> TrainingData:
+    """Splits cleaned rows with unscaled features, fits the preprocessing and gives every row its model inputs."""
     # cut lineage twice: cleaning feeds several branches, and the split feeds three
-    raw = feat.raw_feature_frame(cleaned, CARRY).checkpoint(eager=True)
+    raw = rows.checkpoint(eager=True)
     train_domain = raw.where(F.col("domain") == "train")
     split = sampling.stratified_split(train_domain, seed=seed, fraction=fraction).checkpoint(eager=True)
     fitting = split.where(F.col("split") != TEST)
@@ -51,10 +51,3 @@ def build(cleaned: DataFrame, seed: int = 42, fraction: float = 0.2) -> Training
     spec = feat.FeatureSpec.build(vocab, scaler)
     matrix = feat.assemble_from_raw(rows, spec, MATRIX_KEEP)
     return TrainingData(matrix, spec, hist_source)
-
-
-def materialise(data: TrainingData, path: str) -> TrainingData:
-    """Writes the model inputs (partitioned by split) and reads them back, cutting lineage."""
-    data.matrix.write.mode("overwrite").partitionBy("split").parquet(path)
-    matrix = data.matrix.sparkSession.read.parquet(path)
-    return TrainingData(matrix, data.spec, data.history)

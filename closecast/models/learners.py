@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -44,7 +44,7 @@ def _positive_probability(model, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("_p", vector_to_array("probability")[1])
 
 
-def fit_logistic(data: DataFrame, features: list[str], seed: int = 42, max_iter: int = 1000) -> DataFrame:
+def logistic_model(data: DataFrame, features: list[str], max_iter: int = 1000) -> LogisticRegressionModel:
     """L2 logistic regression (C = 1) with balanced class weights on all non-test training rows."""
     fitting = _split(data, "train", "validation")
     w = weights.class_weight_values(weights.class_counts(fitting), weights.BALANCED)
@@ -53,13 +53,22 @@ def fit_logistic(data: DataFrame, features: list[str], seed: int = 42, max_iter:
     lr = LogisticRegression(featuresCol="features", labelCol="target", weightCol="_w",
                             regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False,
                             maxIter=max_iter, tol=1e-9)
-    model = lr.fit(_assembled(fitting.withColumn("_w", wcol), features))
+    return lr.fit(_assembled(fitting.withColumn("_w", wcol), features))
+
+
+def score_trained(model, data: DataFrame, features: list[str], name: str, seed: int = 42) -> DataFrame:
+    """The test and held-out rows as scored by a fitted Spark ML model."""
     scored = _positive_probability(model, _assembled(_split(data, *EVALUATED), features))
-    return _scored(scored, F.col("_p"), "logistic", seed)
+    return _scored(scored, F.col("_p"), name, seed)
+
+
+def fit_logistic(data: DataFrame, features: list[str], seed: int = 42, max_iter: int = 1000) -> DataFrame:
+    return score_trained(logistic_model(data, features, max_iter), data, features, "logistic", seed)
 
 
 @dataclass
 class BoostedResult:
+    model: GBTClassificationModel
     scores: DataFrame
     best_round: int
     stop_round: int
@@ -103,8 +112,7 @@ def fit_boosted(data: DataFrame, features: list[str], seed: int = 42, max_rounds
     if best < size:
         model = gbt.copy({gbt.maxIter: best}).fit(train_v)
     train_v.unpersist()
-    scored = _positive_probability(model, _assembled(_split(data, *EVALUATED), features))
-    return BoostedResult(_scored(scored, F.col("_p"), "boosted", seed), best, stop, losses)
+    return BoostedResult(model, score_trained(model, data, features, "boosted", seed), best, stop, losses)
 
 
 @dataclass

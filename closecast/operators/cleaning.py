@@ -28,11 +28,12 @@ STAGE_OBSERVABILITY = 3
 STAGE_BOT = 4
 STAGE_NULL_REASON = 5
 
-CLEANED_COLUMNS = [
-    "repo", "issue_id", "number", "title", "body", "created_at", "closed_at", "state_reason",
-    "comments", "labels", "n_labels", "user_login", "user_type", "author_association",
-    "n_assignees", "has_milestone", "time_to_close_hours", "target", "domain",
-]
+CLEANED_SCHEMA = (
+    "repo string, issue_id string, number long, title string, body string, created_at timestamp, closed_at timestamp, "
+    "state_reason string, comments long, labels array<string>, n_labels long, user_login string, user_type string, "
+    "author_association string, n_assignees long, has_milestone boolean, time_to_close_hours double, target int, domain string"
+)
+CLEANED_COLUMNS = [field.split()[0] for field in CLEANED_SCHEMA.split(", ")]
 
 
 def select_snapshot(raw: DataFrame, registry: Registry, anchors: Anchors) -> DataFrame:
@@ -170,11 +171,15 @@ def keep_row(anchors: Anchors) -> Column:
     return stage_of(anchors) == F.lit(KEPT)
 
 
-def require_registered(raw: DataFrame, registry: Registry) -> DataFrame:
-    """The same rows; reading one whose repo is missing from the registry fails the job. Rows without a repo pass."""
-    repo = F.col("repo")
-    missing = F.raise_error(F.concat(F.lit("repo missing from repo_registry: "), repo))
-    return raw.where(F.when(repo.isNull() | repo.isin(registry.repos()), F.lit(True)).otherwise(missing))
+def require_registered(raw: DataFrame, registry: Registry) -> None:
+    """Fails if a row's repo is missing from the registry; rows without a repo pass.
+
+    This is a job of its own over the repo column: a test inside the cleaning query would not see the files that
+    its pushed-down filters skip.
+    """
+    missing = raw.select("repo").where(~F.col("repo").isin(registry.repos())).distinct().limit(10).collect()
+    if missing:
+        raise ValueError(f"repo missing from repo_registry: {', '.join(sorted(row['repo'] for row in missing))}")
 
 
 def kept_copies(raw: DataFrame, registry: Registry, anchors: Anchors, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -196,13 +201,10 @@ def domain_of(registry: Registry, repo: Column) -> Column:
     return F.when(domain.isNull(), F.raise_error(F.concat(F.lit("repo missing from repo_registry: "), repo))).otherwise(domain)
 
 
-def conform_cleaned(df: DataFrame) -> DataFrame:
-    return df.select(
-        "repo", "issue_id", "number", "title", "body", "created_at", "closed_at", "state_reason",
-        "comments", "labels", "n_labels", "user_login", "user_type", "author_association",
-        "n_assignees", "has_milestone", "time_to_close_hours",
-        F.col("target").cast("int").alias("target"), "domain",
-    )
+def labelled_first_copies(kept: DataFrame, registry: Registry, horizon_hours: int) -> DataFrame:
+    """The first copy of each issue among kept copies, with its label and domain; callers drop what they do not need first."""
+    first = kept.withColumn("_rank", first_copy_rank()).where(F.col("_rank") == 1).drop("_rank")
+    return with_horizon_label(first, horizon_hours).withColumn("domain", domain_of(registry, F.col("repo")))
 
 
 def clean_issues(
@@ -210,10 +212,8 @@ def clean_issues(
 ) -> DataFrame:
     """One labelled row per issue of the snapshot, with its domain; a repo missing from the registry fails the job."""
     hours = anchors.horizon_hours if horizon_hours is None else horizon_hours
-    kept = kept_copies(require_registered(raw, registry), registry, anchors)
-    first = kept.withColumn("_rank", first_copy_rank()).where(F.col("_rank") == 1).drop("_rank")
-    labelled = with_horizon_label(first, hours)
-    return conform_cleaned(labelled.withColumn("domain", domain_of(registry, F.col("repo"))))
+    require_registered(raw, registry)
+    return labelled_first_copies(kept_copies(raw, registry, anchors), registry, hours).select(*CLEANED_COLUMNS)
 
 
 def cleaning_funnel(raw: DataFrame, registry: Registry, anchors: Anchors, spark=None) -> DataFrame:

@@ -6,8 +6,8 @@ aggregation with map-side partial aggregation, so a run holding a large share
 of rows does not pin a task. Per-slice numbers are additive counts, so the
 overall row is derived from the per-repo rows rather than a second scan.
 Top-k uses ``row_number() <= k``, which Spark limits per group on the map side.
-Exact quartiles use the range-partitioned scan for ranks instead of an exact
-percentile aggregate, which would hold a whole group in one task.
+Exact quartiles come from the counts of distinct values and a range-partitioned
+scan over them; an exact percentile aggregate would hold a whole group in one task.
 """
 
 from __future__ import annotations
@@ -16,13 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.rules import is_positive, safe_ratio
-from closecast.functions.rules import round_half_away as rules_round_half_away
 from closecast.operators.scan import segmented_scan
 
 RUN = ["model", "seed"]
 RUN_SPLIT = ["model", "seed", "split"]
 OVERALL = "__all__"
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def confusion(scores: DataFrame, by: list[str]) -> DataFrame:
@@ -97,30 +95,24 @@ def classification_report(scores: DataFrame, by: list[str] = RUN_SPLIT) -> DataF
     return c.select(*by, F.inline(entries))
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], tiebreak: list[str]) -> DataFrame:
-    """(by, q, value) with linear interpolation between order statistics at (rows - 1) x q."""
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    pos = []
-    for q in qs:
-        p = (F.col("_n") - 1) * F.lit(q)
-        pos.append(F.struct(F.lit(q).alias("q"), F.floor(p).alias("lo"), F.ceil(p).alias("hi"),
-                            (p - F.floor(p)).alias("frac")))
-    wanted = counts.select(*by, F.inline(F.array(*pos)))
-    ranks = wanted.select(*by, "q", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_rank0"))
-    n_groups = counts.count()
-    if n_groups * len(qs) * 2 <= MAX_BROADCAST_ROWS:
-        ranks = F.broadcast(ranks)
-    ranked = segmented_scan(df.select(*by, value, *tiebreak), by, [value] + tiebreak,
-                            op="sum", inclusive=True, out="_rank")
-    hits = ranked.withColumn("_rank0", F.col("_rank") - 1).join(ranks, by + ["_rank0"]).select(
-        *by, "q", "_rank0", F.col(value).alias("_v")
-    )
-    picked = hits.join(wanted, by + ["q"]).groupBy(*by, "q").agg(
-        F.max(F.when(F.col("_rank0") == F.col("lo"), F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_rank0") == F.col("hi"), F.col("_v"))).alias("_hi"),
-        F.first("frac").alias("_frac"),
+def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
+    """(by, q, value) with linear interpolation between order statistics at (rows - 1) x q.
+
+    Equal values are counted first; only distinct ones are put in order, by a range-partitioned running sum of their counts.
+    """
+    values = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    last = F.sum("_rows") - 1
+    wanted = values.groupBy(*by).agg(*[(last * F.lit(q)).alias(f"_at{i}") for i, q in enumerate(qs)])
+    places = F.array(*[F.struct(F.lit(q).alias("q"), F.col(f"_at{i}").alias("_at")) for i, q in enumerate(qs)])
+    through = segmented_scan(values, by, [value], value="_rows", out="_through")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place < F.col("_through")) & (place >= F.col("_through") - F.col("_rows")), F.col(value)))
+
+    low, high = value_at(F.floor("_at")), value_at(F.ceil("_at"))
+    return through.join(wanted.select(*by, F.inline(places)), by).groupBy(*by, "q").agg(
+        (low + (high - low) * F.first(F.col("_at") - F.floor("_at"))).alias("value")
     )
-    return picked.select(*by, "q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("value"))
 
 
 def score_distribution(scores: DataFrame, by: list[str] = RUN_SPLIT) -> DataFrame:
@@ -129,7 +121,7 @@ def score_distribution(scores: DataFrame, by: list[str] = RUN_SPLIT) -> DataFram
         F.count(F.lit(1)).alias("rows"), F.min(p).alias("min"), F.max(p).alias("max"),
         F.avg(p).alias("mean"), F.stddev_pop(p).alias("std"),
     )
-    quart = exact_quantiles(scores, by, "probability", [0.25, 0.5, 0.75], ["repo", "issue_id"])
+    quart = exact_quantiles(scores, by, "probability", [0.25, 0.5, 0.75])
     wide = quart.groupBy(*by).agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q25"),
         F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
@@ -151,6 +143,18 @@ def approx_score_quantiles(scores: DataFrame, by: list[str] = RUN_SPLIT, accurac
     )
 
 
+def calibration_report(scores: DataFrame, by: list[str] = RUN_SPLIT) -> DataFrame:
+    """Predicted against observed rate in ten probability bins, and the gaps' mean weighted by rows."""
+    p = F.col("probability")
+    bin_of = sum((p >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    bins = scores.groupBy(*by, bin_of.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_probability"), F.avg("target").alias("observed_rate")
+    ).withColumn("gap", F.col("observed_rate") - F.col("mean_probability"))
+    run = Window.partitionBy(*by)
+    error = F.sum(F.col("rows") * F.abs("gap")).over(run) / F.sum("rows").over(run)
+    return bins.withColumn("calibration_error", error)
+
+
 def weighted_log_loss(scores: DataFrame, by: list[str] = RUN_SPLIT, eps: float = 1e-7) -> DataFrame:
     """Class-weighted log loss per group, divided by the row count (not the weight sum)."""
     p = F.least(F.greatest(F.col("probability"), F.lit(eps)), F.lit(1 - eps))
@@ -260,9 +264,3 @@ def ood_report(scores: DataFrame, split: str = "ood") -> DataFrame:
     return s.join(wide, RUN + ["slice"], "left").select(
         *RUN, "slice", "rows", "positive_rate", "f1", "p_at_5", "p_at_10", "p_at_20"
     )
-
-
-def round_half_away(col: Column, places: int) -> Column:
-    """Round half away from zero on the stored binary value."""
-    return rules_round_half_away(col, places)
-

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions.text import TRAINING, text_feature_columns, time_feature_columns, wall_clock_parts
+from closecast.functions.text import TRAINING, text_feature_columns, time_feature_columns
 
 TEXT_FEATURES = [
     "title_length", "body_length", "body_word_count",
@@ -29,16 +29,6 @@ UNKNOWN_ASSOCIATION = "UNKNOWN"
 MAX_VOCABULARY = 10_000
 
 
-def text_features(df: DataFrame, profile: str = TRAINING) -> DataFrame:
-    cols = text_feature_columns(F.col("title"), F.col("body"), profile)
-    return df.select("repo", "issue_id", *[c.alias(n) for n, c in cols.items()])
-
-
-def time_features(df: DataFrame) -> DataFrame:
-    cols = time_feature_columns(F.col("created_at"))
-    return df.select("repo", "issue_id", *[c.alias(n) for n, c in cols.items()])
-
-
 def association(col: Column) -> Column:
     return F.coalesce(col, F.lit(UNKNOWN_ASSOCIATION))
 
@@ -169,20 +159,9 @@ class FeatureSpec:
         return FeatureSpec(Vocabulary(**d["vocabulary"]), Scaler(**d["scaler"]), d["feature_order"])
 
 
-def raw_feature_columns(profile: str = TRAINING, wall_clock: bool = False) -> dict[str, Column]:
-    """Unscaled text and time features from title, body and created_at columns."""
-    cols = dict(text_feature_columns(F.col("title"), F.col("body"), profile))
-    if wall_clock:
-        parts = wall_clock_parts(F.col("created_at_text"))
-        cols.update({
-            "hour_of_day": parts["hour"],
-            "day_of_week": parts["day_of_week"],
-            "is_weekend": F.when(parts["day_of_week"] >= 5, 1).otherwise(0).cast("int"),
-            "month": parts["month"],
-        })
-    else:
-        cols.update(time_feature_columns(F.col("created_at")))
-    return cols
+def raw_feature_columns() -> dict[str, Column]:
+    """Unscaled text and time features from title, body and created_at columns, by the training rules."""
+    return {**text_feature_columns(F.col("title"), F.col("body"), TRAINING), **time_feature_columns(F.col("created_at"))}
 
 
 def raw_feature_frame(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -209,22 +188,3 @@ def assemble_from_raw(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> Data
     """Model-ready rows from a frame that already holds the unscaled feature columns."""
     names = TEXT_FEATURES + TIME_FEATURES + ["author_prior_count"]
     return df.select(*keep, *model_columns(spec, {n: F.col(n) for n in names}))
-
-
-def assemble(df: DataFrame, spec: FeatureSpec, keep: list[str], profile: str = TRAINING,
-             wall_clock: bool = False) -> DataFrame:
-    """Model-ready columns in ``spec.feature_order``: features, one-hot codes, scaled magnitudes.
-
-    ``df`` needs title, body, repo, author_association, created_at (or
-    created_at_text for the wall-clock profile) and author_prior_count.
-    Missing one-hot columns are impossible here; unseen categories are zeros.
-    """
-    raw = raw_feature_columns(profile, wall_clock)
-    raw.update(one_hot_columns(spec.vocabulary, F.col("repo"), F.col("author_association")))
-    raw["author_prior_count"] = F.col("author_prior_count")
-    scaled = spec.scaler.columns({f: raw[f] for f in spec.scaler.mean})
-    out = []
-    for name in spec.feature_order:
-        col = scaled[name] if name in scaled else raw[name].cast("double").alias(name)
-        out.append(col.cast("double").alias(name))
-    return df.select(*keep, *out)

@@ -8,7 +8,7 @@ result, never an exception, so a report can still be written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.rules import golden_band, is_positive, round_half_away, safe_ratio, serving_band
@@ -227,6 +227,12 @@ def golden_f1_floor(golden: DataFrame, margin: float = 0.05) -> DataFrame:
     )
 
 
+def _f1_of(predicted: Column, y: Column) -> Column:
+    """F1 as an aggregate; rows without a prediction do not count."""
+    tp = F.count_if(predicted & y)
+    return safe_ratio(2 * tp, 2 * tp + F.count_if(predicted != y))
+
+
 def golden_f1_check(golden: DataFrame, scores: DataFrame, model: str = "weighted_network", seed: int = 42,
                     margin: float = 0.05) -> DataFrame:
     """Whether a model run still reaches the F1 floor of the frozen issues: one row.
@@ -234,22 +240,40 @@ def golden_f1_check(golden: DataFrame, scores: DataFrame, model: str = "weighted
     The run's F1 is taken over the frozen issues that it scored; ``holds`` is false if it missed any of them.
     """
     y = F.col("true_label") == 1
-
-    def f1_of(pred: Column) -> Column:
-        tp = F.count_if(pred & y)
-        return safe_ratio(2 * tp, 2 * tp + F.count_if(pred != y))
-
-    frozen = f1_of(F.col("expected_class") == F.lit(POSITIVE_CLASS))
+    frozen = _f1_of(F.col("expected_class") == F.lit(POSITIVE_CLASS), y)
     return golden.join(fresh_probabilities(scores, model, seed), ["repo", "issue_id"], "left").agg(
         F.count(F.lit(1)).alias("n_issues"),
         F.count("probability").alias("n_scored"),
-        f1_of(is_positive(F.col("probability"))).alias("f1"),
+        _f1_of(is_positive(F.col("probability")), y).alias("f1"),
         round_half_away(frozen - F.lit(margin), 2).alias("f1_floor"),
     ).withColumn("holds", (F.col("n_scored") == F.col("n_issues")) & (F.col("f1") >= F.col("f1_floor")))
 
 
+def golden_release_gate(golden: DataFrame, scores: DataFrame, model: str = "weighted_network", seed: int = 42,
+                        margin: float = 0.05, tolerance: float = 1e-4) -> DataFrame:
+    """One row: whether a model may ship, by its fresh scores of the frozen issues (of several, the smallest score id).
+
+    It must have scored every issue, reach the F1 floor, change no expected class and drift by less than ``tolerance``.
+    """
+    run = scores.where((F.col("model") == model) & (F.col("seed") == seed))
+    fresh = run.groupBy("repo", "issue_id").agg(F.min_by("probability", "score_id").alias("probability"))
+    p, y = F.col("probability"), F.col("true_label") == 1
+    predicted, expected = is_positive(p), F.col("expected_class") == F.lit(POSITIVE_CLASS)
+    gate = golden.join(fresh, ["repo", "issue_id"], "left").agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.count_if(p.isNull()).alias("missing"),
+        _f1_of(predicted, y).alias("f1"),
+        round_half_away(_f1_of(expected, y) - F.lit(margin), 2).alias("f1_floor"),
+        F.max(F.abs(p - F.col("expected_probability"))).alias("max_drift"),
+        F.count_if(predicted != expected).alias("class_flips"),
+    )
+    reached = F.col("f1") >= F.col("f1_floor")
+    whole = (F.col("missing") == 0) & (F.col("class_flips") == 0) & F.coalesce(F.col("max_drift") < tolerance, F.lit(False))
+    return gate.select("*", reached.alias("f1_pass"), (reached & whole).alias("passes"))
+
+
 __all__ = [
     "slice_gate", "baseline_gate", "select_model", "stability_verdict", "run_report", "nested_run_report",
     "confidence_bands", "classify_and_caveat", "freeze_golden", "golden_regression_check", "golden_f1_floor",
-    "golden_f1_check", "serving_band",
+    "golden_f1_check", "golden_release_gate", "serving_band",
 ]

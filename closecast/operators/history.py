@@ -23,12 +23,15 @@ ORDER = ["created_at", "repo", "issue_id"]
 COUNT = "author_prior_count"
 
 
+def _scan_authors(rows: DataFrame, order: list[str], out: str, **scan) -> DataFrame:
+    """The running count per author; rows without an author pass through the same scan and get 0."""
+    counted = segmented_scan(rows, ["user_login"], order, op="sum", out=out, **scan)
+    return counted.withColumn(out, F.when(F.col("user_login").isNull(), F.lit(0).cast("long")).otherwise(F.col(out)))
+
+
 def with_prior_count(train: DataFrame, out: str = COUNT) -> DataFrame:
     """Adds the number of the author's training rows strictly before each row."""
-    known = train.where(F.col("user_login").isNotNull())
-    counted = segmented_scan(known, ["user_login"], ORDER, op="sum", inclusive=False, out=out)
-    nulls = train.where(F.col("user_login").isNull()).withColumn(out, F.lit(0).cast("long"))
-    return counted.unionByName(nulls)
+    return _scan_authors(train, ORDER, out, inclusive=False)
 
 
 def author_prior_count(train: DataFrame) -> DataFrame:
@@ -58,16 +61,13 @@ def with_asof_count(history: DataFrame, probes: DataFrame, out: str = COUNT) ->
         *[F.lit(None).cast(types[c]).alias(c) for c in extra],
         F.lit(0).alias("_side"), F.lit(1).cast("long").alias("_counts"),
     )
-    known = probes.where(F.col("user_login").isNotNull()).select(
+    asking = probes.select(
         "user_login", "created_at", *extra, F.lit(1).alias("_side"), F.lit(0).cast("long").alias("_counts"),
     )
-    scanned = segmented_scan(
-        hist.unionByName(known), ["user_login"], ["created_at", "_side", "repo", "issue_id"],
-        value="_counts", op="sum", inclusive=True, out=out,
+    scanned = _scan_authors(
+        hist.unionByName(asking), ["created_at", "_side", "repo", "issue_id"], out, value="_counts", inclusive=True
     )
-    matched = scanned.where(F.col("_side") == 1).drop("_side", "_counts")
-    nulls = probes.where(F.col("user_login").isNull()).withColumn(out, F.lit(0).cast("long"))
-    return matched.unionByName(nulls)
+    return scanned.where(F.col("_side") == 1).drop("_side", "_counts")
 
 
 def with_history_counts(train: DataFrame, probes: DataFrame, out: str = COUNT) -> DataFrame:
@@ -85,11 +85,8 @@ def with_history_counts(train: DataFrame, probes: DataFrame, out: str = COUNT) -
     both = train.select(*cols, F.lit(0).alias("_side"), F.lit(1).cast("long").alias("_counts")).unionByName(
         probes.select(*cols, F.lit(1).alias("_side"), F.lit(0).cast("long").alias("_counts"))
     )
-    known = both.where(F.col("user_login").isNotNull())
-    counted = segmented_scan(known, ["user_login"], ["created_at", "_side", "repo", "issue_id"],
-                             value="_counts", op="sum", inclusive=False, out=out)
-    nulls = both.where(F.col("user_login").isNull()).withColumn(out, F.lit(0).cast("long"))
-    return counted.unionByName(nulls).drop("_side", "_counts")
+    order = ["created_at", "_side", "repo", "issue_id"]
+    return _scan_authors(both, order, out, value="_counts", inclusive=False).drop("_side", "_counts")
 
 
 def asof_author_count(history: DataFrame, probes: DataFrame) -> DataFrame:

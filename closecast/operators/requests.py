@@ -34,17 +34,22 @@ def _field_text(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "string")
 
 
-def parse_payload(requests: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds ``_obj`` (payload is a JSON object), per-field ``_t_*`` types and ``_s_*`` text.
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
 
-    The parser ignores text after a complete value, so the payload must also parse as the only element of an array
+    The parser ignores text after a complete value, so the text must also parse as the only element of an array
     and as the value of a field; no text can follow it in both.
     """
-    v = F.try_parse_json(F.col(payload))
-    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"payload":'), payload, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit("}")))
     whole = element.isNotNull() & member.isNotNull() & F.variant_get(element, "$[1]", "variant").isNull()
-    cols = {"_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & whole, F.lit(False))}
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT") & whole, F.lit(False))
+
+
+def parse_payload(requests: DataFrame, payload: str = "payload") -> DataFrame:
+    """Adds ``_obj`` (payload is a JSON object), per-field ``_t_*`` types and ``_s_*`` text."""
+    v = F.try_parse_json(F.col(payload))
+    cols = {"_obj": is_json_object(F.col(payload))}
     for f in FIELDS:
         cols[f"_t_{f}"] = _field_type(v, f)
         cols[f"_s_{f}"] = _field_text(v, f)

@@ -9,11 +9,11 @@ under the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closecast.operators import cleaning as ops
 from closecast.session import configure, source_path, work_path
 from closecast.sources import landing
+from closecast.sources.raw import read_raw
 from closecast.sources.tables import anchors_at, load, registry_at
 
 
@@ -70,10 +70,16 @@ def write_cleaned(spark: SparkSession, root: str, out_dir: str) -> dict[str, str
     return paths
 
 
+def clean_exports(spark: SparkSession, root: str, exports: str) -> DataFrame:
+    """The cleaned issue table from raw export files in the folder ``exports``, with the registry and anchors of ``root``."""
+    configure(spark)
+    return ops.clean_issues(read_raw(spark, exports), registry_at(spark, root), anchors_at(spark, root))
+
+
 def clean_issues(spark: SparkSession, root: str) -> DataFrame:
     """Writes the cleaned table (by domain) and its audit, then returns the written table."""
     paths = write_cleaned(spark, root, work_path(spark, "clean_issues"))
-    return landing.read_table(spark, paths["cleaned"]).select(*ops.CLEANED_COLUMNS)
+    return landing.read_table(spark, paths["cleaned"], ops.CLEANED_SCHEMA)
 
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -102,10 +108,6 @@ def land_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def clean_domain(spark: SparkSession, root: str, domain: str) -> DataFrame:
-    return cleaned(spark, root).where(F.col("domain") == F.lit(domain))
-
-
 # Reference SQL (DuckDB dialect) over the same tables registered as views, used by the tests.
 # ``SNAPSHOT_CTE`` states the selection and the row-wise cleaning rules once; each query adds its result.
 SNAPSHOT_CTE = r"""
@@ -211,6 +213,19 @@ SELECT r.repo, CAST(count(s.id) AS BIGINT) AS items, CAST(count(DISTINCT s.id) A
 FROM repo_registry r LEFT JOIN sel s ON r.repo = s.repo CROSS JOIN m GROUP BY r.repo
 """
 
+OPEN_ISSUES_SQL = r"""
+WITH latest AS (
+  SELECT *, timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS created, "user".login AS login, "user"."type" AS kind
+  FROM issue_items QUALIFY row_number() OVER (PARTITION BY repo, id ORDER BY src_pos DESC) = 1
+)
+SELECT repo, CAST(id AS VARCHAR) AS issue_id, coalesce(title, '') AS title, created AS created_at,
+       horizon_hours - (epoch_us(timezone('UTC', scraped_at)) - epoch_us(created)) / 3600000000.0 AS hours_left
+FROM latest CROSS JOIN scrape_manifest
+WHERE state = 'open' AND pull_request IS NULL AND created IS NOT NULL
+  AND NOT (login IS NOT NULL AND (coalesce(kind = 'Bot', false)
+           OR regexp_matches(lower(login), '\[bot\]$|dependabot|github-actions|renovate|pre-commit-ci')))
+"""
+
 FLATTEN_ITEMS_SQL = r"""
 SELECT repo, src_pos, CAST(id AS VARCHAR) AS issue_id, number, coalesce(title, '') AS title,
        coalesce(body, '') AS body, state_reason,

@@ -118,6 +118,16 @@ def golden_f1_floor(spark: SparkSession, root: str) -> DataFrame:
     return gates.golden_f1_floor(load(spark, root, "golden_issues"))
 
 
+def golden_release_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Decides from the fresh scores of the frozen issues whether the production model may ship."""
+    configure(spark)
+    return gates.golden_release_gate(load(spark, root, "golden_issues"), load(spark, root, "model_scores"))
+
+
+def calibration_report(spark: SparkSession, root: str) -> DataFrame:
+    return ev.calibration_report(_scores(spark, root))
+
+
 def golden_f1_check(spark: SparkSession, root: str) -> DataFrame:
     """Compares the production model's F1 on the frozen issues with the floor frozen with them."""
     configure(spark)
@@ -389,6 +399,39 @@ SELECT n_issues, n_positive, n_negative, coalesce(tp / nullif(tp + fp, 0), 0.0)
 FROM a
 """
 
+GOLDEN_RELEASE_GATE_SQL = r"""
+WITH f AS (
+  SELECT repo, issue_id, arg_min(probability, score_id) AS p FROM model_scores
+  WHERE model = 'weighted_network' AND seed = 42 GROUP BY repo, issue_id
+),
+g AS (
+  SELECT true_label = 1 AS y, expected_class = 'close_within_7d' AS was, p, p >= 0.5 AS now, abs(p - expected_probability) AS drift
+  FROM golden_issues LEFT JOIN f USING (repo, issue_id)
+),
+a AS (
+  SELECT count(*) AS issues, count(*) - count(p) AS missing,
+         coalesce(2 * count(*) FILTER (now AND y) / nullif(count(*) FILTER (now) + count(*) FILTER (y AND p IS NOT NULL), 0), 0.0) AS f1,
+         round(coalesce(2 * count(*) FILTER (was AND y) / nullif(count(*) FILTER (was) + count(*) FILTER (y), 0), 0.0) - 0.05, 2)
+           AS f1_floor,
+         max(drift) AS max_drift, count(*) FILTER (now <> was) AS class_flips
+  FROM g
+)
+SELECT *, f1 >= f1_floor AS f1_pass,
+       f1 >= f1_floor AND missing = 0 AND class_flips = 0 AND coalesce(max_drift < 0.0001, false) AS passes
+FROM a
+"""
+
+CALIBRATION_REPORT_SQL = r"""
+WITH b AS (
+  SELECT model, seed, split, CAST(len(list_filter(range(1, 10), lambda b: probability >= b / 10)) AS INTEGER) AS bin,
+         count(*) AS rows, avg(probability) AS mean_probability, avg(target) AS observed_rate
+  FROM model_scores GROUP BY ALL
+)
+SELECT *, observed_rate - mean_probability AS gap,
+       sum(rows * abs(observed_rate - mean_probability)) OVER r / sum(rows) OVER r AS calibration_error
+FROM b WINDOW r AS (PARTITION BY model, seed, split)
+"""
+
 BEST_ITERATION_SQL = r"""
 WITH v AS (
   SELECT run_id, model, seed, step, loss,

@@ -10,52 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions import rules
+from closecast.operators import audit
+from closecast.operators import cleaning as clean
 from closecast.operators import features as feat
 from closecast.operators import history, sampling, weights
 from closecast.plans.cleaning import SNAPSHOT_CTE, cleaned
-from closecast.session import work_path
-from closecast.sources import landing
+from closecast.session import configure, saved
+from closecast.sources.tables import anchors_at, load, registry_at
 
 TRAIN, OOD = "train", "ood"
+ROW_COLUMNS = ["repo", "issue_id", "user_login", "created_at", "author_association", "target", "domain"]
+COPY_COLUMNS = ["repo", "id", "src_pos", "issue_id", "user_login", "created_at", "closed_at", "state_reason", "author_association"]
 
 
 def _domain(spark: SparkSession, root: str, domain: str) -> DataFrame:
     return cleaned(spark, root).where(F.col("domain") == F.lit(domain))
 
 
-def raw_features(rows: DataFrame) -> DataFrame:
-    """Key, author, time, label and unscaled text/time features (text columns dropped)."""
-    cols = feat.raw_feature_columns()
-    return rows.select(
-        "repo", "issue_id", "user_login", "created_at", "author_association", "target", "domain",
-        *[c.alias(n) for n, c in cols.items()],
-    )
+def feature_rows(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Key, author, time, label, domain and unscaled text and time features of every cleaned row (lazy), and ``carry``.
+
+    The features are computed on the landed copies, before the shuffle that finds the first copy of each issue, so no
+    title or body crosses it.
+    """
+    configure(spark)
+    registry, anchors = registry_at(spark, root), anchors_at(spark, root)
+    items = load(spark, root, "issue_items")
+    clean.require_registered(items, registry)
+    kept = feat.raw_feature_frame(clean.kept_copies(items, registry, anchors), [*COPY_COLUMNS, *carry])
+    rows = clean.labelled_first_copies(kept, registry, anchors.horizon_hours)
+    return rows.select(*ROW_COLUMNS, "time_to_close_hours", *carry, *feat.TEXT_FEATURES, *feat.TIME_FEATURES)
 
 
 def feature_base(spark: SparkSession, root: str) -> DataFrame:
-    """Unscaled features of every cleaned row, checkpointed once: several branches read it."""
-    return raw_features(cleaned(spark, root)).checkpoint(eager=True)
+    """The rows of ``feature_rows``, checkpointed once: several branches read them."""
+    return feature_rows(spark, root).checkpoint(eager=True)
 
 
-def training_rows(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Training-domain rows with features and the author's prior training count."""
-    base = feature_base(spark, root) if base is None else base
-    return history.with_prior_count(base.where(F.col("domain") == TRAIN))
-
-
-def heldout_rows(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
-    """OOD rows with features and the as-of training history count."""
-    base = feature_base(spark, root) if base is None else base
-    hist = base.where(F.col("domain") == TRAIN).select("user_login", "created_at")
-    return history.with_asof_count(hist, base.where(F.col("domain") == OOD))
+    return history.with_prior_count(feature_rows(spark, root).where(F.col("domain") == TRAIN))
 
 
 def text_features(spark: SparkSession, root: str) -> DataFrame:
-    return feat.text_features(cleaned(spark, root))
+    return feature_rows(spark, root).select("repo", "issue_id", *feat.TEXT_FEATURES)
 
 
 def time_features(spark: SparkSession, root: str) -> DataFrame:
-    return feat.time_features(cleaned(spark, root))
+    return feature_rows(spark, root).select("repo", "issue_id", *feat.TIME_FEATURES)
 
 
 def author_prior_count(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +66,10 @@ def author_prior_count(spark: SparkSession, root: str) -> DataFrame:
 
 def author_history(spark: SparkSession, root: str) -> DataFrame:
     """Writes the author history table and returns it as written."""
-    path = landing.write_table(history.author_history(_domain(spark, root, TRAIN)),
-                               work_path(spark, "author_history"))
-    return landing.read_table(spark, path).select(
+    table = history.author_history(_domain(spark, root, TRAIN)).select(
         "user_login", "created_at", "repo", "issue_id", "author_count_through"
     )
+    return saved(table, "author_history")
 
 
 def asof_author_count(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +83,12 @@ def feature_profile(spark: SparkSession, root: str) -> DataFrame:
     return history.feature_profile(both.select("domain", history.COUNT))
 
 
+def leakage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How well each candidate column alone separates the classes, per repo, and whether it is known at filing time."""
+    rows = feature_rows(spark, root, tuple(c for c in audit.KNOWN_LATER if c != "time_to_close_hours"))
+    return audit.leakage_audit(rows)
+
+
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return feat.vocabulary_table(_domain(spark, root, TRAIN))
 
@@ -200,6 +207,42 @@ SELECT domain, count(*) AS rows, min(c) AS min_count, avg(c) AS mean_count, max(
 FROM v GROUP BY domain
 """
 
+LEAKAGE_AUDIT_SQL = SNAPSHOT_CTE + f"""
+, wide AS (
+  SELECT repo, target, CAST(comments AS DOUBLE) AS comments, CAST(n_labels AS DOUBLE) AS n_labels,
+         CAST(n_assignees AS DOUBLE) AS n_assignees, CAST(has_milestone AS DOUBLE) AS has_milestone, time_to_close_hours,
+         CAST(length(title) AS DOUBLE) AS title_length, CAST(length(body) AS DOUBLE) AS body_length,
+         CAST(len(regexp_extract_all(body, '{WORD_RE}')) AS DOUBLE) AS body_word_count,
+         CAST(contains(body, '```') AS DOUBLE) AS body_has_code_block,
+         CAST(regexp_matches(body, '{TRACE_TRAINING_RE}') AS DOUBLE) AS body_has_stacktrace,
+         CAST(regexp_matches(body, 'https?://') AS DOUBLE) AS body_has_url, CAST(hour(created_at) AS DOUBLE) AS hour_of_day,
+         CAST(isodow(created_at) - 1 AS DOUBLE) AS day_of_week, CAST(isodow(created_at) >= 6 AS DOUBLE) AS is_weekend,
+         CAST(month(created_at) AS DOUBLE) AS month
+  FROM cleaned
+),
+tallied AS (SELECT * FROM wide UNION ALL SELECT * REPLACE ('__all__' AS repo) FROM wide),
+long AS (
+  SELECT * FROM tallied UNPIVOT INCLUDE NULLS (v FOR "column" IN (
+    comments, n_labels, n_assignees, has_milestone, time_to_close_hours, title_length, body_length, body_word_count,
+    body_has_code_block, body_has_stacktrace, body_has_url, hour_of_day, day_of_week, is_weekend, month
+  ))
+),
+ranked AS (  -- tied values share the mean of their ranks
+  SELECT *, CASE WHEN v IS NOT NULL THEN rank() OVER (PARTITION BY repo, "column", v IS NULL ORDER BY v)
+                 + (count(*) OVER (PARTITION BY repo, "column", v) - 1) / 2 END AS place
+  FROM long
+),
+a AS (
+  SELECT repo, "column", count(v) AS rows, count(DISTINCT v) AS distinct_values, count(v) FILTER (target = 1) AS pos,
+         count(v) FILTER (target = 0) AS neg, sum(place) FILTER (target = 1) AS places
+  FROM ranked GROUP BY repo, "column"
+)
+SELECT repo, "column", rows, distinct_values,
+       CASE WHEN pos > 0 AND neg > 0 THEN (places - pos * (pos + 1) / 2) / (pos * neg) END AS auc,
+       "column" NOT IN ('comments', 'n_labels', 'n_assignees', 'has_milestone', 'time_to_close_hours') AS known_at_filing
+FROM a
+"""
+
 FIT_VOCABULARY_SQL = SNAPSHOT_CTE + r"""
 , v AS (
   SELECT DISTINCT 'repo' AS "column", repo AS value FROM cleaned WHERE domain = 'train'

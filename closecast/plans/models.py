@@ -1,52 +1,52 @@
 """Training, comparison and scoring jobs over a snapshot folder.
 
-The model-input table is built once per (folder, seed) in a session and
-written under the checkpoint folder; later jobs in the same process read the
-written table instead of rebuilding it.
+The model inputs and the production bundle are built once for each state of a
+snapshot and kept below the checkpoint folder; later jobs, in this process or
+another, read them from there.
 """
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.models import dataset, learners
-from closecast.models.bundle import Bundle, load_bundle, save_bundle
+from closecast.models import dataset, ladder, learners
+from closecast.models.bundle import MODEL_VERSION, Bundle, Preprocessing, load_bundle, save_bundle
 from closecast.operators import cleaning as cleaning_ops
 from closecast.operators import evaluation as ev
 from closecast.operators import gates, history
 from closecast.operators import requests as req
-from closecast.operators import sampling, scoring
-from closecast.operators.features import model_columns, raw_feature_columns
-from closecast.plans.cleaning import cleaned
-from closecast.session import configure, work_path
+from closecast.operators import sampling, scoring, triage
+from closecast.operators.features import FeatureSpec, model_columns, raw_feature_columns
+from closecast.plans.features import feature_rows
+from closecast.session import configure, is_written, source_path, work_path
 from closecast.sources import landing
 from closecast.sources.tables import anchors_at, load, registry_at
 
 SEEDS = (42, 123, 256, 789, 1001)
-_BUILT: dict[tuple[str, int], tuple[str, dataset.TrainingData]] = {}
-_BUNDLES: dict[str, str] = {}
 
 
-def _exists(path: str) -> bool:
-    return "://" in path and not path.startswith("file:") or os.path.exists(path.removeprefix("file:"))
+def snapshot_key(spark: SparkSession, root: str) -> tuple:
+    """Names the present state of a snapshot: its folder, and count and latest change of the files of its landed items."""
+    file = F.col("_metadata")
+    state = load(spark, root, "issue_items").select(
+        file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("changed")
+    ).distinct().agg(F.count("path").alias("files"), F.sum("size").alias("size"), F.max("changed").alias("changed"))
+    return root, *state.collect()[0]
 
 
 def training_data(spark: SparkSession, root: str, seed: int = 42) -> dataset.TrainingData:
-    """The written model-input table of the snapshot (built on first use in this process)."""
+    """The written model inputs and fitted preprocessing of the snapshot, built on first use."""
     configure(spark)
-    key = (root, seed)
-    if key in _BUILT and _exists(_BUILT[key][0]):
-        path, data = _BUILT[key]
-        return dataset.TrainingData(spark.read.parquet(path), data.spec, data.history)
-    built = dataset.build(cleaned(spark, root), seed=seed)
-    path = work_path(spark, f"features-{seed}")
-    data = dataset.materialise(built, path)
-    _BUILT[key] = (path, data)
-    return data
+    path = source_path(spark, f"training-data-{seed}", str(snapshot_key(spark, root)))
+    if not is_written(spark, f"{path}/preprocessing/spec"):
+        built = dataset.build(feature_rows(spark, root), seed=seed)
+        landing.write_table(built.matrix, f"{path}/matrix", ["split"])
+        Preprocessing(built.spec, built.history).save(f"{path}/preprocessing")
+    fitted = Preprocessing.load(spark, f"{path}/preprocessing")
+    return dataset.TrainingData(spark.read.parquet(f"{path}/matrix"), fitted.spec, fitted.history)
 
 
 def build_training_features(spark: SparkSession, root: str) -> DataFrame:
@@ -54,16 +54,46 @@ def build_training_features(spark: SparkSession, root: str) -> DataFrame:
     data = training_data(spark, root)
     out = work_path(spark, "training_features")
     landing.write_table(data.matrix.select("repo", "issue_id", "split", "target"), f"{out}/labels", ["split"])
-    spark.createDataFrame([(data.spec.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{out}/encoders"
-    )
-    train = cleaned(spark, root).where(F.col("domain") == "train")
-    fitting = data.matrix.where(F.col("split").isin("train", "validation")).select("repo", "issue_id")
-    landing.write_table(history.author_history(train.join(fitting, ["repo", "issue_id"], "left_semi")),
-                        f"{out}/author_history")
+    Preprocessing(data.spec, data.history).save(f"{out}/preprocessing")
     return data.matrix
 
 
+FLAGS = ["body_has_code_block", "body_has_stacktrace", "body_has_url", "is_weekend"]
+
+
+def _model_inputs(matrix: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
+    """``keep`` and the features in their fixed order; flags and category columns are integers."""
+    whole = {*FLAGS, *spec.vocabulary.feature_names}
+    return matrix.select(*keep, *[F.col(f"`{f}`").cast("int" if f in whole else "double").alias(f) for f in spec.feature_order])
+
+
+def train_features_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the model inputs of the training domain by split, in a fixed column order, and returns them as written."""
+    data = training_data(spark, root)
+    table = _model_inputs(data.matrix.where(F.col("split") != dataset.OOD), data.spec, ["repo", "issue_id", "split", "target"])
+    path = landing.write_table(table, work_path(spark, "train_features"), ["split"])
+    return landing.read_table(spark, path, table.schema).select(*[f"`{c}`" for c in table.columns])
+
+
+def apply_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model inputs of the held-out issues from the saved and reloaded preprocessing; nothing is fitted again."""
+    data = training_data(spark, root)
+    path = Preprocessing(data.spec, data.history).save(work_path(spark, "preprocessing"))
+    fitted = Preprocessing.load(spark, path)
+    new = feature_rows(spark, root).where(F.col("domain") == "ood")
+    return _model_inputs(fitted.transform(new, ["repo", "issue_id"]), fitted.spec, ["repo", "issue_id"])
+
+
+def triage_open_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every open issue with the saved production bundle, author history included."""
+    configure(spark)
+    bundle = load_bundle(spark, bundle_path(spark, root))
+    anchors = anchors_at(spark, root)
+    issues = triage.open_issues(load(spark, root, "issue_items"))
+    keep = ["repo", "issue_id", "title", "created_at"]
+    return triage.triage(bundle.preprocessing.transform(issues, keep), bundle, registry_at(spark, root), anchors)
+
+
 def _features(data: dataset.TrainingData) -> list[str]:
     return data.spec.feature_order
 
@@ -88,23 +118,25 @@ def fit_network(spark: SparkSession, root: str) -> DataFrame:
 def _weighted_bundle(spark: SparkSession, root: str, seed: int = 42) -> tuple[Bundle, learners.NetworkResult]:
     data = training_data(spark, root, seed)
     res = learners.fit_network(data.matrix, _features(data), seed=seed, group_weighted=True)
-    return Bundle(data.spec, res.fit.state, "weighted_network", best_epoch=res.fit.best_epoch), res
+    return Bundle(data.spec, res.fit.state, "weighted_network", best_epoch=res.fit.best_epoch, history=data.history), res
+
+
+def _bundle_folder(spark: SparkSession, root: str) -> str:
+    return source_path(spark, f"bundle-{MODEL_VERSION}", str(snapshot_key(spark, root)))
 
 
 def fit_weighted_network(spark: SparkSession, root: str) -> DataFrame:
+    """Trains the production network, saves its bundle for the jobs that score with it and returns its scores."""
     bundle, res = _weighted_bundle(spark, root)
-    path = save_bundle(spark, bundle, work_path(spark, "bundle"))
-    _BUNDLES[root] = path
+    save_bundle(spark, bundle, _bundle_folder(spark, root))
     return res.scores.withColumn("best_epoch", F.lit(res.fit.best_epoch))
 
 
 def bundle_path(spark: SparkSession, root: str) -> str:
-    """The saved production bundle of the snapshot, trained on first use in this process."""
-    path = _BUNDLES.get(root)
-    if path is None or not _exists(path):
-        bundle, _ = _weighted_bundle(spark, root)
-        path = save_bundle(spark, bundle, work_path(spark, "bundle"))
-        _BUNDLES[root] = path
+    """The saved production bundle of the snapshot, trained on first use."""
+    path = _bundle_folder(spark, root)
+    if not is_written(spark, f"{path}/network"):
+        save_bundle(spark, _weighted_bundle(spark, root)[0], path)
     return path
 
 
@@ -132,6 +164,16 @@ def freeze_golden(spark: SparkSession, root: str, n: int = 25, seed: int = 42) -
     return gates.freeze_golden(picked, test, kept)
 
 
+def train_model_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Fits baselines and candidates on one split, saves and reloads each, writes all scores and compares the models."""
+    data = training_data(spark, root)
+    out = work_path(spark, "model_ladder")
+    ladder.fit_ladder(data.matrix, _features(data), f"{out}/models")
+    scores = ladder.score_ladder(data.matrix, _features(data), f"{out}/models")
+    path = landing.write_table(scores, f"{out}/scores", ["model", "split"])
+    return ladder.compare_ladder(landing.read_table(spark, path, scores.schema))
+
+
 def seed_sweep(spark: SparkSession, root: str, seeds=SEEDS, max_rounds: int = 300) -> DataFrame:
     """Boosted trees refitted per seed with a fresh validation split and the fixed seed-42 test split.
 
@@ -206,8 +248,7 @@ def serving_skew(spark: SparkSession, root: str) -> DataFrame:
         F.col("created_at").try_cast("timestamp").alias("created_at"),
         "expected_class", "true_label",
     )
-    hist = training_data(spark, root).history
-    offline_rows = history.with_asof_count(hist, golden.select("repo", "issue_id", "user_login", "created_at",
+    offline_rows = history.with_asof_count(bundle.history, golden.select("repo", "issue_id", "user_login", "created_at",
                                                                  "title", "body", "author_association"))
     raw = raw_feature_columns()
     raw["author_prior_count"] = F.col("author_prior_count")
@@ -247,6 +288,15 @@ def predict_batches(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("batch_id", "total", "pos", "request_id", *fields)
 
 
+def _weaknesses(test: DataFrame) -> list[str]:
+    """Where the model's own test scores call for care: repos below its overall F1, and how far its probabilities are off."""
+    f1 = {r["repo"]: r["f1"] for r in ev.slice_metrics(test).select("repo", "f1").collect()}  # one row per training repo
+    overall = f1.pop(ev.OVERALL, 0.0)
+    found = [f"{repo}: test F1 {value:.2f}, below {overall:.2f} over all repos" for repo, value in sorted(f1.items()) if value < overall]
+    off = ev.calibration_report(test).agg(F.max("calibration_error")).collect()[0][0]
+    return found if off is None else [*found, f"probabilities differ from observed rates by {off:.2f} on average"]
+
+
 def model_info(spark: SparkSession, root: str) -> DataFrame:
     """What the production bundle is: version, architecture, features, training repos, metrics and limits."""
     configure(spark)
@@ -255,11 +305,7 @@ def model_info(spark: SparkSession, root: str) -> DataFrame:
     prob = learners.network.probability_column(bundle.state, bundle.spec.feature_order)
     scores = learners._scored(data.matrix, prob, bundle.model, 42)
     report = gates.run_report(scores, bundle.model, 42)
-    registry = registry_at(spark, root)
-    weak = [r for r in bundle.train_repos if registry.weak.get(r)]
-    limits = [f"weak slice: treat predictions for {r} with reduced confidence" for r in weak]
-    limits.append("top_features lists the first three model inputs, not an attribution")
-    limits.append("probabilities are not calibrated; use them for ranking")
+    limits = _weaknesses(scores.where(F.col("split") == "test"))
     return report.select(
         F.lit(bundle.version).alias("model_version"),
         F.lit(f"network {len(bundle.spec.feature_order)}-64-32-1 ({bundle.model})").alias("architecture"),

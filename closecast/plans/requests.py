@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closecast.operators import requests as ops
 from closecast.session import configure, work_path
 from closecast.sources import landing
+from closecast.sources.raw import read_posts
 from closecast.sources.tables import load
 
 
@@ -32,9 +32,17 @@ def write_validated(df: DataFrame, out_dir: str) -> dict[str, str]:
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Writes the scoring input and the quarantine table, then returns both as one result."""
-    paths = write_validated(validated(spark, root), work_path(spark, "validate_requests"))
-    written = landing.read_table(spark, paths["table"]).withColumn("is_valid", F.col("is_valid").cast("boolean"))
-    return written.select(*ops.VALIDATED_COLUMNS)
+    checked = validated(spark, root)
+    paths = write_validated(checked, work_path(spark, "validate_requests"))
+    return landing.read_table(spark, paths["table"], checked.schema).select(*ops.VALIDATED_COLUMNS)
+
+
+def accept_posts(posts: DataFrame) -> DataFrame:
+    """The requests of accepted posts; writes the rejected posts with their reasons to a quarantine table."""
+    spark = configure(posts.sparkSession)
+    accepted, rejected = read_posts(posts)
+    landing.write_table(rejected, f"{work_path(spark, 'posts')}/quarantine")
+    return accepted
 
 
 def batch_envelope(spark: SparkSession, root: str) -> DataFrame:

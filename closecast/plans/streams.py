@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.models.bundle import load_bundle
 from closecast.plans.cleaning import SNAPSHOT_CTE
 from closecast.plans.models import bundle_path
-from closecast.session import configure, source_path, work_path
+from closecast.session import configure, source_path
 from closecast.sources.tables import anchors_at, registry_at
 from closecast.streaming import jobs
 
 
 def stream_clean_issues(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    out = source_path(spark, "stream_clean_issues", root)
+    out = source_path(spark, "cleaned-issue-stream", root)
     items = jobs.read_stream(spark, root, "issue_items")
     jobs.start_clean_stream(items, registry_at(spark, root), anchors_at(spark, root), out)
     return jobs.read_clean_table(spark, out)
@@ -28,9 +28,14 @@ def stream_validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Scores the requests that have arrived since the last call and returns all predictions of the present model.
+
+    Predictions and checkpoint belong to the folder and the model, so a new model scores all requests anew.
+    """
     configure(spark)
-    bundle = load_bundle(spark, bundle_path(spark, root))
-    out = work_path(spark, "stream_score_requests")
+    path = bundle_path(spark, root)
+    bundle = load_bundle(spark, path)
+    out = source_path(spark, "request-score-stream", f"{root} {path}")
     jobs.start_score_stream(jobs.read_stream(spark, root, "prediction_requests"), bundle,
                             registry_at(spark, root), out)
     return jobs.read_predictions(spark, out)

@@ -11,8 +11,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closecast.operators.cleaning import select_snapshot
+from closecast.session import saved
 from closecast.sources.tables import Anchors, Registry, registry_frame, ts_literal
 
 
@@ -25,8 +27,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A written table; ``schema`` lets one without rows, which has no files, be read too."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_report(df: DataFrame, path: str) -> str:
@@ -63,8 +66,8 @@ def land_snapshot(
     selected = select_snapshot(raw, registry, anchors)
     items_path = f"{out_dir}/items"
     write_table(selected, items_path, partition_by=["repo"])
-    landed = spark.read.parquet(items_path)
-    counts = landing_counts(landed, registry, anchors, spark).cache()
+    landed = read_table(spark, items_path, selected.schema)
+    counts = saved(landing_counts(landed, registry, anchors, spark), "landing-counts")
     per_repo = {r["repo"]: int(r["items"]) for r in counts.select("repo", "items").collect()}
     manifest = spark.createDataFrame(
         [(json.dumps(per_repo, sort_keys=True),)], "per_repo_counts_json string"

@@ -1,10 +1,9 @@
-"""Reading raw tracker exports: one JSON array of items per ``{owner}__{name}.json`` file.
+"""Reading what arrives as JSON: raw tracker exports and posted scoring requests.
 
-Each file is read whole (an export array is one task, bounded by one repo's
-export), exploded with its position so "first copy" keeps a meaning, and
-tagged with ``owner/name`` from the file name. Presence of the
-``pull_request`` and ``milestone`` keys is taken from the item's key list,
-because a typed parse cannot tell a JSON null from an absent key.
+An export is a file ``{owner}__{name}.json`` with a repo's items, either as one JSON array or as one JSON object per line.
+Files of lines are read in splits; an array has no place to split it and is read by one task. Whether an item has the keys
+``pull_request`` and ``milestone`` is taken from its list of keys, because a typed parse cannot tell a JSON null from an
+absent key.
 """
 
 from __future__ import annotations
@@ -12,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closecast.operators.requests import is_json_object, validate_requests
+from closecast.session import saved
+
 ITEM_SCHEMA = (
     "id BIGINT, number BIGINT, title STRING, body STRING, state STRING, state_reason STRING, "
     "created_at STRING, updated_at STRING, closed_at STRING, comments BIGINT, "
     "labels ARRAY<STRUCT<name: STRING>>, user STRUCT<login: STRING, type: STRING>, "
     "author_association STRING, assignees ARRAY<STRING>"
 )
+FILE = "_metadata.file_name"
+WHITE_SPACE = " \t\r\n"
 
 
 def _key_text(item: Column, keys: Column, name: str) -> Column:
@@ -26,16 +30,45 @@ def _key_text(item: Column, keys: Column, name: str) -> Column:
                   F.coalesce(F.get_json_object(item, f"$.{name}"), F.lit("null")))
 
 
+def _or_fail(valid: Column, value: Column) -> Column:
+    return F.when(F.coalesce(valid, F.lit(False)), value).otherwise(F.raise_error(F.concat(F.lit("not valid JSON: "), F.col("file"))))
+
+
+def _lines(spark: SparkSession, files: str) -> DataFrame:
+    """(file, src_pos, item): the lines that are not blank.
+
+    ``src_pos`` rises with the order in the file: it is the byte at which the line's split begins plus the line's place in
+    its task, and a split never has more lines than bytes.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = spark.read.text(files, lineSep="\n").select(
+        F.col(FILE).alias("file"), (F.col("_metadata.file_block_start") + place).alias("src_pos"), F.btrim("value", F.lit(WHITE_SPACE)).alias("item")
+    )
+    return lines.where("item != ''")
+
+
+def _items(spark: SparkSession, files: str) -> DataFrame:
+    """(file, src_pos, item) of all exports, each in its own form; a file that is not valid JSON fails the job."""
+    lines = _lines(spark, files)
+    starts = lines.groupBy("file").agg(F.min_by(F.left("item", F.lit(1)), "src_pos").alias("start"))
+    arrays = [row.file for row in starts.where("start = '['").collect()]  # one name per repo at most
+    by_line = lines.where(~F.col("file").isin(arrays))
+    whole = spark.read.text(files, wholetext=True).where(F.col(FILE).isin(arrays)).select(F.col(FILE).alias("file"), "value")
+    # as the only element of another array, nothing can follow the array unnoticed
+    wrapped = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<array<string>>")
+    listed = whole.select("file", wrapped.alias("wrapped")).select(
+        "file", F.posexplode(_or_fail((F.size("wrapped") == 1) & F.col("wrapped")[0].isNotNull(), F.col("wrapped")[0])).alias("src_pos", "item")
+    )
+    items = by_line.unionByName(listed.withColumn("src_pos", F.col("src_pos").cast("long")))
+    return items.withColumn("item", _or_fail(is_json_object(F.col("item")), F.col("item")))
+
+
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Items of every export file under ``folder`` with repo, export position and the raw fields."""
-    files = spark.read.option("wholetext", True).text(f"{folder.rstrip('/')}/*__*.json").select(
-        "value", F.col("_metadata.file_name").alias("file_name")
-    )
-    repo = F.regexp_replace(F.regexp_replace("file_name", r"\.json$", ""), "__", "/")
-    items = files.select(repo.alias("repo"), F.posexplode(F.from_json("value", "array<string>")).alias("src_pos", "item"))
-    keys = F.json_object_keys("item")
-    parsed = items.select("repo", F.col("src_pos").cast("long").alias("src_pos"), "item",
-                          F.from_json("item", ITEM_SCHEMA).alias("f"), keys.alias("_keys"))
+    items = _items(spark, f"{folder.rstrip('/')}/*__*.json")
+    repo = F.regexp_replace(F.regexp_replace("file", r"\.json$", ""), "__", "/")
+    parsed = items.select(repo.alias("repo"), "src_pos", "item", F.from_json("item", ITEM_SCHEMA).alias("f"),
+                          F.json_object_keys("item").alias("_keys"))
     return parsed.select(
         "f.id", "f.number", "repo", "src_pos", "f.title", "f.body", "f.state", "f.state_reason", "f.created_at",
         "f.updated_at", "f.closed_at", "f.comments", "f.labels", "f.user", "f.author_association", "f.assignees",
@@ -44,21 +77,33 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_request_envelopes(envelopes: DataFrame, body: str = "body") -> DataFrame:
-    """Requests from request bodies that hold one request object or ``{"issues": [...]}``.
+def read_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The single requests of posted texts (columns ``post_id`` and ``body``), and the posts that are rejected.
 
-    Returns one row per request: the envelope's columns, ``pos`` (0 for a
-    single request) and ``payload`` (the request's JSON text). A list envelope
-    with no requests yields one row with a null payload, so validation rejects it.
+    A post is one request, or has its requests as a list under the key ``issues``, wherever that stands and whatever stands
+    beside it. One invalid request, an empty list or anything else in its place rejects the whole post. Returns the
+    requests of accepted posts with ``position`` and ``total`` and their typed fields, and (post_id, reason) of the others.
     """
-    listed = F.from_json(F.get_json_object(F.col(body), "$.issues"), "array<string>")
-    is_list = F.col(body).rlike(r'^\s*\{\s*"issues"\s*:') & listed.isNotNull()
-    items = F.when(is_list & (F.size(listed) > 0), listed).when(is_list, F.array(F.lit(None).cast("string")))
-    keep = [c for c in envelopes.columns if c != body]
-    singles = envelopes.where(~F.coalesce(is_list, F.lit(False))).select(
-        *keep, F.lit(0).alias("pos"), F.col(body).alias("payload"), F.lit(False).alias("from_list")
+    value = F.when(is_json_object(F.col("body")), F.try_parse_json("body"))
+    parsed = posts.select("post_id", value.alias("value")).withColumn("issues", F.variant_get("value", "$.issues", "variant"))
+    kind = F.schema_of_variant("issues")
+    listed = F.when(kind.startswith("ARRAY"), F.variant_get("issues", "$", "array<variant>"))
+    items = F.when(F.col("issues").isNull(), F.array("value")).otherwise(listed)
+    fault = (
+        F.when(F.col("value").isNull(), "not a JSON object")
+        .when(F.col("issues").isNotNull() & ~kind.startswith("ARRAY"), "issues: not a list")
+        .when(F.size(listed) == 0, "issues: empty")
     )
-    batches = envelopes.where(F.coalesce(is_list, F.lit(False))).select(
-        *keep, F.posexplode(items).alias("pos", "payload"), F.lit(True).alias("from_list")
+    opened = parsed.select("post_id", fault.alias("fault"), F.when(fault.isNull(), items).alias("items"))
+    requests = opened.select(
+        F.col("post_id").alias("request_id"), "fault", F.size("items").cast("long").alias("total"),
+        F.posexplode_outer("items").alias("position", "item"),
+    ).withColumn("payload", F.to_json("item")).drop("item")
+    judged = saved(validate_requests(requests).withColumnRenamed("request_id", "post_id"), "posted-requests")
+    at = F.concat(F.lit("request "), F.col("position").cast("string"), F.lit(": "), F.array_join("errors", "; "))
+    first = F.min_by(F.coalesce("fault", at), F.coalesce("position", F.lit(-1)))
+    rejected = judged.where(~F.col("is_valid")).groupBy("post_id").agg(first.alias("reason"))
+    accepted = judged.join(rejected, "post_id", "left_anti").select(
+        "post_id", "position", "total", "title", "body", "repo", "author_association", "user_login", "created_at"
     )
-    return singles.unionByName(batches)
+    return accepted, rejected

@@ -6,16 +6,16 @@ the file sink commits through its own log, and ``foreachBatch`` sinks write
 each micro-batch to a folder named by its batch id with overwrite, so a
 replayed batch replaces its own output instead of duplicating it.
 
-Incremental cleaning keeps, per (repo, id), the surviving copy with the
-smallest export position seen so far. That is a streaming aggregation whose
-state lives in the state store (partitioned by key across executors); each
-micro-batch emits the keys whose copy changed, and the table is read back by
-taking the smallest position per key over the emitted rows (merge on read).
+Incremental cleaning keeps a table with, per issue, the surviving copy with the
+smallest export position seen so far. Each micro-batch is folded into it by key:
+the table is written anew from the one before, in turns to one of two slots, so
+it does not grow with the number of runs, and a batch that is cut off or
+repeated finds what it started from unchanged. A write costs as much as the
+table, so let a trigger take in many files.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,11 @@ from closecast.operators import requests as req
 from closecast.operators import scoring
 from closecast.sources.tables import Anchors, Registry
 
-CLEAN_STREAM_COLUMNS = ["repo", "issue_id", "created_at", "state_reason", "time_to_close_hours", "target", "domain"]
+CLEAN_STREAM_TABLE = (
+    "repo string, issue_id string, created_at timestamp, state_reason string, time_to_close_hours double, target int, "
+    "domain string, src_pos long, batch long"
+)
+CLEAN_STREAM_COLUMNS = [field.split()[0] for field in CLEAN_STREAM_TABLE.split(", ")[:7]]
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -49,48 +53,38 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def clean_updates(items: DataFrame, registry: Registry, anchors: Anchors) -> DataFrame:
-    """Row-wise cleaning of arriving items, then the smallest-position surviving copy per (repo, id)."""
-    flat = cleaning.flatten_items(cleaning.select_snapshot(items, registry, anchors))
-    kept = flat.where(cleaning.keep_row(anchors))
-    labelled = cleaning.with_horizon_label(kept, anchors.horizon_hours).withColumn(
-        "domain", cleaning.domain_of(registry, F.col("repo"))
-    )
-    payload = F.struct("src_pos", "issue_id", "created_at", "state_reason", "time_to_close_hours", "target", "domain")
-    return labelled.groupBy("repo", "id").agg(F.min(payload).alias("row"))
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keyed state grows with the number of issues, so keep it in RocksDB unless a provider is configured."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+def first_copies(copies: DataFrame) -> DataFrame:
+    """Per issue, the copy with the smallest export position."""
+    row = F.struct("src_pos", *[c for c in CLEAN_STREAM_COLUMNS if c not in ("repo", "issue_id")])
+    return copies.groupBy("repo", "issue_id").agg(F.min(row).alias("row")).select("repo", "issue_id", "row.*")
 
 
 def start_clean_stream(items: DataFrame, registry: Registry, anchors: Anchors, out_dir: str,
                        available_now: bool = True):
-    """Runs incremental cleaning into ``out_dir/updates`` with its checkpoint in ``out_dir/checkpoint``."""
-    use_disk_backed_state(items.sparkSession)
-    updates = clean_updates(items, registry, anchors)
+    """Folds arriving items into the cleaned table below ``out_dir``; an item of an unregistered repo stops the stream."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        cleaning.require_registered(batch, registry)
+        labelled = cleaning.with_horizon_label(cleaning.kept_copies(batch, registry, anchors), anchors.horizon_hours)
+        copies = labelled.withColumn("domain", cleaning.domain_of(registry, F.col("repo"))).select(*CLEAN_STREAM_COLUMNS, "src_pos")
+        if batch_id:
+            copies = copies.unionByName(_slot(batch.sparkSession, out_dir, batch_id - 1).drop("batch"))
+        table = first_copies(copies).withColumn("batch", F.lit(batch_id).cast("long"))
+        table.write.mode("overwrite").parquet(f"{out_dir}/table/slot={batch_id % 2}")
+
+    writer = items.writeStream.foreachBatch(fold).option("checkpointLocation", f"{out_dir}/checkpoint")
+    return _run(writer, available_now)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("repo", "row.*").write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    return _run(writer, available_now)
+def _slot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(CLEAN_STREAM_TABLE).parquet(f"{out_dir}/table/slot={batch_id % 2}")
 
 
 def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current cleaned table: per key, the emitted copy with the smallest export position."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    cols = [c for c in CLEAN_STREAM_COLUMNS if c not in ("repo", "issue_id")]
-    best = updates.groupBy("repo", "issue_id").agg(F.min(F.struct("src_pos", *cols)).alias("row"))
-    return best.select("repo", "issue_id", *[F.col(f"row.{c}").alias(c) for c in cols])
+    """The current cleaned table. No batch removes an issue, so the slot with the larger batch number is the newer one."""
+    table = spark.read.schema(CLEAN_STREAM_TABLE).parquet(f"{out_dir}/table")
+    newest = table.agg(F.max("batch")).collect()[0][0]
+    return table.where(F.col("batch") == newest).select(*CLEAN_STREAM_COLUMNS)
 
 
 def start_validate_stream(requests: DataFrame, out_dir: str, available_now: bool = True):

@@ -58,6 +58,20 @@ def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def planted(spark):
+    """Rows whose label follows from two of three features."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(3000):
+        a, b = rng.normal(), rng.normal()
+        label = int(a + 0.5 * b + 0.3 * rng.normal() > 0)
+        split = ["train", "train", "train", "validation", "test"][i % 5]
+        rows.append((f"r{i % 3}", str(i), split, label, float(a), float(b), float(rng.normal())))
+    return spark.createDataFrame(rows, "repo string, issue_id string, split string, target int, a double, "
+                                       "b double, noise double")
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions import rules
 from closecast.operators import cleaning as ops
-from closecast.plans import cleaning
+from closecast.plans import cleaning, streams
 from closecast.sources.tables import anchors_at, load, read_registry
 from tests.conftest import assert_same, duck
 
@@ -71,3 +71,35 @@ def test_unregistered_repo_fails_cleaning(spark, sf001):
     registry = read_registry(tracked.where("repo != 'orchid/ui-kit'"))
     with pytest.raises(Exception, match="missing from repo_registry: orchid/ui-kit"):
         ops.clean_issues(items, registry, anchors_at(spark, sf001)).select("issue_id").collect()
+
+
+@pytest.fixture
+def other_snapshot(spark, sf0001, tmp_path):
+    """A function that copies the snapshot with other landed items: one Parquet file for each given table."""
+
+    def copy(*tables) -> str:
+        for name in ("scrape_manifest", "repo_registry"):
+            load(spark, sf0001, name).write.parquet(f"{tmp_path}/{name}.parquet")
+        for table in tables:
+            table.coalesce(1).write.mode("append").parquet(f"{tmp_path}/issue_items.parquet")
+        return str(tmp_path)
+
+    return copy
+
+
+@pytest.mark.parametrize("job", [cleaning.clean_issues, cleaning.route_domain, streams.stream_clean_issues], ids=lambda f: f.__name__)
+def test_unregistered_repo_in_a_file_of_its_own_fails(spark, sf0001, other_snapshot, job):
+    items = load(spark, sf0001, "issue_items")
+    stray = items.limit(3).withColumns({"repo": F.lit("made/up"), "state": F.lit("open")})
+    root = other_snapshot(items, stray)
+    with pytest.raises(Exception, match="missing from repo_registry: made/up"):
+        job(spark, root).collect()
+
+
+def test_nothing_selected(spark, sf0001, other_snapshot):
+    root = other_snapshot(load(spark, sf0001, "issue_items").where("state = 'open'"))
+    landed = cleaning.land_snapshot(spark, root).collect()
+    assert len(landed) == load(spark, sf0001, "repo_registry").count()
+    assert all((r["items"], r["distinct_ids"]) == (0, 0) for r in landed)
+    assert cleaning.clean_issues(spark, root).collect() == []
+    assert streams.stream_clean_issues(spark, root).collect() == []

@@ -28,6 +28,8 @@ CASES = [
     ("golden_regression_check", evaluation.GOLDEN_REGRESSION_CHECK_SQL),
     ("golden_f1_floor", evaluation.GOLDEN_F1_FLOOR_SQL),
     ("best_iteration", evaluation.BEST_ITERATION_SQL),
+    ("golden_release_gate", evaluation.GOLDEN_RELEASE_GATE_SQL),
+    ("calibration_report", evaluation.CALIBRATION_REPORT_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     ("class_weights", features.CLASS_WEIGHTS_SQL),
     ("group_weights", features.GROUP_WEIGHTS_SQL),
     ("majority_baseline", features.MAJORITY_BASELINE_SQL),
+    ("leakage_audit", features.LEAKAGE_AUDIT_SQL),
 ]
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from closecast.models import learners, network
@@ -35,19 +34,6 @@ def test_gradients_match_finite_differences():
         assert abs(numeric - grad[i]) < 1e-6
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    rng = np.random.default_rng(11)
-    rows = []
-    for i in range(3000):
-        a, b = rng.normal(), rng.normal()
-        label = int(a + 0.5 * b + 0.3 * rng.normal() > 0)
-        split = ["train", "train", "train", "validation", "test"][i % 5]
-        rows.append((f"r{i % 3}", str(i), split, label, float(a), float(b), float(rng.normal())))
-    return spark.createDataFrame(rows, "repo string, issue_id string, split string, target int, a double, "
-                                       "b double, noise double")
-
-
 def _f1(scores):
     r = scores.agg(
         F.count_if((F.col("probability") >= 0.5) & (F.col("target") == 1)).alias("tp"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closecast.operators import keys
 from closecast.plans import models, requests
-from closecast.sources.raw import read_raw, read_request_envelopes
+from closecast.sources.raw import read_posts, read_raw
 
 
 def test_read_raw_round_trip(spark, sf0001, tmp_path):
@@ -41,20 +41,45 @@ def test_read_raw_round_trip(spark, sf0001, tmp_path):
     assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
 
 
-def test_request_envelopes(spark):
+def test_both_forms_and_bad_exports(spark, tmp_path):
+    # made-up export items for the test
+    items = [{"id": i, "title": f"line\none {i}", "pull_request": None, "more": {"a": [1]}} for i in range(300)]
+    (tmp_path / "o__lines.json").write_text("\n".join(json.dumps(i) for i in items) + "\r\n\n")
+    (tmp_path / "o__array.json").write_text("\n" + json.dumps(items, indent=2))
+    for split in ("64b", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            got = read_raw(spark, str(tmp_path)).select("repo", "src_pos", "id", "title", "pull_request", "milestone").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        for repo in ("o/lines", "o/array"):
+            rows = sorted((r for r in got if r.repo == repo), key=lambda r: r.src_pos)
+            assert [(r.id, r.title) for r in rows] == [(i["id"], i["title"]) for i in items]
+            assert {(r.pull_request, r.milestone) for r in rows} == {("null", None)}
+    for i, bad in enumerate(['{"id": 1}\n{"id": ', '[{"id": 1}] x', '[{"id": 1}', '{"id": 1}\n3', '[4]', '{"id": 1} {"id": 2}']):
+        folder = tmp_path / f"bad-{i}"
+        folder.mkdir()
+        (folder / "o__bad.json").write_text(bad)
+        with pytest.raises(Exception, match="not valid JSON: o__bad.json"):
+            read_raw(spark, str(folder)).collect()
+
+
+def test_posts(spark):
     # made-up request bodies for the test
+    good = {"title": "a", "repo": "o/r", "author_association": "NONE", "user_login": "u", "created_at": "2025-01-01T00:00:00Z"}
+    one, two = json.dumps(good), json.dumps(good | {"title": "b", "body": "é {x"})
     bodies = [
-        (1, '{"title": "a", "repo": "o/r"}'),
-        (2, '{"issues": [{"title": "b"}, {"title": "c"}]}'),
-        (3, '{"issues": []}'),
-        (4, 'not json'),
+        one, f'{{"source": "x", "issues": [{one}, {two}], "more": 1}}', '{"issues": []}', '{"issues": null}', '{"issues": {}}', "not json",
+        f'{{"issues": [{one}, {{"title": 3}}]}}', f"[{one}]", f'{{"issues": [{one}, 5]}}', one + " x", None, f'{{"issues": [{one}]}}',
     ]
-    env = spark.createDataFrame(bodies, "envelope long, body string")
-    out = {(r["envelope"], r["pos"]): r["payload"] for r in read_request_envelopes(env).collect()}
-    assert out[(1, 0)] == '{"title": "a", "repo": "o/r"}'
-    assert json.loads(out[(2, 0)]) == {"title": "b"} and json.loads(out[(2, 1)]) == {"title": "c"}
-    assert out[(3, 0)] is None
-    assert out[(4, 0)] == "not json"
+    posts = spark.createDataFrame(list(enumerate(bodies)), "post_id long, body string")
+    accepted, rejected = read_posts(posts)
+    got = sorted((r.post_id, r.position, r.total, r.title, r.body) for r in accepted.collect())
+    assert got == [(0, 0, 1, "a", ""), (1, 0, 2, "a", ""), (1, 1, 2, "b", "é {x"), (11, 0, 1, "a", "")]
+    reasons = {r.post_id: r.reason for r in rejected.collect()}
+    assert set(reasons) == set(range(12)) - {0, 1, 11}
+    assert reasons[2] == "issues: empty" and reasons[3] == reasons[4] == "issues: not a list" and reasons[5] == "not a JSON object"
+    assert reasons[6].startswith("request 1: title: not a string") and reasons[8] == "request 1: payload: not a JSON object"
 
 
 def test_key_operators(spark):

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from closecast.operators import requests as req
-from closecast.plans import cleaning
-from closecast.sources.tables import anchors_at, registry_at
+from closecast.plans import cleaning, models, streams
+from closecast.sources.tables import anchors_at, load, registry_at
 from closecast.streaming import jobs
 from tests.conftest import rows_of
 
@@ -69,3 +69,20 @@ def test_stream_validation_exactly_once(spark, sf0001, tmp_path):
     cols = req.VALIDATED_COLUMNS
     assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
     assert got.where(~F.col("is_valid")).count() == want.where(~F.col("is_valid")).count()
+
+
+def test_score_stream_goes_on_where_it_stopped(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    for name in ("issue_items", "scrape_manifest", "repo_registry"):
+        load(spark, sf0001, name).write.parquet(f"{root}/{name}.parquet")
+    requests = load(spark, sf0001, "prediction_requests")
+    first, rest = requests.where("request_id % 3 = 0"), requests.where("request_id % 3 != 0")
+    first.write.parquet(f"{root}/prediction_requests.parquet")
+    before = streams.stream_score_requests(spark, root).toPandas()
+    assert (before.request_id % 3 == 0).all()
+    rest.write.mode("append").parquet(f"{root}/prediction_requests.parquet")
+    after = streams.stream_score_requests(spark, root)
+    columns = ["request_id", "p_close_7d", "predicted_class", "confidence_band", "scope_caveat"]
+    assert rows_of(after.toPandas(), columns) == rows_of(models.score_requests(spark, root).toPandas(), columns)
+    files = {r.file: r.low for r in after.groupBy(F.input_file_name().alias("file")).agg(F.min(F.col("request_id") % 3).alias("low")).collect()}
+    assert len(before) < after.count() and set(files.values()) == {0, 1}  # the second call wrote only what was new
