@@ -122,16 +122,19 @@ class NetworkResult:
 
 
 def fit_network(data: DataFrame, features: list[str], seed: int = 42, group_weighted: bool = False,
-                max_epochs: int = network.MAX_EPOCHS, patience: int = network.PATIENCE) -> NetworkResult:
-    """The feed-forward network; ``group_weighted`` adds equal-share repo weights to the training loss."""
+                max_epochs: int = network.MAX_EPOCHS, patience: int = network.PATIENCE,
+                shards: int = network.SHARDS) -> NetworkResult:
+    """The feed-forward network; ``group_weighted`` adds equal-share repo weights to the training loss.
+
+    It trains in ``shards`` tasks; with more of them, each one trains on fewer rows between two averages.
+    """
     train = _split(data, "train")
     counts = weights.class_counts(train)
     pos_weight = (counts[0] / counts[1]) if counts[1] else 1.0
+    wcol = F.lit(1.0)
     if group_weighted:
-        wcol = weights.weight_column(weights.group_weight_values(train, "repo"), F.col("repo"))
-    else:
-        wcol = F.lit(1.0)
-    shards = network.prepare_shards(train, _split(data, "validation"), features, "target", wcol, seed)
+        train, wcol = train.join(weights.group_weights(train).select("repo", "weight"), "repo"), F.col("weight")
+    shards = network.prepare_shards(train, _split(data, "validation"), features, "target", wcol, seed, shards)
     result = network.fit(shards, features, pos_weight, seed, max_epochs=max_epochs, patience=patience)
     prob = network.probability_column(result.state, features)
     name = "weighted_network" if group_weighted else "network"

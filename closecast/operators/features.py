@@ -1,8 +1,8 @@
 """Leak-free features: text and time parts, category vocabularies, one-hot codes and scaling.
 
 Anything fitted (vocabularies, scaler moments) is computed from training rows
-only, returned to the driver as a small bounded value, and applied to any
-table as literal expressions, so applying it is a map-only projection.
+only, returned to the driver, and applied to any table as literal expressions,
+so applying it is a map-only projection.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.text import TRAINING, text_feature_columns, time_feature_columns
+from closecast.operators.scan import segmented_scan
 
 TEXT_FEATURES = [
     "title_length", "body_length", "body_word_count",
@@ -25,8 +26,6 @@ MAGNITUDE_FEATURES = [
     "author_prior_count",
 ]
 UNKNOWN_ASSOCIATION = "UNKNOWN"
-# A vocabulary larger than this is a sign of a wrong column, not a category.
-MAX_VOCABULARY = 10_000
 
 
 def association(col: Column) -> Column:
@@ -41,15 +40,12 @@ def category_values(train: DataFrame) -> DataFrame:
 
 
 def vocabulary_table(train: DataFrame) -> DataFrame:
-    """(column, value, position): sorted distinct repos and associations of training rows.
+    """(column, value, position): distinct repos and associations of training rows in binary order.
 
-    Built from the fitted vocabulary, which is checked to be small before it
-    reaches the driver, so no column's values are ever gathered into one task.
+    Positions come from a range-partitioned scan, so no column's values are ever gathered into one task.
     """
-    vocab = fit_vocabulary(train)
-    rows = [("repo", v, i) for i, v in enumerate(vocab.repos)]
-    rows += [("author_association", v, i) for i, v in enumerate(vocab.associations)]
-    return train.sparkSession.createDataFrame(rows, "column string, value string, position int")
+    placed = segmented_scan(category_values(train), ["column"], ["value"], inclusive=False, out="position")
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 @dataclass
@@ -63,16 +59,13 @@ class Vocabulary:
 
 
 def fit_vocabulary(train: DataFrame) -> Vocabulary:
-    """Sorted distinct values per column; at most ``MAX_VOCABULARY`` per column reach the driver."""
-    rows = category_values(train).limit(2 * MAX_VOCABULARY + 1).collect()
-    if len(rows) > 2 * MAX_VOCABULARY:
-        raise ValueError("category vocabulary too large to encode")
+    """Distinct values per column in code-point order, which is the binary order of their UTF-8 text.
+
+    Every value becomes a feature of every row, so a table that can be encoded has few enough of them for the driver.
+    """
     by_col: dict[str, list[str]] = {"repo": [], "author_association": []}
-    for r in rows:
+    for r in category_values(train).collect():
         by_col[r["column"]].append(r["value"])
-    if max(len(v) for v in by_col.values()) > MAX_VOCABULARY:
-        raise ValueError("category vocabulary too large to encode")
-    # code-point order, the same as the binary order of the UTF-8 text Spark sorts
     return Vocabulary(sorted(by_col["repo"]), sorted(by_col["author_association"]))
 
 
@@ -86,9 +79,10 @@ def one_hot_columns(vocab: Vocabulary, repo: Column, assoc: Column) -> dict[str,
 
 def one_hot_long(df: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Long form: one row per (row, vocabulary entry) with feature name and 0/1 value."""
-    entries = one_hot_columns(vocab, F.col("repo"), F.col("author_association"))
-    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), col.alias("value")) for name, col in entries.items()])
-    return df.select("repo", "issue_id", F.inline(pairs))
+    entries = F.from_json(F.lit(json.dumps(vocab.feature_names)), "array<string>")  # folded into one literal
+    own = F.array(F.concat(F.lit("repo_"), "repo"), F.concat(F.lit("aa_"), association(F.col("author_association"))))
+    rows = df.select("repo", "issue_id", own.alias("own"), F.explode(entries).alias("feature"))
+    return rows.select("repo", "issue_id", "feature", F.array_contains("own", F.col("feature")).cast("int").alias("value"))
 
 
 @dataclass

@@ -1,7 +1,7 @@
 """Training weights: per class (ratio or balanced) and per group (equal share per repo).
 
-Both are a grouped count over the training rows (a bounded table of classes or
-repos) followed by arithmetic; applying them to rows is a lookup by literal.
+Both are a grouped count over the training rows followed by arithmetic. The two
+class weights are applied as literals, group weights by a join.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 RATIO = "ratio"
 BALANCED = "balanced"
-MAX_GROUPS = 100_000
 
 
 def class_counts(train: DataFrame, label: str = "target") -> dict[int, int]:
@@ -41,15 +40,6 @@ def class_weights(train: DataFrame, label: str = "target") -> DataFrame:
     return train.sparkSession.createDataFrame(data, "mode string, target int, rows long, weight double")
 
 
-def group_weight_values(train: DataFrame, by: str = "repo") -> dict[str, float]:
-    rows = train.groupBy(by).count().limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError("too many groups for per-group weights")
-    n = sum(r["count"] for r in rows)
-    g = len(rows)
-    return {r[by]: n / (g * r["count"]) for r in rows}
-
-
 def group_weights(train: DataFrame, by: str = "repo") -> DataFrame:
     """One row per group: rows and weight n / (groups x rows of the group)."""
     counts = train.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))

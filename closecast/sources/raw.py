@@ -52,7 +52,10 @@ def _items(spark: SparkSession, files: str) -> DataFrame:
     lines = _lines(spark, files)
     starts = lines.groupBy("file").agg(F.min_by(F.left("item", F.lit(1)), "src_pos").alias("start"))
     arrays = [row.file for row in starts.where("start = '['").collect()]  # one name per repo at most
-    by_line = lines.where(~F.col("file").isin(arrays))
+    one = F.from_json(F.concat(F.lit("["), "item", F.lit("]")), "array<string>")
+    by_line = lines.where(~F.col("file").isin(arrays)).withColumn("parsed", one).select(
+        "file", "src_pos", _or_fail(F.size("parsed") == 1, F.col("parsed")[0]).alias("item")
+    )
     whole = spark.read.text(files, wholetext=True).where(F.col(FILE).isin(arrays)).select(F.col(FILE).alias("file"), "value")
     # as the only element of another array, nothing can follow the array unnoticed
     wrapped = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<array<string>>")
@@ -60,7 +63,7 @@ def _items(spark: SparkSession, files: str) -> DataFrame:
         "file", F.posexplode(_or_fail((F.size("wrapped") == 1) & F.col("wrapped")[0].isNotNull(), F.col("wrapped")[0])).alias("src_pos", "item")
     )
     items = by_line.unionByName(listed.withColumn("src_pos", F.col("src_pos").cast("long")))
-    return items.withColumn("item", _or_fail(is_json_object(F.col("item")), F.col("item")))
+    return items.withColumn("item", _or_fail(F.col("item").startswith("{"), F.col("item")))
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:

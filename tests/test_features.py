@@ -9,7 +9,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.operators import history, sampling
+from closecast.operators import features as feat
+from closecast.operators import history, sampling, weights
 from closecast.plans import features
 from tests.conftest import assert_same, duck
 
@@ -133,3 +134,17 @@ def test_one_scan_history_counts_equal_brute_force(spark):
     for repo, issue, login, ts in probes:
         want = 0 if login is None else sum(1 for _, _, l2, t2 in train if l2 == login and t2 <= ts)
         assert got[(repo, issue)] == want
+
+
+def test_many_category_values(spark):
+    n = 20_000
+    rows = spark.range(n).select(
+        F.concat(F.lit("o/"), "id").alias("repo"), F.col("id").cast("string").alias("issue_id"), F.lit(None).cast("string").alias("author_association"),
+        (F.col("id") % 2).cast("int").alias("target"),
+    )
+    table = feat.vocabulary_table(rows).where("column = 'repo'").toPandas().sort_values("position")
+    assert list(table.value) == sorted(f"o/{i}" for i in range(n)) and list(table.position) == list(range(n))
+    encoded = feat.one_hot_long(rows.where("issue_id % 5000 = 7"), feat.fit_vocabulary(rows))
+    assert encoded.count() == 4 * (n + 1)
+    assert sorted(r.feature for r in encoded.where("value = 1 and repo = 'o/7'").collect()) == ["aa_UNKNOWN", "repo_o/7"]
+    assert weights.group_weights(rows).where("weight = 1").count() == n

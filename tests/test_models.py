@@ -98,3 +98,17 @@ def test_seed_sweep_in_threads_equals_each_seed_alone(spark, sf0001):
     b = alone.sort_values("slice").reset_index(drop=True)
     assert a.equals(b)
     assert (got.groupby("seed").best_round.nunique() == 1).all()
+
+
+def test_group_weights_count_every_repo_alike(planted):
+    feats = ["a", "b", "noise"]
+    # the one small repo has the opposite labels; only group weights make the network heed it
+    rows = planted.where("repo != 'r2' or issue_id % 4 = 0").withColumns({
+        "noise": (F.col("repo") == "r2").cast("double"), "target": F.when(F.col("repo") == "r2", 1 - F.col("target")).otherwise(F.col("target")),
+    })
+    plain, weighted = (
+        learners.fit_network(rows, feats, group_weighted=flag, max_epochs=12, patience=12, shards=2).scores.where("repo = 'r2'")
+        for flag in (False, True)
+    )
+    loss = F.avg(F.abs(F.col("target") - F.col("probability")))
+    assert weighted.agg(loss).collect()[0][0] < plain.agg(loss).collect()[0][0]
