@@ -28,6 +28,9 @@ STAGE_OBSERVABILITY = 3
 STAGE_BOT = 4
 STAGE_NULL_REASON = 5
 
+# Hours within which resolution is reported when a horizon is to be chosen: 1, 3, 7, 14 and 30 days.
+HORIZONS = (24, 72, 168, 336, 720)
+
 CLEANED_SCHEMA = (
     "repo string, issue_id string, number long, title string, body string, created_at timestamp, closed_at timestamp, "
     "state_reason string, comments long, labels array<string>, n_labels long, user_login string, user_type string, "
@@ -137,6 +140,41 @@ def dedupe_first_copy(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """Per (repo, id): the copy with the largest export position. An aggregation, so repeats collapse before the shuffle."""
+    fields = [c for c in copies.columns if c not in ("repo", "id")]
+    return copies.groupBy("repo", "id").agg(F.max_by(F.struct(*fields), "src_pos").alias("latest")).select("repo", "id", "latest.*")
+
+
+def resolution_by_horizon(raw: DataFrame, registry: Registry, anchors: Anchors, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Share of issues, open ones included, that were completed within each horizon, per repo and over all.
+
+    An issue counts for a horizon that had passed when the export was taken. The share among closed issues alone shows how
+    much a label from closed issues overstates it.
+    """
+    narrow = flatten_items(raw.where(F.col("repo").isin(registry.repos()))).select(
+        "repo", "id", "src_pos", "state", "state_reason", "created_at", "closed_at", "user_login", "user_type", "is_pull_request"
+    )
+    closed = F.col("state") == "closed"
+    kept = latest_copies(narrow).where(
+        ~F.col("is_pull_request") & (F.col("created_at") >= ts_literal(anchors.since))
+        & ~rules.is_bot(F.col("user_login"), F.col("user_type")) & ~(closed & F.col("state_reason").isNull())
+    )
+    age = rules.hours_between(F.col("created_at"), ts_literal(anchors.scraped_at))
+    within = rules.hours_between(F.col("created_at"), F.col("closed_at"))
+    sets = []
+    for hours in horizons:
+        seen = age >= hours
+        done = seen & closed & (F.col("state_reason") == rules.COMPLETED) & (within <= hours)
+        counts = {"issues": seen, "closed": seen & closed, "resolved": done}
+        sets.append(F.struct(F.lit(hours).alias("horizon_hours"), *[F.count_if(c).alias(name) for name, c in counts.items()]))
+    by_repo = kept.rollup("repo").agg(F.grouping("repo").alias("all"), F.array(*sets).alias("sets"))
+    rows = by_repo.select(F.when(F.col("all") == 1, "__all__").otherwise(F.col("repo")).alias("repo"), F.inline("sets"))
+    return rows.select(
+        "*", F.try_divide("resolved", "issues").alias("rate"), F.try_divide("resolved", "closed").alias("closed_only_rate")
+    )
+
+
 def with_horizon_label(flat: DataFrame, hours: int = rules.DEFAULT_HORIZON_HOURS) -> DataFrame:
     """Adds fractional hours to close and the horizon label."""
     ttc = rules.hours_between(F.col("created_at"), F.col("closed_at"))

@@ -12,6 +12,10 @@ scan over them; an exact percentile aggregate would hold a whole group in one ta
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,6 +159,32 @@ def calibration_report(scores: DataFrame, by: list[str] = RUN_SPLIT) -> DataFram
     return bins.withColumn("calibration_error", error)
 
 
+def calibrate_probabilities(scores: DataFrame, split: str = "test") -> DataFrame:
+    """(score_id, calibrated): each run's probabilities corrected by the best non-decreasing fit to its test outcomes.
+
+    Equal probabilities are first merged into one weighted point, and each run is fitted by Spark's isotonic regression,
+    which runs in a straight line between neighbouring points. A run without test rows gets nulls.
+    """
+    rows = scores.select(*RUN, "split", "score_id", "probability", F.col("target").cast("double").alias("target"))
+    points = rows.where(F.col("split") == split).groupBy(*RUN, "probability").agg(
+        F.avg("target").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")
+    ).checkpoint()
+    regression = IsotonicRegression(featuresCol="probability", labelCol="label", weightCol="weight", predictionCol="calibrated")
+
+    def corrected(run) -> DataFrame:
+        mine = (F.col("model") == run["model"]) & (F.col("seed") == run["seed"])
+        own = rows.where(mine).select("score_id", "probability")
+        if not run["tested"]:
+            return own.select("score_id", F.lit(None).cast("double").alias("calibrated"))
+        return regression.fit(points.where(mine)).transform(own).select("score_id", "calibrated")
+
+    runs = rows.groupBy(*RUN).agg(F.max(F.col("split") == split).alias("tested")).collect()  # one row per trained model
+    if not runs:
+        return rows.select("score_id", F.lit(None).cast("double").alias("calibrated"))
+    with ThreadPoolExecutor() as pool:
+        return reduce(DataFrame.unionByName, pool.map(corrected, runs))
+
+
 def weighted_log_loss(scores: DataFrame, by: list[str] = RUN_SPLIT, eps: float = 1e-7) -> DataFrame:
     """Class-weighted log loss per group, divided by the row count (not the weight sum)."""
     p = F.least(F.greatest(F.col("probability"), F.lit(eps)), F.lit(1 - eps))

@@ -40,10 +40,28 @@ def author_prior_count(train: DataFrame) -> DataFrame:
     return with_prior_count(rows).select("repo", "issue_id", "user_login", COUNT)
 
 
-def author_history(train: DataFrame) -> DataFrame:
+def author_history(train: DataFrame, partition: str | None = None) -> DataFrame:
     """One row per training row with an author: running count including the row itself."""
     rows = train.select("user_login", "created_at", "repo", "issue_id").where(F.col("user_login").isNotNull())
-    return segmented_scan(rows, ["user_login"], ORDER, op="sum", inclusive=True, out="author_count_through")
+    return segmented_scan(rows, ["user_login"], ORDER, op="sum", inclusive=True, out="author_count_through",
+                          partition=partition)
+
+
+def scan_partition_profile(train: DataFrame) -> DataFrame:
+    """The ranges in which the author history is computed: first row, rows, authors, and rows of the most prolific author."""
+    rows = author_history(train, partition="partition")
+    first = F.min(F.struct("user_login", "created_at", "repo", "issue_id")).alias("first")
+    authors = rows.groupBy("partition", "user_login").agg(F.count(F.lit(1)).alias("rows"), first).checkpoint()
+    hot = authors.groupBy("user_login").agg(F.sum("rows").alias("n")).orderBy(F.desc("n"), "user_login").limit(1).collect()
+    login = F.lit(hot[0]["user_login"] if hot else None).cast("string")
+    return authors.groupBy("partition").agg(
+        F.min("first").alias("first"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("authors"),
+        F.sum(F.when(F.col("user_login") == login, F.col("rows")).otherwise(0)).alias("hot_rows"),
+    ).select(
+        "partition", F.col("first.user_login").alias("first_login"), F.col("first.created_at").alias("first_created_at"),
+        F.col("first.repo").alias("first_repo"), F.col("first.issue_id").alias("first_issue_id"), "rows", "authors",
+        login.alias("hot_login"), "hot_rows",
+    )
 
 
 def with_asof_count(history: DataFrame, probes: DataFrame, out: str = COUNT) -> DataFrame:

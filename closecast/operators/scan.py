@@ -222,13 +222,15 @@ def segmented_scan(
     out: str = "running",
     inclusive: bool = True,
     num_partitions: int | None = None,
+    partition: str | None = None,
 ) -> DataFrame:
     """Adds column ``out``: ``op`` of ``value`` over earlier rows of the same ``by`` segment.
 
     ``order`` must break ties if the result should not depend on row order.
     With ``value=None`` the value is 1 per row, so ``op='sum'`` is a running
     count. Exclusive scans give 0 (sum) or null (min, max) on a segment's first row.
-    Keep ``df`` narrow: every column passes through the scan.
+    Keep ``df`` narrow: every column passes through the scan. ``partition`` names a column for the number of the range that a
+    row was scanned in.
     """
     if op not in _OPS:
         raise ValueError(f"op must be one of {_OPS}")
@@ -266,4 +268,4 @@ def segmented_scan(
     result = ranged.mapInPandas(
         _apply(list(by), val_col, op, out, inclusive, carries, out_type), T.StructType(fields)
     )
-    return result.drop(val_col, PID)
+    return (result.withColumnRenamed(PID, partition) if partition else result.drop(PID)).drop(val_col)

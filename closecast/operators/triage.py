@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closecast.functions import rules
 from closecast.models import network
 from closecast.models.bundle import Bundle
-from closecast.operators.cleaning import flatten_items
+from closecast.operators.cleaning import flatten_items, latest_copies
 from closecast.operators.features import raw_feature_frame
 from closecast.operators.gates import scope_caveat
 from closecast.sources.tables import Anchors, Registry, ts_literal
@@ -18,16 +18,14 @@ def open_issues(raw: DataFrame) -> DataFrame:
     """Issues that are open in their latest landed copy, with their unscaled features.
 
     Pull requests, automated authors and rows without a creation time are left out. The features are computed on the copies,
-    so only narrow rows are grouped; the latest copy is picked by an aggregation, so repeats collapse before the shuffle.
+    so only narrow rows are grouped.
     """
     keep = [
         "repo", "id", "src_pos", "issue_id", "title", "state", "created_at", "user_login", "user_type", "author_association",
         "is_pull_request",
     ]
     copies = raw_feature_frame(flatten_items(raw), keep)
-    fields = [c for c in copies.columns if c not in ("repo", "id")]
-    latest = copies.groupBy("repo", "id").agg(F.max_by(F.struct(*fields), "src_pos").alias("latest")).select("repo", "latest.*")
-    return latest.where(
+    return latest_copies(copies).where(
         (F.col("state") == "open") & ~F.col("is_pull_request") & F.col("created_at").isNotNull()
         & ~rules.is_bot(F.col("user_login"), F.col("user_type"))
     )

@@ -96,6 +96,11 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     return ops.class_balance(cleaned(spark, root))
 
 
+def resolution_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return ops.resolution_by_horizon(_items(spark, root), registry_at(spark, root), anchors_at(spark, root))
+
+
 def route_domain(spark: SparkSession, root: str) -> DataFrame:
     return ops.route_domain(cleaned(spark, root))
 
@@ -213,6 +218,30 @@ SELECT r.repo, CAST(count(s.id) AS BIGINT) AS items, CAST(count(DISTINCT s.id) A
 FROM repo_registry r LEFT JOIN sel s ON r.repo = s.repo CROSS JOIN m GROUP BY r.repo
 """
 
+RESOLUTION_BY_HORIZON_SQL = r"""
+WITH latest AS (
+  SELECT *, timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS created,
+         timezone('UTC', try_cast(closed_at AS TIMESTAMPTZ)) AS ended, "user".login AS login, "user"."type" AS kind
+  FROM issue_items WHERE repo IN (SELECT repo FROM repo_registry)
+  QUALIFY row_number() OVER (PARTITION BY repo, id ORDER BY src_pos DESC) = 1
+),
+kept AS (
+  SELECT repo, state = 'closed' AS shut, coalesce(state_reason = 'completed', false) AS done,
+         (epoch_us(timezone('UTC', scraped_at)) - epoch_us(created)) / 3600000000.0 AS age,
+         (epoch_us(ended) - epoch_us(created)) / 3600000000.0 AS took
+  FROM latest CROSS JOIN scrape_manifest
+  WHERE pull_request IS NULL AND created >= timezone('UTC', since_date) AND NOT (state = 'closed' AND state_reason IS NULL)
+    AND NOT (login IS NOT NULL AND (coalesce(kind = 'Bot', false)
+             OR regexp_matches(lower(login), '\[bot\]$|dependabot|github-actions|renovate|pre-commit-ci')))
+),
+c AS (
+  SELECT coalesce(repo, '__all__') AS repo, h AS horizon_hours, count(*) FILTER (age >= h) AS issues,
+         count(*) FILTER (age >= h AND shut) AS closed, count(*) FILTER (age >= h AND shut AND done AND took <= h) AS resolved
+  FROM kept CROSS JOIN (VALUES (24), (72), (168), (336), (720)) v(h) GROUP BY GROUPING SETS ((repo, h), (h))
+)
+SELECT *, resolved / nullif(issues, 0) AS rate, resolved / nullif(closed, 0) AS closed_only_rate FROM c
+"""
+
 OPEN_ISSUES_SQL = r"""
 WITH latest AS (
   SELECT *, timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS created, "user".login AS login, "user"."type" AS kind

@@ -118,6 +118,10 @@ def golden_f1_floor(spark: SparkSession, root: str) -> DataFrame:
     return gates.golden_f1_floor(load(spark, root, "golden_issues"))
 
 
+def calibrate_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    return ev.calibrate_probabilities(_scores(spark, root))
+
+
 def golden_release_gate(spark: SparkSession, root: str) -> DataFrame:
     """Decides from the fresh scores of the frozen issues whether the production model may ship."""
     configure(spark)

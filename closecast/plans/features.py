@@ -13,7 +13,8 @@ from closecast.functions import rules
 from closecast.operators import audit
 from closecast.operators import cleaning as clean
 from closecast.operators import features as feat
-from closecast.operators import history, sampling, weights
+from closecast.operators import drift, history, sampling, weights
+from closecast.operators.requests import validate_requests
 from closecast.plans.cleaning import SNAPSHOT_CTE, cleaned
 from closecast.session import configure, saved
 from closecast.sources.tables import anchors_at, load, registry_at
@@ -72,6 +73,19 @@ def author_history(spark: SparkSession, root: str) -> DataFrame:
     return saved(table, "author_history")
 
 
+def scan_partition_profile(spark: SparkSession, root: str) -> DataFrame:
+    return history.scan_partition_profile(_domain(spark, root, TRAIN))
+
+
+def request_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Compares each week's valid requests with the training issues, feature by feature."""
+    baseline = feature_rows(spark, root).where(F.col("domain") == TRAIN).checkpoint()
+    valid = validate_requests(load(spark, root, "prediction_requests")).where("is_valid")
+    week = F.to_date(F.date_trunc("week", "received_at")).alias("week")
+    requests = feat.raw_feature_frame(valid.withColumn("week", week), ["week", "repo", "author_association"]).checkpoint()
+    return drift.request_drift(requests, baseline)
+
+
 def asof_author_count(spark: SparkSession, root: str) -> DataFrame:
     return history.asof_author_count(_domain(spark, root, TRAIN), _domain(spark, root, OOD))
 

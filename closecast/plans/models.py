@@ -16,7 +16,7 @@ from closecast.models import dataset, ladder, learners
 from closecast.models.bundle import MODEL_VERSION, Bundle, Preprocessing, load_bundle, save_bundle
 from closecast.operators import cleaning as cleaning_ops
 from closecast.operators import evaluation as ev
-from closecast.operators import gates, history
+from closecast.operators import explain, gates, history
 from closecast.operators import requests as req
 from closecast.operators import sampling, scoring, triage
 from closecast.operators.features import FeatureSpec, model_columns, raw_feature_columns
@@ -238,6 +238,14 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     return scoring.predict(valid, bundle, registry_at(spark, root), ["request_id", "batch_id", "pos", "repo"])
 
 
+def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The three features that drove each valid request's prediction."""
+    bundle = load_bundle(spark, bundle_path(spark, root))
+    means = explain.feature_means(training_data(spark, root).matrix, bundle.spec.feature_order)
+    valid = req.validate_requests(load(spark, root, "prediction_requests")).where(F.col("is_valid"))
+    return explain.explain(scoring.serving_inputs(valid, bundle, ["request_id"]), bundle, means, ["request_id"])
+
+
 def serving_skew(spark: SparkSession, root: str) -> DataFrame:
     """Golden issues whose class through the serving path differs from the offline (training-rule) class."""
     configure(spark)

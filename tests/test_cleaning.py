@@ -23,6 +23,7 @@ CASES = [
     ("class_balance", cleaning.CLASS_BALANCE_SQL),
     ("route_domain", cleaning.ROUTE_DOMAIN_SQL),
     ("land_snapshot", cleaning.LAND_SNAPSHOT_SQL),
+    ("resolution_by_horizon", cleaning.RESOLUTION_BY_HORIZON_SQL),
 ]
 
 
