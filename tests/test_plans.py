@@ -58,3 +58,9 @@ def test_coverage_quotas_are_ordered_limits(spark, sf001):
 def test_batch_predictions_gather_no_batch(spark, sf0001):
     plan = _plan(models.predict_batches(spark, sf0001))
     assert "collect_list" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_no_text_crosses_a_shuffle(spark, sf001):
+    plan = _plan(features.text_features(spark, sf001))
+    above, shuffle, below = plan.partition("Exchange hashpartitioning")
+    assert shuffle and "body_length" in above and "body#" not in above and "body#" in below
