@@ -39,15 +39,22 @@ def build(rows: DataFrame, seed: int = 42, fraction: float = 0.2) -> TrainingDat
     train_domain = raw.where(F.col("domain") == "train")
     split = sampling.stratified_split(train_domain, seed=seed, fraction=fraction).checkpoint(eager=True)
     fitting = split.where(F.col("split") != TEST)
-    hist_source = fitting.select("user_login", "created_at")
     probes = split.where(F.col("split") == TEST).unionByName(
         raw.where(F.col("domain") == "ood").withColumn("split", F.lit(OOD))
     )
-    # one scan: prior counts of the fitting rows and as-of counts of the test and held-out rows
+    return fit(fitting, probes)
+
+
+def fit(fitting: DataFrame, probes: DataFrame) -> TrainingData:
+    """Fits the preprocessing on the rows ``fitting`` and gives them and the rows ``probes`` their model inputs.
+
+    Both need the column ``split`` and unscaled features; ``fitting`` has the splits 'train' and 'validation'.
+    """
+    # one scan: prior counts of the fitting rows and as-of counts of the others
     rows = history.with_history_counts(fitting, probes)
     fitted_rows = rows.where(F.col("split").isin(TRAIN, VALIDATION))
     vocab = feat.fit_vocabulary(fitting)
     scaler = feat.fit_scaler(fitted_rows)
     spec = feat.FeatureSpec.build(vocab, scaler)
     matrix = feat.assemble_from_raw(rows, spec, MATRIX_KEEP)
-    return TrainingData(matrix, spec, hist_source)
+    return TrainingData(matrix, spec, fitting.select("user_login", "created_at"))

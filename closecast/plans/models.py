@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.models import dataset, ladder, learners
+from closecast.models import dataset, experiments, ladder, learners
 from closecast.models.bundle import MODEL_VERSION, Bundle, Preprocessing, load_bundle, save_bundle
 from closecast.operators import cleaning as cleaning_ops
 from closecast.operators import evaluation as ev
@@ -20,6 +20,7 @@ from closecast.operators import explain, gates, history
 from closecast.operators import requests as req
 from closecast.operators import sampling, scoring, triage
 from closecast.operators.features import FeatureSpec, model_columns, raw_feature_columns
+from closecast.plans.cleaning import cleaned
 from closecast.plans.features import feature_rows
 from closecast.session import configure, is_written, source_path, work_path
 from closecast.sources import landing
@@ -174,6 +175,17 @@ def train_model_ladder(spark: SparkSession, root: str) -> DataFrame:
     return ladder.compare_ladder(landing.read_table(spark, path, scores.schema))
 
 
+def backtest_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Refits the production network at the start of each quarter on what was known then and scores that quarter."""
+    return experiments.backtest(feature_rows(spark, root).where(F.col("domain") == "train"), anchors_at(spark, root).horizon_hours)
+
+
+def text_model_gain(spark: SparkSession, root: str) -> DataFrame:
+    """What the words of title and body add to the logistic model."""
+    data = training_data(spark, root)
+    return experiments.text_gain(data.matrix, _features(data), cleaned(spark, root).select("repo", "issue_id", "title", "body"))
+
+
 def seed_sweep(spark: SparkSession, root: str, seeds=SEEDS, max_rounds: int = 300) -> DataFrame:
     """Boosted trees refitted per seed with a fresh validation split and the fixed seed-42 test split.
 
