@@ -241,7 +241,7 @@ long AS (
     body_has_code_block, body_has_stacktrace, body_has_url, hour_of_day, day_of_week, is_weekend, month
   ))
 ),
-ranked AS (  -- tied values share the mean of their ranks
+placed AS (  -- tied values share the mean of their ranks
   SELECT *, CASE WHEN v IS NOT NULL THEN rank() OVER (PARTITION BY repo, "column", v IS NULL ORDER BY v)
                  + (count(*) OVER (PARTITION BY repo, "column", v) - 1) / 2 END AS place
   FROM long
@@ -249,7 +249,7 @@ ranked AS (  -- tied values share the mean of their ranks
 a AS (
   SELECT repo, "column", count(v) AS rows, count(DISTINCT v) AS distinct_values, count(v) FILTER (target = 1) AS pos,
          count(v) FILTER (target = 0) AS neg, sum(place) FILTER (target = 1) AS places
-  FROM ranked GROUP BY repo, "column"
+  FROM placed GROUP BY repo, "column"
 )
 SELECT repo, "column", rows, distinct_values,
        CASE WHEN pos > 0 AND neg > 0 THEN (places - pos * (pos + 1) / 2) / (pos * neg) END AS auc,
