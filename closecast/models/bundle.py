@@ -31,6 +31,10 @@ def read_document(spark: SparkSession, path: str) -> dict:
     return json.loads(rows[0]["value"])
 
 
+def _read_history(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(HISTORY).parquet(f"{path}/author_history")
+
+
 @dataclass
 class Preprocessing:
     """What model inputs need besides the issue itself: vocabularies, scaler, column order and author history.
@@ -50,7 +54,7 @@ class Preprocessing:
     @staticmethod
     def load(spark: SparkSession, path: str) -> Preprocessing:
         spec = feat.FeatureSpec.from_json(json.dumps(read_document(spark, f"{path}/spec")))
-        return Preprocessing(spec, spark.read.schema(HISTORY).parquet(f"{path}/author_history"))
+        return Preprocessing(spec, _read_history(spark, path))
 
     def transform(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """Model inputs of new issues, from their unscaled text and time features.
@@ -86,6 +90,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
         "version": bundle.version,
         "best_epoch": bundle.best_epoch,
         "architecture": f"{len(bundle.spec.feature_order)}-64-32-1",
+        "spec": json.loads(bundle.spec.to_json()),
         "weights": network.state_to_json(bundle.state),
     }
     history_rows = spark.createDataFrame([], HISTORY) if bundle.history is None else bundle.history
@@ -96,6 +101,6 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     document = read_document(spark, f"{path}/network")
-    fitted = Preprocessing.load(spark, f"{path}/preprocessing")
-    return Bundle(fitted.spec, network.state_from_json(document["weights"]), document["model"], document["version"],
-                  int(document["best_epoch"]), fitted.history)
+    spec = feat.FeatureSpec.from_json(json.dumps(document["spec"]))
+    return Bundle(spec, network.state_from_json(document["weights"]), document["model"], document["version"],
+                  int(document["best_epoch"]), _read_history(spark, f"{path}/preprocessing"))

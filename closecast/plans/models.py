@@ -30,12 +30,9 @@ SEEDS = (42, 123, 256, 789, 1001)
 
 
 def snapshot_key(spark: SparkSession, root: str) -> tuple:
-    """Names the present state of a snapshot: its folder, and count and latest change of the files of its landed items."""
-    file = F.col("_metadata")
-    state = load(spark, root, "issue_items").select(
-        file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("changed")
-    ).distinct().agg(F.count("path").alias("files"), F.sum("size").alias("size"), F.max("changed").alias("changed"))
-    return root, *state.collect()[0]
+    """Names the present state of a snapshot: its folder, the number of landed items and their files' latest change."""
+    changed = F.max("_metadata.file_modification_time")
+    return root, *load(spark, root, "issue_items").agg(F.count(F.lit(1)), changed).collect()[0]
 
 
 def training_data(spark: SparkSession, root: str, seed: int = 42) -> dataset.TrainingData:
