@@ -13,6 +13,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +54,12 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 
 def cell_keys(unit: np.ndarray, tables: int = TABLES, neighbours: int = NEIGHBOURS) -> np.ndarray:
-    """Keys of each vector's cells in all tables: its own and those of the nearest neighbouring points."""
+    """Keys of each vector's cells in all tables: its own and those of the nearest neighbouring points.
+
+    The length of the vectors is part of the keys, so that only vectors of one length share a cell.
+    """
     rng = np.random.default_rng(SEED)
+    of_length = np.uint64(unit.shape[1]) << np.uint64(40)
     keys = []
     for _ in range(tables):
         x = unit @ rng.standard_normal((unit.shape[1], DIMENSIONS))
@@ -62,7 +67,7 @@ def cell_keys(unit: np.ndarray, tables: int = TABLES, neighbours: int = NEIGHBOU
         own = nearest_e8(x)
         closest = np.argpartition(-((x - own) @ SHORTEST.T), neighbours, axis=1)[:, :neighbours]
         points = np.concatenate([own[:, None], own[:, None] + SHORTEST[closest]], axis=1)
-        keys.append(((2 * points).astype(np.int64).astype(np.uint64) * mixer).sum(axis=2))
+        keys.append(((2 * points).astype(np.int64).astype(np.uint64) * mixer).sum(axis=2) + of_length)
     return np.concatenate(keys, axis=1).view(np.int64)
 
 
@@ -73,11 +78,13 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch):
-            keys = cell_keys(_unit(batch.column("vector")))
+        lengths = pc.list_value_length(batch.column("vector"))
+        for length in pc.unique(lengths):
+            rows = batch.filter(pc.equal(lengths, length))
+            keys = cell_keys(_unit(rows.column("vector")))
             n = keys.shape[1]
             row = np.repeat(np.arange(len(keys)), n)
-            columns = [batch.column(c).take(pa.array(row)) for c in ("node", "copies", "vector")]
+            columns = [rows.column(c).take(pa.array(row)) for c in ("node", "copies", "vector")]
             cells = pa.FixedSizeListArray.from_arrays(keys[row].reshape(-1), n).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*columns, cells, pa.array(keys.reshape(-1))], ["node", "copies", "vector", "cells", "shard"]
@@ -117,8 +124,9 @@ def _compare(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[p
 def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE, part_rows: int = PART_ROWS) -> DataFrame:
     """Links vectors with a cosine of at least ``min_cosine`` and names the groups they form.
 
-    Needs ``vec_id`` (unique) and ``embedding``, all of one length; further columns are ignored. Equal vectors are compared
-    once for all of them. A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing.
+    Needs ``vec_id`` (unique) and ``embedding``; further columns are ignored. Equal vectors are compared once for all of
+    them. A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Vectors of
+    different lengths never link with each other.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest vec_id of the group) and ``kept`` for the first of each group.
     """

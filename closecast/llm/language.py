@@ -2,7 +2,8 @@
 
 Every known word votes with its log frequency in each language. A word that is not in the tables is
 looked up by its character n-grams of the greatest length of which any is known, at a discount for
-each step down. The tables come from a bounded sample of labelled documents.
+each step down. The tables come from a bounded sample of labelled documents, drawn for each language by itself,
+so that a rare one is learned as well as a frequent one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.session import saved
@@ -26,9 +27,10 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 # What a word's vote counts when it is found as a whole (0) or else only by n-grams of each length, in the order of the search.
 DISCOUNT = {0: 1.0, 4: 0.5, 3: 0.35, 2: 0.2, 1: 0.1}
-TRAINING_ROWS = 3_000
-# Words and n-grams that the tables keep, the most frequent ones first.
-TABLE_ENTRIES = 60_000
+# Distinct texts of each language that are learned from.
+TRAINING_TEXTS = 1_000
+# Entries of each kind that the tables keep for each language, its most frequent ones first.
+TABLE_ENTRIES = 5_000
 # Words whose votes a worker remembers, and words of a text that are looked up at a time.
 REMEMBERED_WORDS = 1_000_000
 WORDS_AT_A_TIME = 50_000
@@ -145,14 +147,26 @@ def predictor(model: LanguageModel) -> Predictor:
     return held[0]
 
 
-def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learns from at most ``training_rows`` rows with ``text`` and ``lang``, chosen by a hash of their text."""
+def fit_language(
+    labelled: DataFrame, training_texts: int = TRAINING_TEXTS, table_entries: int = TABLE_ENTRIES
+) -> LanguageModel:
+    """Learns from at most ``training_texts`` texts of each language, chosen by a hash of the text.
+
+    Needs ``text`` and ``lang``; rows with null in either are left out. Repeated rows count once. Of equally frequent
+    entries at the bound of ``table_entries``, those first in binary order stay.
+    """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
         "lang is not null and text is not null"
     )
-    chosen = F.broadcast(rows.select(F.xxhash64("text").alias("order")).orderBy("order").limit(training_rows)
-                         .agg(F.max("order").alias("last")))
-    sample = saved(rows.join(chosen, F.xxhash64("text") <= F.col("last")).drop("last").limit(training_rows), "language")
+    first = Window.partitionBy("lang").orderBy("order")
+    last = (
+        rows.select("lang", F.xxhash64("text").alias("order")).distinct()
+        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= training_texts)
+        .groupBy("lang").agg(F.max("order").alias("last"))
+    )
+    # One row per language, as in the model itself.
+    chosen = rows.join(F.broadcast(last), "lang").where(F.xxhash64("text") <= F.col("last"))
+    sample = saved(chosen.select("text", "lang").distinct(), "language")
     counts = saved(
         sample.repartition("text").mapInArrow(_count_entries, "lang string, kind int, entry string, times long")
         .groupBy("kind", "entry", "lang").agg(F.sum("times").alias("times")),
@@ -162,9 +176,11 @@ def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Lan
     for r in counts.groupBy("kind", "lang").agg(F.sum("times").alias("n")).collect():
         totals[r["kind"]][r["lang"]] = r["n"]
     languages, tables = sorted({lang for t in totals.values() for lang in t}), {n: {} for n in DISCOUNT}
-    frequent = counts.groupBy("kind", "entry").agg(
+    place = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("times"), "entry"))
+    kept = counts.withColumn("place", place).where(F.col("place") <= table_entries).select("kind", "entry").distinct()
+    frequent = counts.join(kept, ["kind", "entry"]).groupBy("kind", "entry").agg(
         F.sum("times").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("times")
-    ).where("n > 1").orderBy(F.desc("n"), "kind", "entry").limit(TABLE_ENTRIES)
+    ).where("n > 1")
     of_language = {n: np.array([totals[n][lang] for lang in languages], np.float64) + 1 for n in tables}
     for r in frequent.collect():
         times = np.array([r["times"].get(lang, 0) for lang in languages])
@@ -174,7 +190,10 @@ def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Lan
 
 
 def detected_language(model: LanguageModel, text: str = "text") -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1); a null text or one without letters is ``und`` with score 0."""
+    """Struct of ``lang`` and ``score`` (0 to 1); a null text or one without letters is ``und`` with score 0.
+
+    Every row gets its own result; of equally likely languages the first in alphabetical order is taken.
+    """
 
     @F.arrow_udf("lang string, score double")
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,8 +1,11 @@
 """License notices in documents, found by ordered signature rules with DataFrame operations only.
 
 A rule is a regular expression over a text's words, a keyword and a priority. The keyword is a whole
-word of everything that the rule matches. Each keyword found among a text's words brings in its own rules. Of detections that lie within each other only the outer one counts, and of several on the same words
-the one with the best priority.
+word of everything that the rule matches. Each keyword found among a text's words brings in its own rules. Of
+detections that lie within each other only the outer one counts, and of several on the same words the one with the
+best priority.
+
+Texts are split into words once: a table keeps how many each has and, where a keyword is among them, the words.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ from pyspark.sql import functions as F
 
 from closecast.llm.license_notices import notice_signatures
 from closecast.llm.lines import ascii_lower
+from closecast.session import saved
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Phrases that name a license by themselves, and their labels.
 BASE = {
@@ -94,23 +97,39 @@ def _rule_table(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(rows), schema)))
 
 
+def _read_words(docs: DataFrame) -> DataFrame:
+    """Per row ``doc_id``, ``text_hash``, ``n_words``, its ``keywords`` and, if it has any, its ``words`` between single spaces."""
+    keywords = F.array(*[F.lit(k) for k in sorted({rule[1] for rule in signature_rules()})])
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    read = (
+        docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
+                    F.trim(F.regexp_replace(ascii_lower(text), f"{SEPARATOR}+", " ")).alias("words"))
+        .withColumn("parts", F.split("words", " "))
+        .withColumn("keywords", F.array_intersect("parts", keywords))
+    )
+    return saved(
+        read.select(
+            "doc_id", "text_hash", F.when(F.col("words") == "", 0).otherwise(F.size("parts")).cast("long").alias("n_words"),
+            "keywords", F.when(F.size("keywords") > 0, F.concat(F.lit(" "), "words", F.lit(" "))).alias("words"),
+        ),
+        "license-words",
+    )
+
+
 def license_detections(docs: DataFrame) -> DataFrame:
     """Every place where a rule matches, before any is suppressed.
 
     Returns ``doc_id``, ``text_hash``, ``label``, ``priority``, ``confidence``, ``is_base`` and the first and last word
     of the match (``start``, ``end``, words counted from 0).
     """
-    keywords = F.array(*[F.lit(k) for k in sorted({rule[1] for rule in signature_rules()})])
-    text = F.col("text").cast("string")
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(text), f"{SEPARATOR}+", " ")), F.lit(" "))
-    candidates = (
-        docs.select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
-        # an inner explode would also filter by its array and so compute the words twice
-        .withColumn("keyword", F.explode_outer(F.array_intersect(F.split("words", " "), keywords)))
-    )
+    return _detections(_read_words(docs))
+
+
+def _detections(read: DataFrame) -> DataFrame:
     # Each match is marked at both ends, so that the marked words tell where it lies.
     marked = (
-        candidates.join(F.broadcast(_rule_table(docs.sparkSession)), "keyword")
+        read.select("doc_id", "text_hash", "words", F.explode("keywords").alias("keyword"))
+        .join(F.broadcast(_rule_table(read.sparkSession)), "keyword")
         .withColumn("pattern", F.concat(F.lit("(?<= )("), "pattern", F.lit(")(?= )")))
         .where("words rlike pattern")
         .withColumn("marked", F.expr(r"split(trim(regexp_replace(words, pattern, '\u0001$1\u0002')), ' ')"))
@@ -135,9 +154,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     row = ["doc_id", "text_hash"]
     before = Window.partitionBy(*row).orderBy("start", F.desc("end"), "priority").rowsBetween(Window.unboundedPreceding, -1)
-    base = F.col("is_base")
+    base, read = F.col("is_base"), _read_words(docs)
     found = (
-        license_detections(docs)
+        _detections(read)
         .withColumn("counts", F.coalesce(F.max("end").over(before) < F.col("end"), F.lit(True)))
         .groupBy(*row)
         .agg(
@@ -150,11 +169,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("doc_id", "found_id")
     )
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counted = docs.select(
-        "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-    )
+    counted = read.select("doc_id", "text_hash", "n_words")
     none = F.array().cast("array<string>")
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (counted["text_hash"] == found["text_hash"])
     return counted.join(found, same, "left").select(

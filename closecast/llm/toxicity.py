@@ -47,10 +47,10 @@ STEM_CHARS = range(4, 9)
 
 TRAINING_ROWS = 12_000
 # A unit joins the lexicon if enough toxic documents hold it (a number and a share of them), and hardly any clean ones.
+# Since each unit needs that share, the lexicon has at most 1 / MIN_REACH times the units of an average toxic document.
 MIN_DOCUMENTS = 5
 MIN_REACH = 0.01
 MIN_SHARE = 0.9
-LEXICON_UNITS = 20_000
 LEAST_WORD = r"array_min(transform(filter(split(lower(text), '[^\\p{L}]+'), w -> length(w) >= 8), w -> xxhash64(w)))"
 
 Rules = dict[tuple[int, int], tuple[int, int]]
@@ -179,8 +179,9 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learns from at most ``training_rows`` labelled documents, chosen by a hash of their ids.
 
-    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; rows with null in either are left out). Without labelled
-    documents the grammar's own words and weights remain.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; rows with null in either are left out). Repeated rows count as
+    often as they come for the weights, and once for the lexicon. Without labelled documents the grammar's own words
+    and weights remain.
     """
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
@@ -195,7 +196,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         apart.mapInArrow(_units, "unit string, toxic long, clean long")
         .groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= max(MIN_DOCUMENTS, MIN_REACH * n_toxic)) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("clean"))))
-        .orderBy(F.desc("toxic"), "unit").limit(LEXICON_UNITS)
     )
     units = [r["unit"] for r in lexicon.select("unit").collect()]
     model = ToxicityModel({u for u in units if u[-1] != "*"}, {u[:-1] for u in units if u[-1] == "*"})

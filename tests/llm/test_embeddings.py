@@ -23,7 +23,7 @@ def test_links_equal_all_pairs(spark):
     x[50:60] = x[50]
     x[60] = 3 * x[50]
     rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
-    odd = [None, [0.0] * 32, [float("nan")] * 32, [float("inf"), *[1.0] * 31], [None, *[1.0] * 31], []]
+    odd = [None, [1.0] * 31, [1e-9, 2.0], [0.0] * 32, [float("nan")] * 32, [float("inf"), *[1.0] * 31], [None, *[1.0] * 31], []]
     rows += [(1000 + i, v) for i, v in enumerate(odd)]
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95 - 1e-12

@@ -28,6 +28,17 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert spark.createDataFrame([(long,)], "text string").select(detected_language(model).lang).first()[0] == "aa"
 
 
+def test_rare_language_keeps_its_words(spark):
+    rng = random.Random(4)
+    train = [(text_in("aa", rng), "aa") for _ in range(400)] + [(text_in("bb", rng), "bb") for _ in range(8)]
+    train += [(train[0][0], "aa")] * 500  # one text that is repeated very often
+    df = spark.createDataFrame(train, "text string, lang string")
+    model = fit_language(df, training_texts=30, table_entries=200)
+    new = [(text_in(lang, rng, 12), lang) for lang in ("aa", "bb") for _ in range(40)]
+    found = spark.createDataFrame(new, "text string, lang string").select("lang", detected_language(model).alias("found"))
+    assert sum(r.lang == r.found.lang for r in found.collect()) >= 0.97 * len(new)
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([("words",)], "text string").selectExpr("text", "cast(null as string) as lang")
     assert df.select(detected_language(fit_language(df)).alias("found")).first().found.lang == "und"
