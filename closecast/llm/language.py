@@ -29,6 +29,8 @@ WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = {0: 1.0, 4: 0.5, 3: 0.35, 2: 0.2, 1: 0.1}
 # Distinct texts of each language that are learned from.
 TRAINING_TEXTS = 1_000
+# Parts in which the texts of a language are ranked before the first ones of all parts are, so that no task ranks a whole language.
+SLICES = 256
 # Entries of each kind that the tables keep for each language, its most frequent ones first.
 TABLE_ENTRIES = 5_000
 # Words whose votes a worker remembers, and words of a text that are looked up at a time.
@@ -158,12 +160,11 @@ def fit_language(
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
         "lang is not null and text is not null"
     )
-    first = Window.partitionBy("lang").orderBy("order")
-    last = (
-        rows.select("lang", F.xxhash64("text").alias("order")).distinct()
-        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= training_texts)
-        .groupBy("lang").agg(F.max("order").alias("last"))
-    )
+    firsts = rows.select("lang", F.xxhash64("text").alias("order")).distinct().withColumn("slice", F.pmod("order", F.lit(SLICES)))
+    for group in (["lang", "slice"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        firsts = firsts.withColumn("place", place).where(F.col("place") <= training_texts)
+    last = firsts.groupBy("lang").agg(F.max("order").alias("last"))
     # One row per language, as in the model itself.
     chosen = rows.join(F.broadcast(last), "lang").where(F.xxhash64("text") <= F.col("last"))
     sample = saved(chosen.select("text", "lang").distinct(), "language")
