@@ -64,6 +64,29 @@ def test_both_forms_and_bad_exports(spark, tmp_path):
             read_raw(spark, str(folder)).collect()
 
 
+def test_arrays_are_read_in_splits(spark, tmp_path):
+    # made-up export items with braces, quotes and backslashes in their texts
+    texts = ["}", "{", '"}', "\\", '\\"{', "a}, {", "é]}", "", "}" * 40, "x" * 900]
+    items = [{"id": i, "title": texts[i % 10], "user": {"login": texts[i % 7], "type": "User"}} for i in range(200)]
+    (tmp_path / "o__one.json").write_text(json.dumps(items, ensure_ascii=False))
+    (tmp_path / "o__none.json").write_text("[ ]\n")
+    for split in (400, 1 << 27):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            got = read_raw(spark, str(tmp_path)).select("repo", "src_pos", "id", "title", "user.login", F.input_file_name().alias("part")).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        rows = sorted(got, key=lambda r: r.src_pos)
+        assert [(r.repo, r.id, r.title, r.login) for r in rows] == [("o/one", i["id"], i["title"], i["user"]["login"]) for i in items]
+        assert split > 400 or len({r.part for r in rows}) > 5
+    for i, bad in enumerate(['[{"id": 1},]', '[{"id": 1} {"id": 2}]', '[{"id": 1}[]', '[{"id": 1}}, {"id": 2]', '[', '[{"id": 1}, 2]', '[{"id": "1}]', '[[{"id": 1}]]']):
+        folder = tmp_path / f"bad-{i}"
+        folder.mkdir()
+        (folder / "o__bad.json").write_text(bad)
+        with pytest.raises(Exception, match="not valid JSON: o__bad.json"):
+            read_raw(spark, str(folder)).collect()
+
+
 def test_posts(spark):
     # made-up request bodies for the test
     good = {"title": "a", "repo": "o/r", "author_association": "NONE", "user_login": "u", "created_at": "2025-01-01T00:00:00Z"}
