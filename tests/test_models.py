@@ -112,3 +112,13 @@ def test_group_weights_count_every_repo_alike(planted):
     )
     loss = F.avg(F.abs(F.col("target") - F.col("probability")))
     assert weighted.agg(loss).collect()[0][0] < plain.agg(loss).collect()[0][0]
+
+
+def test_a_fit_has_no_more_tasks_than_its_rows_fill(spark, planted, monkeypatch):
+    fitted = []
+    fit = learners.GBTClassifier.fit
+    monkeypatch.setattr(learners.GBTClassifier, "fit", lambda self, rows: fitted.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    learners.fit_boosted(planted.repartition(30), ["a", "b", "noise"], max_rounds=2)
+    monkeypatch.setattr(learners, "TASK_ROWS", 600)
+    learners.fit_boosted(planted.repartition(30), ["a", "b", "noise"], max_rounds=2)
+    assert set(fitted) == {1, 3}  # 1,800 training rows
