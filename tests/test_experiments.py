@@ -34,3 +34,14 @@ def test_words_that_decide_the_label(spark):
     assert len(got) == 6 and {r.rows for r in got.values()} == {100}
     assert all(got[name, split].f1 == 1 and got[name, split].p_at_20 == 1 for name in ("text", "both") for split in ("test", "ood"))
     assert got["structural", "test"].f1 < 0.9
+
+
+def test_text_models_are_fitted_in_few_tasks(spark, monkeypatch):
+    # made-up issue texts
+    rows = [("o/r", str(i), ["train", "validation", "test", "ood"][i % 4], int(i % 3 == 0), float(i % 7)) for i in range(200)]
+    matrix = spark.createDataFrame(rows, "repo string, issue_id string, split string, target int, a double").repartition(20)
+    tasks, fit = [], experiments.learners.fit_logistic
+    monkeypatch.setattr(experiments.learners, "fit_logistic", lambda data, columns: tasks.append(data.rdd.getNumPartitions()) or fit(data, columns))
+    monkeypatch.setattr(experiments.learners, "TASK_ROWS", 70)
+    experiments.text_gain(matrix, ["a"], matrix.select("repo", "issue_id", matrix.split.alias("title"), matrix.split.alias("body")))
+    assert tasks == [3, 3, 3]
