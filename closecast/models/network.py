@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,13 +75,14 @@ def forward(params: list[np.ndarray], x: np.ndarray, rng=None, dropout: float =
     n_layers = len(params) // 2
     for li in range(n_layers):
         w, b = params[2 * li], params[2 * li + 1]
-        z = h @ w + b
+        z = h @ w
+        z += b
         if li < n_layers - 1:
             a = np.maximum(z, 0.0)
             mask = None
             if rng is not None and dropout > 0:
-                mask = (rng.random(a.shape) >= dropout) / (1.0 - dropout)
-                a = a * mask
+                mask = (rng.random(a.shape) >= dropout) * (1.0 / (1.0 - dropout))
+                a *= mask
             cache.append((h, z, mask))
             h = a
         else:
@@ -102,24 +103,25 @@ def loss_terms(z: np.ndarray, y: np.ndarray, w: np.ndarray, pos_weight: float) -
     return w * (pos_weight * y * softplus(-z) + (1 - y) * softplus(z))
 
 
-def gradients(params, cache, z, y, w, pos_weight):
-    """Gradients of the mean weighted loss over the batch."""
+def gradients(params, cache, z, y, w, pos_weight, out=None):
+    """Gradients of the mean weighted loss over the batch, written to the arrays ``out`` if given."""
     n = len(y)
     s = sigmoid(z)
     dz = w * (pos_weight * y * (s - 1.0) + (1 - y) * s) / n
-    grads = [None] * len(params)
+    grads = out or [np.empty_like(p) for p in params]
     delta = dz[:, None]
     n_layers = len(params) // 2
     for li in reversed(range(n_layers)):
         h_in, z_pre, mask = cache[li]
-        grads[2 * li] = h_in.T @ delta
-        grads[2 * li + 1] = delta.sum(axis=0)
+        np.matmul(h_in.T, delta, out=grads[2 * li])
+        np.add.reduce(delta, axis=0, out=grads[2 * li + 1])
         if li > 0:
             back = delta @ params[2 * li].T
             prev_h, prev_z, prev_mask = cache[li - 1]
             if prev_mask is not None:
-                back = back * prev_mask
-            delta = back * (prev_z > 0)
+                back *= prev_mask
+            back *= prev_z > 0
+            delta = back
     return grads
 
 
@@ -143,85 +145,85 @@ class NetworkState:
         return _unflatten(self.params, self.shapes)
 
 
-def _shard_arrays(pdf: pd.DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
-    x_all = pdf[features].to_numpy(dtype=np.float64)
-    y_all = pdf["_label"].to_numpy(dtype=np.float64)
-    w_all = pdf["_weight"].to_numpy(dtype=np.float64)
-    is_val = pdf["_is_val"].to_numpy(dtype=bool)
-    return x_all, y_all, w_all, is_val
+def _pack(features: list[str]):
+    """Turns the rows of a shard into blocks: the arrays of an Arrow batch, as bytes, in one row."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, y, w = pdf[features].to_numpy(dtype=np.float64), pdf["_label"].to_numpy(np.float64), pdf["_weight"].to_numpy(np.float64)
+            val = pdf["_is_val"].to_numpy(dtype=bool)
+            arrays = {"x": x[~val], "y": y[~val], "weight": w[~val], "val_x": x[val], "val_y": y[val]}
+            yield pd.DataFrame({"_shard": pdf["_shard"].iloc[:1].to_numpy()} | {name: [a.tobytes()] for name, a in arrays.items()})
+
+    return run
 
-def _val_loss(flat: np.ndarray, shapes, x_all, y_all, is_val, pos_weight: float) -> tuple[float, int]:
-    """Summed validation loss of the given parameters (class weight only, dropout off) and its row count."""
-    if not is_val.any():
-        return 0.0, 0
-    zv, _ = forward(_unflatten(flat, shapes), x_all[is_val])
-    return float(loss_terms(zv, y_all[is_val], np.ones(int(is_val.sum())), pos_weight).sum()), int(is_val.sum())
+
+BLOCK_SCHEMA = "_shard int, x binary, y binary, weight binary, val_x binary, val_y binary"
+
+
+def _val_loss(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, pos_weight: float) -> float:
+    """Summed validation loss of the given parameters (class weight only, dropout off)."""
+    z, _ = forward(params, x)
+    return float(loss_terms(z, y, np.ones(len(y)), pos_weight).sum())
 
 
 def _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight, seed, lr, batch_size, dropout):
-    """Seeded shuffled mini-batch Adam, once over a block of training rows."""
+    """Seeded shuffled mini-batch Adam, once over a block of training rows.
+
+    A step handles few rows, so allocating its arrays would cost more than the arithmetic: parameters, moments and gradients
+    are updated in place, and the layers are views of them.
+    """
     flat, m, v = flat.copy(), m.copy(), v.copy()
     n = len(y)
     if n:
         rng = np.random.default_rng(seed)
         order = rng.permutation(n)
+        x, y, w = x[order], y[order], w[order]
+        g, change, size = np.empty_like(flat), np.empty_like(flat), np.empty_like(flat)
+        params, grads = _unflatten(flat, shapes), _unflatten(g, shapes)
         for start in range(0, n, batch_size):
-            idx = order[start:start + batch_size]
-            p_arr = _unflatten(flat, shapes)
-            z, cache = forward(p_arr, x[idx], rng=rng, dropout=dropout)
-            g = _flatten(gradients(p_arr, cache, z, y[idx], w[idx], pos_weight))
+            part = slice(start, start + batch_size)
+            z, cache = forward(params, x[part], rng=rng, dropout=dropout)
+            gradients(params, cache, z, y[part], w[part], pos_weight, out=grads)
             step += 1
-            m = BETA1 * m + (1 - BETA1) * g
-            v = BETA2 * v + (1 - BETA2) * g * g
-            m_hat = m / (1 - BETA1 ** step)
-            v_hat = v / (1 - BETA2 ** step)
-            flat = flat - lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
+            m *= BETA1
+            m += np.multiply(g, 1 - BETA1, out=change)
+            np.multiply(g, 1 - BETA2, out=size)
+            size *= g
+            v *= BETA2
+            v += size
+            np.divide(m, 1 - BETA1 ** step, out=change)
+            change *= lr
+            np.divide(v, 1 - BETA2 ** step, out=size)
+            np.sqrt(size, out=size)
+            size += ADAM_EPS
+            change /= size
+            flat -= change
     return flat, m, v, step
 
 
-def _epoch_fn(state: NetworkState, features: list[str], pos_weight: float, seed: int, epoch: int,
-              lr: float, batch_size: int, dropout: float):
-    shapes = state.shapes
+def _epoch_fn(state: NetworkState, pos_weight: float, seed: int, epoch: int, lr: float, batch_size: int, dropout: float):
+    shapes, d = state.shapes, state.shapes[0][0]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(blocks: Iterator[Row]) -> Iterator[tuple]:
+        """The state after one pass over a shard, weighted by its training rows, and the loss of the incoming parameters."""
         flat, m, v, step = state.params, state.m, state.v, state.step
-        shard, rows, val_sum, val_n = None, 0, 0.0, 0
-        for block, pdf in enumerate(batches):
-            if pdf.empty:
-                continue
-            shard = int(pdf["_shard"].iloc[0])
-            x_all, y_all, w_all, is_val = _shard_arrays(pdf, features)
-            # validation loss of the incoming parameters
-            block_sum, block_n = _val_loss(state.params, shapes, x_all, y_all, is_val, pos_weight)
-            val_sum, val_n = val_sum + block_sum, val_n + block_n
-            train = ~is_val
-            rows += int(train.sum())
-            flat, m, v, step = _train_epoch(flat, m, v, step, shapes, x_all[train], y_all[train], w_all[train],
-                                            pos_weight, [seed, epoch, shard, block], lr, batch_size, dropout)
-        if shard is not None:
-            yield pd.DataFrame({
-                "shard": [shard], "rows": [rows], "steps": [step - state.step],
-                "params": [flat.tobytes()], "m": [m.tobytes()], "v": [v.tobytes()],
-                "val_sum": [val_sum], "val_n": [val_n],
-            })
+        rows, val_sum, val_n = 0, 0.0, 0
+        for number, block in enumerate(blocks):
+            y, w, val_y = (np.frombuffer(block[name], dtype=np.float64) for name in ("y", "weight", "val_y"))
+            x, val_x = (np.frombuffer(block[name], dtype=np.float64).reshape(-1, d) for name in ("x", "val_x"))
+            if len(val_y):
+                val_sum, val_n = val_sum + _val_loss(state.arrays(), val_x, val_y, pos_weight), val_n + len(val_y)
+            rows += len(y)
+            flat, m, v, step = _train_epoch(flat, m, v, step, shapes, x, y, w, pos_weight,
+                                            [seed, epoch, block["_shard"], number], lr, batch_size, dropout)
+        yield rows, step - state.step, val_sum, val_n, flat * rows, m * rows, v * rows
 
     return run
 
 
-EPOCH_SCHEMA = "shard int, rows long, steps long, params binary, m binary, v binary, val_sum double, val_n long"
-
-
-def _weighted(r) -> tuple:
-    n = r["rows"]
-    return (
-        n, r["steps"], r["val_sum"], r["val_n"],
-        np.frombuffer(r["params"], dtype=np.float64) * n,
-        np.frombuffer(r["m"], dtype=np.float64) * n,
-        np.frombuffer(r["v"], dtype=np.float64) * n,
-    )
-
-
 def _add_states(a: tuple, b: tuple) -> tuple:
     return (a[0] + b[0], max(a[1], b[1]), a[2] + b[2], a[3] + b[3], a[4] + b[4], a[5] + b[5], a[6] + b[6])
 
@@ -235,7 +237,10 @@ class FitResult:
 
 def prepare_shards(train: DataFrame, val: DataFrame, features: list[str], label: str, weight: Column,
                    seed: int, shards: int = SHARDS) -> DataFrame:
-    """Training and validation rows hashed into shards, one partition per shard in a seeded order, materialised."""
+    """Training and validation rows hashed into shards, one partition per shard in a seeded order, materialised.
+
+    Every epoch reads them, so they are written as blocks of arrays that need no conversion.
+    """
     key = [F.col("repo"), F.col("issue_id")]
     cols = [*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_label")]
     cols.append(seeded_hash(seed, "order", *key).alias("_order"))
@@ -243,7 +248,8 @@ def prepare_shards(train: DataFrame, val: DataFrame, features: list[str], label:
                       F.pmod(seeded_hash(seed, "shard", *key), F.lit(shards)).cast("int").alias("_shard"))
     va = val.select(*cols, F.lit(1.0).alias("_weight"), F.lit(True).alias("_is_val"),
                     F.pmod(seeded_hash(seed, "shard", *key), F.lit(shards)).cast("int").alias("_shard"))
-    return tr.unionByName(va).repartitionById(shards, "_shard").sortWithinPartitions("_order").checkpoint(eager=True)
+    placed = tr.unionByName(va).repartitionById(shards, "_shard").sortWithinPartitions("_order")
+    return placed.mapInPandas(_pack(features), BLOCK_SCHEMA).checkpoint(eager=True)
 
 
 def fit(data: DataFrame, features: list[str], pos_weight: float, seed: int, max_epochs: int = MAX_EPOCHS,
@@ -251,19 +257,16 @@ def fit(data: DataFrame, features: list[str], pos_weight: float, seed: int, max_
         dropout: float = DROPOUT) -> FitResult:
     """Trains on prepared shards; returns the state of the epoch with the lowest validation loss."""
     state = NetworkState.fresh(len(features), seed)
-    shard_batch = max(1, batch_size // data.rdd.getNumPartitions())
+    blocks = data.rdd
+    shard_batch = max(1, batch_size // blocks.getNumPartitions())
     best_loss, best_epoch, best_state = math.inf, 0, state
     since = 0
     losses: list[float] = []
     for epoch in range(1, max_epochs + 2):
-        shard_states = data.mapInPandas(
-            _epoch_fn(state, features, pos_weight, seed, epoch, lr, shard_batch, dropout), EPOCH_SCHEMA
-        )
+        shard_states = blocks.mapPartitions(_epoch_fn(state, pos_weight, seed, epoch, lr, shard_batch, dropout))
         # Sum row-weighted states in a tree on the executors; the driver receives one partial sum.
         zero = (0, 0, 0.0, 0, np.zeros_like(state.params), np.zeros_like(state.params), np.zeros_like(state.params))
-        rows, steps, val_sum, val_n, p_sum, m_sum, v_sum = shard_states.rdd.map(_weighted).treeAggregate(
-            zero, _add_states, _add_states, depth=2
-        )
+        rows, steps, val_sum, val_n, p_sum, m_sum, v_sum = shard_states.treeAggregate(zero, _add_states, _add_states, depth=2)
         # the validation loss returned now belongs to the parameters that entered this epoch
         if epoch > 1:
             loss = val_sum / val_n if val_n else math.inf

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pandas as pd
 from pyspark.sql import functions as F
 
-from closecast.models import experiments
+from closecast.models import dataset, experiments
 from closecast.plans import models
 from closecast.plans.features import feature_rows
 from closecast.sources.tables import anchors_at
@@ -24,6 +26,31 @@ def test_backtest_knows_only_the_past(spark, sf0001):
         assert pd.isna(r.f1) == (known.target.nunique() < 2)
 
 
+def test_backtest_counts_authors_once_for_all_quarters(spark, monkeypatch):
+    # made-up issues: two authors and one unknown, some created at the same time, over five quarters
+    made = [("o/r", str(i), [None, "ann", "bo"][i % 3], datetime(2024, 1, 1) + timedelta(days=i // 2 * 5), i % 2) for i in range(180)]
+    rows = spark.createDataFrame(made, "repo string, issue_id string, user_login string, created_at timestamp, target int")
+    names = [*dataset.feat.TEXT_FEATURES, *dataset.feat.TIME_FEATURES]
+    rows = rows.withColumns({"author_association": F.lit("NONE"), "domain": F.lit("train")} | {name: F.lit(1) for name in names})
+    scans, fitted = [], []
+    scan = experiments.history.segmented_scan
+    monkeypatch.setattr(experiments.history, "segmented_scan", lambda *a, **k: scans.append(1) or scan(*a, **k))
+    inputs = dataset.feat.assemble_from_raw
+    monkeypatch.setattr(dataset.feat, "assemble_from_raw", lambda df, *a: fitted.append(df.toPandas()) or inputs(df, *a))
+    monkeypatch.setattr(experiments.learners.fit_network, "__defaults__", (42, False, 1, 1, 2))
+    assert experiments.backtest(rows, 168).count() == 5
+    assert len(scans) == 2 and len(fitted) == 4
+    every = pd.DataFrame(made, columns=["repo", "issue_id", "user_login", "created_at", "target"])
+    for got in fitted:
+        start = got[got.split == "test"].start.iloc[0]
+        known = every[every.created_at + pd.Timedelta(hours=168) <= start].sort_values(["created_at", "issue_id"])
+        before = known.groupby("user_login").cumcount().where(known.user_login.notna(), 0)
+        want = dict(zip(known.issue_id, before)) | {
+            i: (known.user_login == login).sum() for i, login in got[got.split == "test"][["issue_id", "user_login"]].itertuples(index=False)
+        }
+        assert dict(zip(got.issue_id, got.author_prior_count)) == want
+
+
 def test_words_that_decide_the_label(spark):
     # made-up issue texts: the word "fixed" marks the positives, and held-out rows add a word of their own
     rows = [("o/r", str(i), ["train", "validation", "test", "ood"][i % 4], int(i % 3 == 0), float(i % 7)) for i in range(400)]
